@@ -55,9 +55,9 @@ def conflict_log(
 
 def rows_holding_conflicts(df: DataFrame, shared: DataFrame, value: str, scope: Sequence[str]) -> DataFrame:
     """Rows on every side of a conflict."""
-    return df.join(shared.select(*scope, value), on=[*scope, value], how="left_semi")
+    return df.join(shared.select(*scope, value), on=[*scope, value], how="left_semi").select(*df.columns)
 
 
 def rows_without_conflicts(df: DataFrame, shared: DataFrame, value: str, scope: Sequence[str]) -> DataFrame:
     """Error mode: every row holding a conflicting value is removed; NULL values always stay."""
-    return df.join(shared.select(*scope, value), on=[*scope, value], how="left_anti")
+    return df.join(shared.select(*scope, value), on=[*scope, value], how="left_anti").select(*df.columns)
