@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.operators.sequence import month_bucket, neighbours
+from dimloom.operators.sequence import neighbours
 
 DIM_CUSTOMER_NOT_NULL = [
     "customer_id",
@@ -76,7 +76,6 @@ def dim_customer_violations(dim: DataFrame) -> DataFrame:
     linked = neighbours(
         dim.select("customer_id", "effective_start_date", "effective_end_date", "src_seq"),
         ["customer_id"],
-        month_bucket(F.col("effective_start_date")),
         ["effective_start_date", "src_seq"],
         nxt=["effective_start_date"],
     )

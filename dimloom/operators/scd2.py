@@ -17,8 +17,7 @@ dimension and the full rebuild of history from a retained change log:
 Rows carry an ``action`` label telling where they came from: ``history``,
 ``expired``, ``untouched``, ``unchanged``, ``new_version`` or ``new_key``.
 
-All ordering work runs through :func:`dimloom.operators.sequence.neighbours`, so a
-key with a very long history is spread over many tasks by month.
+The timeline is one exchange on the key followed by windows that share it.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.functions.columns import fingerprint
-from dimloom.operators.sequence import month_bucket, neighbours
+from dimloom.operators.sequence import neighbours
 from dimloom.specs import CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS
 
 GAP, STORED, BATCH = 0, 1, 2
@@ -100,13 +99,7 @@ def _stored_entries(stored: DataFrame, spec: Scd2Spec) -> DataFrame:
 def _gap_entries(stored: DataFrame, spec: Scd2Spec) -> DataFrame:
     """Markers at the end of stored versions that end before the next stored version starts."""
     order = stored.select(spec.key, "effective_start_date", "effective_end_date", "src_seq")
-    linked = neighbours(
-        order,
-        [spec.key],
-        month_bucket(F.col("effective_start_date")),
-        ["effective_start_date", "src_seq"],
-        nxt=["effective_start_date"],
-    )
+    linked = neighbours(order, [spec.key], ["effective_start_date", "src_seq"], nxt=["effective_start_date"])
     end = F.col("effective_end_date")
     nxt = F.col("_next.effective_start_date")
     gaps = linked.where(end.isNotNull() & (F.col("_next").isNull() | (end < nxt)))
@@ -136,6 +129,9 @@ def _tracked_types(df: DataFrame, spec: Scd2Spec) -> list[tuple[str, str]]:
 def _timeline(entries: DataFrame, spec: Scd2Spec) -> DataFrame:
     """Resolves ties, collapses repeats and sets each entry's end; gap markers are dropped."""
     k = spec.key
+    # One exchange on the key serves every window below: a hash partitioning on
+    # the key also clusters (key, time).
+    entries = entries.repartition(F.col(k))
     real = entries.where(F.col("_kind") != GAP)
     gaps = entries.where(F.col("_kind") == GAP)
     at_time = Window.partitionBy(k, "_t")
@@ -153,7 +149,7 @@ def _timeline(entries: DataFrame, spec: Scd2Spec) -> DataFrame:
     winners = ranked.where(F.col("_rank") == 1).drop("_newest_fp", "_rank")
     items = winners.unionByName(gaps)
     order = ["_t", "_kind", "_s"]
-    with_prev = neighbours(items, [k], month_bucket(F.col("_t")), order, prev=["_fp", "_kind"])
+    with_prev = neighbours(items, [k], order, prev=["_fp", "_kind"])
     repeat = (
         (F.col("_kind") != GAP)
         & F.col("_prev").isNotNull()
@@ -161,7 +157,7 @@ def _timeline(entries: DataFrame, spec: Scd2Spec) -> DataFrame:
         & (F.col("_prev._fp") == F.col("_fp"))
     )
     kept = with_prev.where(~repeat).drop("_prev")
-    with_next = neighbours(kept, [k], month_bucket(F.col("_t")), order, nxt=["_t"])
+    with_next = neighbours(kept, [k], order, nxt=["_t"])
     return with_next.where(F.col("_kind") != GAP).withColumn("_end", F.col("_next._t")).drop("_next")
 
 
@@ -210,12 +206,16 @@ def merge_batch(
     batch: DataFrame,
     spec: Scd2Spec = CUSTOMER_SCD2,
     load_time: dt.datetime | None = None,
+    with_action: bool = True,
+    gap_free: bool = False,
 ) -> DataFrame:
     """The next state of a stored dimension after one batch, with an ``action`` per row.
 
     Keys absent from the batch are not reordered or rewritten: their rows pass
     through with ``history`` or ``untouched``.  Only touched keys go through the
-    timeline.
+    timeline.  ``gap_free`` declares that every stored version ends where the
+    next one starts (true of any dimension this merge built from empty), which
+    skips the search for gaps.
     """
     from dimloom.config import LOAD_TIME
 
@@ -224,20 +224,21 @@ def merge_batch(
     changes = _valid_changes(batch, spec)
     touched = changes.select(k).distinct()
     untouched = target.join(touched, on=k, how="left_anti")
-    untouched_out = untouched.select(
-        *[F.col(c) for c in spec.columns],
-        F.when(F.col("is_active") == 1, "untouched").otherwise("history").alias("action"),
-    )
+    untouched_cols = [F.col(c) for c in spec.columns]
+    if with_action:
+        untouched_cols.append(F.when(F.col("is_active") == 1, "untouched").otherwise("history").alias("action"))
+    untouched_out = untouched.select(*untouched_cols)
     stored = target.join(touched, on=k, how="left_semi")
-    known_keys = target.select(k).distinct().withColumn("_is_known", F.lit(True))
-    flagged = changes.join(known_keys, on=k, how="left")
-    batch_entries = _batch_entries(flagged, spec, F.coalesce(F.col("_is_known"), F.lit(False)))
-    entries = (
-        _stored_entries(stored, spec)
-        .unionByName(batch_entries.select(*_entry_columns(spec)))
-        .unionByName(_gap_entries(stored, spec).select(*_entry_columns(spec)))
-    )
-    merged = _versions(_timeline(entries, spec), spec, lt, with_action=True)
+    if with_action:
+        known_keys = target.select(k).distinct().withColumn("_is_known", F.lit(True))
+        flagged = changes.join(known_keys, on=k, how="left")
+        batch_entries = _batch_entries(flagged, spec, F.coalesce(F.col("_is_known"), F.lit(False)))
+    else:
+        batch_entries = _batch_entries(changes, spec, F.lit(False))
+    entries = _stored_entries(stored, spec).unionByName(batch_entries.select(*_entry_columns(spec)))
+    if not gap_free:
+        entries = entries.unionByName(_gap_entries(stored, spec).select(*_entry_columns(spec)))
+    merged = _versions(_timeline(entries, spec), spec, lt, with_action=with_action)
     return merged.unionByName(untouched_out)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.functions.columns import fingerprint
-from dimloom.operators.sequence import month_bucket, neighbours
+from dimloom.operators.sequence import neighbours
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -80,10 +80,10 @@ def price_periods(rows: DataFrame, keys: Sequence[str], time: str, seq: str, pri
     """
     keys = list(keys)
     ties = rows.groupBy(*keys, time).agg(F.max_by(F.col(price), F.col(seq)).alias(price))
-    with_prev = neighbours(ties, keys, month_bucket(F.col(time)), [time], prev=[price])
+    with_prev = neighbours(ties.repartition(*[F.col(k) for k in keys]), keys, [time], prev=[price])
     starts = with_prev.where(F.col("_prev").isNull() | ~F.col(f"_prev.{price}").eqNullSafe(F.col(price)))
     starts = starts.select(*keys, time, price, F.col(f"_prev.{price}").alias("previous_price"))
-    with_next = neighbours(starts, keys, month_bucket(F.col(time)), [time], nxt=[time])
+    with_next = neighbours(starts, keys, [time], nxt=[time])
     return with_next.select(
         *keys,
         F.col(time).alias("valid_from"),

@@ -1,12 +1,9 @@
-"""Neighbours in a per-key time order, and surrogate numbering, without hot tasks.
+"""Neighbours in a per-key time order, and surrogate numbering without a global window.
 
-A window partitioned by key sorts all rows of a key in one task, so one key that
-holds a large share of the data would stall the job.  ``neighbours`` partitions
-by (key, time bucket) instead: the previous and next rows inside a bucket come
-from an ordinary window, and only the first and last row of each bucket look
-across its edge, through a per-(key, bucket) summary.  The summary has at most
-one row per bucket of a key, so a hot key is spread over as many tasks as it
-has buckets.
+``neighbours`` is one window pass partitioned by key: the previous and next row
+of each row in the key's order.  Consecutive windows over the same key share the
+shuffle, so a whole timeline (ties, repeats, ends) costs one exchange.  The rows
+of one key are sorted in one task, which spills to disk when a key is large.
 """
 
 from __future__ import annotations
@@ -16,71 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-
-
-def month_bucket(ts: Column) -> Column:
-    """A bucket that grows with time: months since 1970."""
-    return (F.year(ts) * 12 + F.month(ts)).cast("int")
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
 
 def neighbours(
     df: DataFrame,
     keys: Sequence[str],
-    bucket: Column,
     order: Sequence[str],
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
 ) -> DataFrame:
     """Adds ``_prev`` and ``_next``: structs of ``prev`` / ``nxt`` of the adjacent rows of the same key.
 
-    Rows are ordered by ``order`` (ascending, non-NULL columns).  ``bucket`` must
-    not decrease along that order within a key; it only decides how a key's rows
-    are spread over tasks.  ``_prev`` is NULL on a key's first row and ``_next``
-    on its last.
+    Rows are ordered by ``order`` (ascending).  ``_prev`` is NULL on a key's
+    first row and ``_next`` on its last.
     """
-    keys = list(keys)
-    d = df.withColumn(BUCKET, bucket).repartition(*[F.col(k) for k in keys], F.col(BUCKET))
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    rank = F.struct(*[F.col(c) for c in order])
-    windowed = d
-    aggs = []
-    if prev:
-        pv = F.struct(*[F.col(c) for c in prev])
-        windowed = windowed.withColumn("_p_in", F.lag(pv).over(w))
-        aggs.append(F.max_by(pv, rank).alias("_last"))
-    if nxt:
-        nv = F.struct(*[F.col(c) for c in nxt])
-        windowed = windowed.withColumn("_n_in", F.lead(nv).over(w))
-        aggs.append(F.min_by(nv, rank).alias("_first"))
-    summary = d.groupBy(*keys, BUCKET).agg(*aggs)
-    sw = Window.partitionBy(*keys).orderBy(BUCKET)
-    edge_cols = [F.col(k).alias(f"_e_{k}") for k in keys] + [F.col(BUCKET).alias("_e_bucket")]
-    if prev:
-        edge_cols.append(F.lag("_last").over(sw).alias("_p_edge"))
-    if nxt:
-        edge_cols.append(F.lead("_first").over(sw).alias("_n_edge"))
-    edges = summary.select(*edge_cols)
-    cond = None
-    for k in keys:
-        term = windowed[k].eqNullSafe(edges[f"_e_{k}"])
-        cond = term if cond is None else cond & term
-    cond = cond & (windowed[BUCKET] == edges["_e_bucket"])
-    joined = windowed.join(edges, cond, "left")
-    out_cols = [F.col(c) for c in df.columns]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    out = df
     if prev:
-        out_cols.append(F.coalesce(F.col("_p_in"), F.col("_p_edge")).alias("_prev"))
+        out = out.withColumn("_prev", F.lag(F.struct(*[F.col(c) for c in prev])).over(w))
     if nxt:
-        out_cols.append(F.coalesce(F.col("_n_in"), F.col("_n_edge")).alias("_next"))
-    return joined.select(*out_cols)
+        out = out.withColumn("_next", F.lead(F.struct(*[F.col(c) for c in nxt])).over(w))
+    return out
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, name: str = "row_number") -> DataFrame:

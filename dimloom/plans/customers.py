@@ -91,3 +91,84 @@ def scd2_changed_current(spark: SparkSession, folder: str, batch_id: int = 1) ->
     """Stored current versions that the batch changes."""
     target = tables.dim_customer(spark, folder)
     return changed_current(target, customer_batch(spark, folder, batch_id), CUSTOMER_SCD2)
+
+
+def late_keys(batches: DataFrame, key: str = "customer_id", time: str = "created_time") -> DataFrame:
+    """Keys with a row in some batch at or before the latest time of an earlier batch.
+
+    Only such keys can end differently when merged batch by batch instead of
+    rebuilt: for every other key each batch only appends after its history, and
+    appending collapses repeats exactly as a rebuild does.  The summary has one
+    row per (key, batch), so the window over a key's batches stays small.
+    """
+    per_batch = batches.groupBy(key, "batch_id").agg(F.min(time).alias("_lo"), F.max(time).alias("_hi"))
+    before = Window.partitionBy(key).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = per_batch.withColumn("_seen", F.max("_hi").over(before))
+    return flagged.where(F.col("_lo") <= F.col("_seen")).select(key).distinct()
+
+
+def incremental_history(
+    spark: SparkSession, batches: DataFrame, target: DataFrame, load_time: dt.datetime = LOAD_TIME
+) -> DataFrame:
+    """The dimension after merging every batch in ascending batch order, each result the next target.
+
+    ``target`` must be gap-free, as an empty dimension or one this merge built is.
+
+    Each step is checkpointed to the shared checkpoint folder, so the plan stays
+    one merge deep and a lost executor recomputes one step only.  The batch ids
+    are the only values brought to the driver.
+    """
+    from dimloom.config import checkpoint_root
+
+    checkpoint_root(spark)
+    batch_ids = sorted(r["batch_id"] for r in batches.select("batch_id").distinct().collect())
+    current = target.select(*DIM_CUSTOMER_COLUMNS)
+    for b in batch_ids:
+        step = merge_batch(
+            current, batches.where(F.col("batch_id") == b), CUSTOMER_SCD2, load_time, with_action=False, gap_free=True
+        )
+        current = step.checkpoint()
+    return current
+
+
+def empty_dimension(spark: SparkSession) -> DataFrame:
+    schema = (
+        "customer_id string, account_status int, customer_type string, name string, gender string, email string, "
+        "dob date, phone_number string, city string, state string, country string, zipcode string, "
+        "created_time timestamp_ntz, update_time timestamp_ntz, effective_start_date timestamp_ntz, "
+        "effective_end_date timestamp_ntz, is_active int, hash_key string, src_seq bigint"
+    )
+    return spark.createDataFrame([], schema)
+
+
+def merge_backfill_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose history differs between batch-by-batch merging and a full rebuild.
+
+    Merging starts from an empty dimension.  Only keys with late rows can
+    differ, so only they are replayed batch by batch; the comparison is on the
+    sets of (start, end, tracked values) per key.
+    """
+    feed = tables.customer_load(spark, folder)
+    rules = tables.audit_rules(spark, folder)
+    batches = accepted_changes(spark, feed, rules, within_batch=True).where(
+        F.col("customer_id").isNotNull() & F.col("created_time").isNotNull()
+    )
+    suspects = late_keys(batches).checkpoint()
+    replayed = incremental_history(spark, batches.join(suspects, "customer_id", "left_semi"), empty_dimension(spark))
+    rebuilt = backfill_dim_customer(spark, folder).join(suspects, "customer_id", "left_semi")
+
+    def shape(df: DataFrame) -> DataFrame:
+        return df.select(
+            "customer_id", "effective_start_date", "effective_end_date", fingerprint(df, CUSTOMER_TRACKED).alias("_fp")
+        )
+
+    a, b = shape(replayed), shape(rebuilt)
+    differing = a.subtract(b).unionByName(b.subtract(a)).select("customer_id").distinct()
+    inc = replayed.groupBy("customer_id").agg(F.count(F.lit(1)).alias("incremental_versions"))
+    reb = rebuilt.groupBy("customer_id").agg(F.count(F.lit(1)).alias("rebuilt_versions"))
+    out = differing.join(inc, "customer_id", "left").join(reb, "customer_id", "left")
+    return out.select(
+        "customer_id",
+        F.coalesce("incremental_versions", F.lit(0)).cast("bigint").alias("incremental_versions"),
+        F.coalesce("rebuilt_versions", F.lit(0)).cast("bigint").alias("rebuilt_versions"),
+    )

@@ -128,39 +128,49 @@ def feed_rules_frame(rules: DataFrame, table: str) -> DataFrame:
     ).select("audit_rule_id", "audit_rule_name", "description", "sql_constraint", "kind", "severity")
 
 
+def _to_rule(r) -> Rule:
+    return Rule(
+        r["audit_rule_id"],
+        r["audit_rule_name"],
+        r["description"],
+        r["sql_constraint"],
+        r["table_name"],
+        r["kind"],
+        r["severity"],
+        bool(r["enabled"]),
+    )
+
+
+def _rule_is_valid(spark: SparkSession, rule: Rule, id_count: int) -> bool:
+    if rule.audit_rule_id is None or id_count != 1:
+        return False
+    if rule.table_name not in TABLE_NAMES or rule.kind not in KINDS or rule.severity not in SEVERITIES:
+        return False
+    if rule.kind == "predicate":
+        return predicate_is_valid(spark, rule.table_name, rule.sql_constraint)
+    return rule.sql_constraint is None
+
+
 def load_rules(spark: SparkSession, rules: DataFrame, table: str, kind: str | None = None) -> list[Rule]:
-    """Collects the enabled rules of one feed, refusing to return an invalid one.
+    """The enabled rules of one feed, in id order; an enabled invalid rule stops the audit.
 
-    Rules are returned in id order so that every audit evaluates them alike.
+    ``table`` may carry a schema prefix and any case.  The catalog is read with
+    one small collect, and each predicate is checked by Spark's analyzer.
     """
     remainder = table.rsplit(".", 1)[-1].lower()
-    validity = validate_catalog(spark, rules).where(
-        F.coalesce(F.col("enabled"), F.lit(False)) & (F.lower(F.col("table_name")) == F.lit(remainder))
-    )
-    bad = [r["audit_rule_id"] for r in validity.where(~F.col("valid")).collect()]
-    selected = rules.where(
-        F.coalesce(F.col("enabled"), F.lit(False)) & (F.lower(F.col("table_name")) == F.lit(remainder))
-    )
-    if kind is not None:
-        selected = selected.where(F.col("kind") == kind)
-        kinds = {r["audit_rule_id"] for r in selected.select("audit_rule_id").collect()}
-        bad = [b for b in bad if b in kinds]
+    catalog = [_to_rule(r) for r in rules.select(*[f.name for f in CATALOG_SCHEMA.fields]).collect()]
+    counts: dict[str | None, int] = {}
+    for r in catalog:
+        counts[r.audit_rule_id] = counts.get(r.audit_rule_id, 0) + 1
+    chosen = [
+        r
+        for r in catalog
+        if r.enabled and (r.table_name or "").lower() == remainder and (kind is None or r.kind == kind)
+    ]
+    bad = [r.audit_rule_id for r in chosen if not _rule_is_valid(spark, r, counts[r.audit_rule_id])]
     if bad:
         raise InvalidRuleError(f"enabled rules failed validation: {sorted(map(str, bad))}")
-    out = [
-        Rule(
-            r["audit_rule_id"],
-            r["audit_rule_name"],
-            r["description"],
-            r["sql_constraint"],
-            r["table_name"],
-            r["kind"],
-            r["severity"],
-            bool(r["enabled"]),
-        )
-        for r in selected.collect()
-    ]
-    return sorted(out, key=lambda r: r.audit_rule_id)
+    return sorted(chosen, key=lambda r: r.audit_rule_id)
 
 
 def rule_by_id(spark: SparkSession, rules: DataFrame, rule_id: str) -> Rule:
@@ -168,17 +178,7 @@ def rule_by_id(spark: SparkSession, rules: DataFrame, rule_id: str) -> Rule:
     rows = rules.where(F.col("audit_rule_id") == rule_id).collect()
     if len(rows) != 1:
         raise InvalidRuleError(f"rule {rule_id!r} is missing from the catalog or not unique")
-    r = rows[0]
-    return Rule(
-        r["audit_rule_id"],
-        r["audit_rule_name"],
-        r["description"],
-        r["sql_constraint"],
-        r["table_name"],
-        r["kind"],
-        r["severity"],
-        bool(r["enabled"]),
-    )
+    return _to_rule(rows[0])
 
 
 def store_catalog(rules: DataFrame, path: str) -> None:
