@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimloom.config import LOAD_TIME
-from dimloom.functions.columns import address_parts, fingerprint
+from dimloom.functions.columns import address_parts, concat_digest, fingerprint
 from dimloom.operators.dedup import keep_first
 from dimloom.operators.rules import breaks_any
 from dimloom.operators.scd2 import CUSTOMER_SCD2, changed_current, merge_batch, rebuild_history
@@ -172,3 +172,23 @@ def merge_backfill_divergence(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("incremental_versions", F.lit(0)).cast("bigint").alias("incremental_versions"),
         F.coalesce("rebuilt_versions", F.lit(0)).cast("bigint").alias("rebuilt_versions"),
     )
+
+
+def fingerprint_customer_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer row with its address parts and the NULL-safe fingerprint of its tracked values."""
+    rows = address_parts(tables.customer_load(spark, folder))
+    return rows.withColumn("hash_key_dim_customer", fingerprint(rows, CUSTOMER_TRACKED))
+
+
+def customer_fingerprint_reference(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint in its original form: MD5 of the twelve values run together, NULL when any is NULL."""
+    rows = address_parts(tables.customer_load(spark, folder))
+    return rows.select(
+        "src_seq", "batch_id", "customer_id", concat_digest(rows, CUSTOMER_TRACKED).alias("hash_key_dim_customer")
+    )
+
+
+def customer_address_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """City, state, country and zip code split from each customer's packed address."""
+    rows = address_parts(tables.customer_load(spark, folder))
+    return rows.select("src_seq", "customer_id", "city", "state", "country", "zipcode")
