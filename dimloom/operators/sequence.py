@@ -65,3 +65,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, name: st
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint").alias(name),
     )
+
+
+def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str = "row_number") -> DataFrame:
+    """Numbers rows 1, 2, ... inside each ``group`` value in ``order``, without a window per group.
+
+    Rows are numbered globally in (group, order) by :func:`number_rows`; each
+    group's first number, one small aggregate row per group, is subtracted.
+    """
+    numbered = number_rows(df, [F.col(group).asc_nulls_first(), *order], name="_n")
+    first = numbered.groupBy(group).agg(F.min("_n").alias("_first"))
+    out = numbered.join(F.broadcast(first), on=group)
+    return out.select(*df.columns, (F.col("_n") - F.col("_first") + 1).cast("bigint").alias(name))
