@@ -97,7 +97,7 @@ def email_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_with_customer_version(spark: SparkSession, folder: str) -> DataFrame:
     """Each fact line with the customer version valid at the moment of the sale."""
-    fact = sales.load_fact_sales(spark, folder)
+    fact = sales.fact_measures(spark, folder)
     versions = customers.backfill_dim_customer(spark, folder)
     joined = temporal.point_in_time_join(
         fact, versions, "customer_id", "sales_timestamp", "customer_id", ["customer_type", "city", "country"]
@@ -137,7 +137,7 @@ def sales_by_calendar_month(spark: SparkSession, folder: str) -> DataFrame:
 
     The calendar has one row per day of the sales span and is broadcast.
     """
-    fact = sales.load_fact_sales(spark, folder)
+    fact = sales.fact_measures(spark, folder)
     cal = sales.sales_calendar(spark, folder).select("date_key", "year", "month", "month_name", "is_weekend")
     joined = fact.join(F.broadcast(cal), fact["sales_date_key"] == cal["date_key"], "inner")
     return joined.groupBy("year", "month", "month_name").agg(
@@ -150,7 +150,7 @@ def sales_by_calendar_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def margin_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     """Sales value and margin per brand and category of the current product dimension."""
-    fact = sales.load_fact_sales(spark, folder)
+    fact = sales.fact_measures(spark, folder)
     dim = products.load_dim_product(spark, folder).select(
         F.col("product_id").alias("_pid"), F.col("sku").alias("_sku"), "brand_name", "product_category"
     )
@@ -170,7 +170,7 @@ def top_customers_by_value(spark: SparkSession, folder: str) -> DataFrame:
     Totals are a partial aggregation; the per-year ranking keeps at most 20 rows
     per year on every task before the final exchange.
     """
-    fact = sales.load_fact_sales(spark, folder).where(
+    fact = sales.fact_measures(spark, folder).where(
         F.col("customer_id").isNotNull() & F.col("sales_timestamp").isNotNull() & F.col("sales_value").isNotNull()
     )
     totals = fact.groupBy(F.year("sales_timestamp").alias("year"), "customer_id").agg(
@@ -183,7 +183,7 @@ def top_customers_by_value(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per order: lines, distinct products, value, first sale time and distinct customers."""
-    fact = sales.load_fact_sales(spark, folder)
+    fact = sales.fact_measures(spark, folder)
     return fact.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("product_id").alias("products"),

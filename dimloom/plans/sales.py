@@ -51,6 +51,15 @@ def load_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return fact_lines(lines, LOAD_TIME)
 
 
+def fact_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact's lines and measures without line numbers, for reports that aggregate them.
+
+    Numbering needs a total order over all lines; totals do not, so reports skip it.
+    """
+    lines = accepted_lines(spark, tables.sales_load(spark, folder), tables.audit_rules(spark, folder))
+    return with_measures(lines).withColumn("update_time", F.lit(LOAD_TIME).cast("timestamp_ntz"))
+
+
 def sales_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales line with its value, cost and margin."""
     return with_measures(tables.sales_load(spark, folder).select(*SALES_COLUMNS))
@@ -112,7 +121,7 @@ FACT_CHECKS = ["not_null", "unknown_date", "unknown_customer", "negative_quantit
 
 def fact_sales_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violation counts of the sales fact's NOT NULL and reference constraints, one row per check."""
-    fact = load_fact_sales(spark, folder)
+    fact = fact_measures(spark, folder)
     flagged = with_reference_flags(spark, folder, fact)
     not_null = (
         F.col("sales_date_key").isNull()

@@ -62,23 +62,29 @@ def feed_columns(spec: FeedSpec) -> T.StructType:
     return T.StructType(fields)
 
 
+_VERDICTS: dict[tuple[str, str], bool] = {}
+
+
 def predicate_is_valid(spark: SparkSession, table_name: str, predicate: str | None) -> bool:
     """True when ``predicate`` is a row-level SQL boolean over the table's columns.
 
     Spark's analyzer decides: the expression is planned as a filter over an empty
     frame of the feed's schema, which rejects unknown columns, non-boolean results,
-    aggregates and window functions without running a job.
+    aggregates and window functions without running a job.  The verdict depends
+    only on the text and the declared schema, so it is remembered.
     """
     spec = FEEDS.get(table_name)
     if spec is None or predicate is None:
         return False
-    empty = spark.createDataFrame([], feed_columns(spec))
-    try:
-        checked = empty.filter(F.expr(predicate))
-        checked.schema
-        return True
-    except (PySparkException, ValueError):
-        return False
+    key = (table_name, predicate)
+    if key not in _VERDICTS:
+        empty = spark.createDataFrame([], feed_columns(spec))
+        try:
+            empty.filter(F.expr(predicate)).schema
+            _VERDICTS[key] = True
+        except (PySparkException, ValueError):
+            _VERDICTS[key] = False
+    return _VERDICTS[key]
 
 
 def validate_catalog(spark: SparkSession, rules: DataFrame) -> DataFrame:
