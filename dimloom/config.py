@@ -7,7 +7,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # The fixed load time stamped on every row a load writes, so that results repeat.
 LOAD_TIME = dt.datetime(2025, 2, 1, 0, 0, 0)
@@ -16,6 +17,11 @@ LOAD_TIME = dt.datetime(2025, 2, 1, 0, 0, 0)
 FIRST_BATCH_MONTH = dt.date(2022, 1, 1)
 
 
+def ntz(moment: dt.datetime) -> Column:
+    """A timestamp literal without a time zone, independent of the session and process zones."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "dimloom") -> SparkSession:
     """A session with the settings the jobs are written for.
 

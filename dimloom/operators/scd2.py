@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimloom.config import ntz
 from dimloom.functions.columns import fingerprint
 from dimloom.operators.sequence import neighbours
 from dimloom.specs import CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS
@@ -167,7 +168,7 @@ def _versions(timeline: DataFrame, spec: Scd2Spec, load_time: dt.datetime, with_
     is_active = F.when(end.isNull(), 1).otherwise(0)
     cols = {
         "created_time": F.when(stored, F.col("_stored.created_time")).otherwise(F.col("_t")),
-        "update_time": F.when(stored, F.col("_stored.update_time")).otherwise(F.lit(load_time).cast("timestamp_ntz")),
+        "update_time": F.when(stored, F.col("_stored.update_time")).otherwise(ntz(load_time)),
         "effective_start_date": F.col("_t"),
         "effective_end_date": end,
         "is_active": is_active,

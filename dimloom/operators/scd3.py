@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.config import ntz
 from dimloom.functions.columns import fingerprint
 from dimloom.operators.sequence import neighbours
 
@@ -67,7 +68,7 @@ def product_dimension(rows: DataFrame, load_time: dt.datetime) -> DataFrame:
     cols = [c for c in current.columns if c not in ("src_seq", "batch_id")]
     return current.select(
         *cols,
-        F.lit(load_time).cast("timestamp_ntz").alias("update_time"),
+        ntz(load_time).alias("update_time"),
         fingerprint(current, ["product_id", "sku", "price"]).alias("hash_key"),
     )
 

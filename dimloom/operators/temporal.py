@@ -8,10 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.config import ntz
+
 
 def as_of(versions: DataFrame, moment: dt.datetime, start: str = "effective_start_date", end: str = "effective_end_date") -> DataFrame:
     """The versions valid at ``moment``: start at or before it, end NULL or after it."""
-    m = F.lit(moment).cast("timestamp_ntz")
+    m = ntz(moment)
     return versions.where((F.col(start) <= m) & (F.col(end).isNull() | (F.col(end) > m)))
 
 

@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimloom.config import LOAD_TIME, scratch_path
+from dimloom.config import LOAD_TIME, ntz, scratch_path
 from dimloom.functions.columns import address_parts
 from dimloom.functions.money import with_measures
 from dimloom.operators.dedup import keep_distinct, keep_first
@@ -208,7 +208,7 @@ def _fact_rows(lines: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in SALES.source_columns]
     numbered = number_within(lines, "batch_id", order, name="_pos")
     numbered = numbered.withColumn("sales_line_number", F.col("batch_id").cast("bigint") * LINE_SPAN + F.col("_pos"))
-    return with_measures(numbered).withColumn("update_time", F.lit(LOAD_TIME).cast("timestamp_ntz"))
+    return with_measures(numbered).withColumn("update_time", ntz(LOAD_TIME))
 
 
 def fact_sales_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:

@@ -200,7 +200,7 @@ def late_rows_by_batch(spark: SparkSession, folder: str) -> DataFrame:
         feed = tables.read_table(spark, folder, name).select("batch_id", "created_time")
         month_start = F.add_months(F.lit(FIRST_BATCH_MONTH), F.col("batch_id") - 1).cast("timestamp_ntz")
         late = F.col("created_time") < month_start
-        lag_micros = F.unix_micros(month_start.cast("timestamp_ltz")) - F.unix_micros(F.col("created_time").cast("timestamp_ltz"))
+        lag_micros = F.timestamp_diff("MICROSECOND", F.col("created_time"), month_start)
         lag_days = F.floor(lag_micros / F.lit(86_400_000_000))
         counted = feed.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("rows"),

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimloom.config import LOAD_TIME
+from dimloom.config import LOAD_TIME, ntz
 from dimloom.functions.calendar import date_attributes, date_key, date_spine, date_spine_between
 from dimloom.functions.columns import sales_hash_key as hash_key_expr
 from dimloom.functions.money import with_measures
@@ -39,7 +39,7 @@ def fact_lines(lines: DataFrame, load_time: dt.datetime, first_number: int = 1)
     Numbers are consecutive from ``first_number`` in (batch_id, line columns)
     order, so every line of a later batch is numbered after every earlier one.
     """
-    measured = with_measures(lines).withColumn("update_time", F.lit(load_time).cast("timestamp_ntz"))
+    measured = with_measures(lines).withColumn("update_time", ntz(load_time))
     order = [F.col("batch_id").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in SALES.source_columns]
     numbered = number_rows(measured, order, start=first_number, name="sales_line_number")
     return numbered.select(*SALES_FACT_COLUMNS)
@@ -57,7 +57,7 @@ def fact_measures(spark: SparkSession, folder: str) -> DataFrame:
     Numbering needs a total order over all lines; totals do not, so reports skip it.
     """
     lines = accepted_lines(spark, tables.sales_load(spark, folder), tables.audit_rules(spark, folder))
-    return with_measures(lines).withColumn("update_time", F.lit(LOAD_TIME).cast("timestamp_ntz"))
+    return with_measures(lines).withColumn("update_time", ntz(LOAD_TIME))
 
 
 def sales_measures(spark: SparkSession, folder: str) -> DataFrame:

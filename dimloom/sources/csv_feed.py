@@ -95,11 +95,14 @@ def _convert(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
         typed = F.when(raw.rlike(_DECIMAL), raw.try_cast(dtype.simpleString()))
         return typed, typed.isNotNull()
     if isinstance(dtype, T.DateType):
-        typed = F.when(raw.rlike(_DATE), F.try_to_timestamp(raw, F.lit("yyyy-MM-dd"))).cast("date")
+        valid = raw.rlike(_DATE) & F.try_to_timestamp(raw, F.lit("yyyy-MM-dd")).isNotNull()
+        typed = F.when(valid, F.to_date(raw, "yyyy-MM-dd"))
         return typed, typed.isNotNull()
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        parsed = F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss"))
-        typed = F.when(raw.rlike(_TIMESTAMP), parsed).cast("timestamp_ntz")
+        # Validity is checked with the zoned parser, which never fails on a
+        # local-time gap; the value is parsed without any zone.
+        valid = raw.rlike(_TIMESTAMP) & F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
+        typed = F.when(valid, F.to_timestamp_ntz(raw, F.lit("yyyy-MM-dd HH:mm:ss")))
         return typed, typed.isNotNull()
     raise TypeError(f"no conversion for {dtype}")
 
