@@ -43,7 +43,15 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, name: st
     rows in the partitions before it, is added.  Only one count per partition
     reaches the driver, never a data row.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # A per-row tie-breaker ends the order, so that even a large group of
+    # identical rows can be cut between range partitions; it only orders rows
+    # that the given order cannot tell apart.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    full = [*order, F.col("_tie").asc()]
+    # An explicit partition count keeps adaptive execution from coalescing
+    # these partitions, so the counts and the numbered rows see the same ones.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = tied.repartitionByRange(parts, *full).sortWithinPartitions(*full)
     # The generated id holds the partition number in its upper bits and the
     # row's position inside the sorted partition in its lower 33 bits.
     mid = F.monotonically_increasing_id()
