@@ -23,6 +23,7 @@ The timeline is one exchange on the key followed by windows that share it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 from dimloom.config import ntz
 from dimloom.functions.columns import fingerprint
-from dimloom.operators.sequence import neighbours
+from dimloom.operators.sequence import hot_split, month_bucket, neighbours
 from dimloom.specs import CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS
 
 GAP, STORED, BATCH = 0, 1, 2
@@ -97,10 +98,17 @@ def _stored_entries(stored: DataFrame, spec: Scd2Spec) -> DataFrame:
     )
 
 
-def _gap_entries(stored: DataFrame, spec: Scd2Spec) -> DataFrame:
+def _gap_entries(stored: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) -> DataFrame:
     """Markers at the end of stored versions that end before the next stored version starts."""
     order = stored.select(spec.key, "effective_start_date", "effective_end_date", "src_seq")
-    linked = neighbours(order, [spec.key], ["effective_start_date", "src_seq"], nxt=["effective_start_date"])
+    split = None
+    if hot:
+        split = "_split"
+        order = order.withColumn(split, hot_split([spec.key], hot, month_bucket(F.col("effective_start_date"))))
+        order = order.repartition(F.col(spec.key), F.col(split))
+    linked = neighbours(
+        order, [spec.key], ["effective_start_date", "src_seq"], nxt=["effective_start_date"], split=split
+    )
     end = F.col("effective_end_date")
     nxt = F.col("_next.effective_start_date")
     gaps = linked.where(end.isNotNull() & (F.col("_next").isNull() | (end < nxt)))
@@ -127,15 +135,21 @@ def _tracked_types(df: DataFrame, spec: Scd2Spec) -> list[tuple[str, str]]:
     return [(c, types[c]) for c in spec.tracked]
 
 
-def _timeline(entries: DataFrame, spec: Scd2Spec) -> DataFrame:
-    """Resolves ties, collapses repeats and sets each entry's end; gap markers are dropped."""
+def _timeline(entries: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) -> DataFrame:
+    """Resolves ties, collapses repeats and sets each entry's end; gap markers are dropped.
+
+    ``hot`` lists keys holding a large share of the rows; their timelines are
+    split by month over several tasks.
+    """
     k = spec.key
-    # One exchange on the key serves every window below: a hash partitioning on
-    # the key also clusters (key, time).
-    entries = entries.repartition(F.col(k))
+    # One exchange serves every window below: hash partitioning on (key, split)
+    # clusters (key, split, time), and the split is NULL except for hot keys.
+    split = "_split"
+    entries = entries.withColumn(split, hot_split([k], hot, month_bucket(F.col("_t"))))
+    entries = entries.repartition(F.col(k), F.col(split))
     real = entries.where(F.col("_kind") != GAP)
     gaps = entries.where(F.col("_kind") == GAP)
-    at_time = Window.partitionBy(k, "_t")
+    at_time = Window.partitionBy(k, split, "_t")
     newest_fp = F.max_by("_fp", "_s").over(at_time)
     ranked = real.withColumn("_newest_fp", newest_fp).withColumn(
         "_rank",
@@ -150,7 +164,7 @@ def _timeline(entries: DataFrame, spec: Scd2Spec) -> DataFrame:
     winners = ranked.where(F.col("_rank") == 1).drop("_newest_fp", "_rank")
     items = winners.unionByName(gaps)
     order = ["_t", "_kind", "_s"]
-    with_prev = neighbours(items, [k], order, prev=["_fp", "_kind"])
+    with_prev = neighbours(items, [k], order, prev=["_fp", "_kind"], split=split if hot else None)
     repeat = (
         (F.col("_kind") != GAP)
         & F.col("_prev").isNotNull()
@@ -158,8 +172,8 @@ def _timeline(entries: DataFrame, spec: Scd2Spec) -> DataFrame:
         & (F.col("_prev._fp") == F.col("_fp"))
     )
     kept = with_prev.where(~repeat).drop("_prev")
-    with_next = neighbours(kept, [k], order, nxt=["_t"])
-    return with_next.where(F.col("_kind") != GAP).withColumn("_end", F.col("_next._t")).drop("_next")
+    with_next = neighbours(kept, [k], order, nxt=["_t"], split=split if hot else None)
+    return with_next.where(F.col("_kind") != GAP).withColumn("_end", F.col("_next._t")).drop("_next", split)
 
 
 def _versions(timeline: DataFrame, spec: Scd2Spec, load_time: dt.datetime, with_action: bool) -> DataFrame:
@@ -188,7 +202,12 @@ def _versions(timeline: DataFrame, spec: Scd2Spec, load_time: dt.datetime, with_
     return timeline.select(*out)
 
 
-def rebuild_history(changes: DataFrame, spec: Scd2Spec = CUSTOMER_SCD2, load_time: dt.datetime | None = None) -> DataFrame:
+def rebuild_history(
+    changes: DataFrame,
+    spec: Scd2Spec = CUSTOMER_SCD2,
+    load_time: dt.datetime | None = None,
+    hot: Sequence[tuple] = (),
+) -> DataFrame:
     """The whole history of every key from its change rows, in any arrival order.
 
     ``changes`` holds the key, the tracked values, the change time and the
@@ -199,7 +218,7 @@ def rebuild_history(changes: DataFrame, spec: Scd2Spec = CUSTOMER_SCD2, load_tim
 
     lt = load_time or LOAD_TIME
     entries = _batch_entries(_valid_changes(changes, spec), spec, F.lit(False))
-    return _versions(_timeline(entries, spec), spec, lt, with_action=False)
+    return _versions(_timeline(entries, spec, hot), spec, lt, with_action=False)
 
 
 def merge_batch(
@@ -209,6 +228,7 @@ def merge_batch(
     load_time: dt.datetime | None = None,
     with_action: bool = True,
     gap_free: bool = False,
+    hot: Sequence[tuple] = (),
 ) -> DataFrame:
     """The next state of a stored dimension after one batch, with an ``action`` per row.
 
@@ -238,8 +258,8 @@ def merge_batch(
         batch_entries = _batch_entries(changes, spec, F.lit(False))
     entries = _stored_entries(stored, spec).unionByName(batch_entries.select(*_entry_columns(spec)))
     if not gap_free:
-        entries = entries.unionByName(_gap_entries(stored, spec).select(*_entry_columns(spec)))
-    merged = _versions(_timeline(entries, spec), spec, lt, with_action=with_action)
+        entries = entries.unionByName(_gap_entries(stored, spec, hot).select(*_entry_columns(spec)))
+    merged = _versions(_timeline(entries, spec, hot), spec, lt, with_action=with_action)
     return merged.unionByName(untouched_out)
 
 

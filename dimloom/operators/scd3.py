@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dimloom.config import ntz
 from dimloom.functions.columns import fingerprint
-from dimloom.operators.sequence import neighbours
+from dimloom.operators.sequence import hot_split, month_bucket, neighbours
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -73,7 +73,9 @@ def product_dimension(rows: DataFrame, load_time: dt.datetime) -> DataFrame:
     )
 
 
-def price_periods(rows: DataFrame, keys: Sequence[str], time: str, seq: str, price: str = "price") -> DataFrame:
+def price_periods(
+    rows: DataFrame, keys: Sequence[str], time: str, seq: str, price: str = "price", hot: Sequence[tuple] = ()
+) -> DataFrame:
     """Every price period per key: valid_from, valid_to, price and previous_price.
 
     At one time only the highest sequence counts; a row whose price differs from
@@ -81,10 +83,18 @@ def price_periods(rows: DataFrame, keys: Sequence[str], time: str, seq: str, pri
     """
     keys = list(keys)
     ties = rows.groupBy(*keys, time).agg(F.max_by(F.col(price), F.col(seq)).alias(price))
-    with_prev = neighbours(ties.repartition(*[F.col(k) for k in keys]), keys, [time], prev=[price])
+    split = "_split" if hot else None
+    if hot:
+        ties = ties.withColumn(split, hot_split(keys, hot, month_bucket(F.col(time))))
+        ties = ties.repartition(*[F.col(k) for k in keys], F.col(split))
+    else:
+        ties = ties.repartition(*[F.col(k) for k in keys])
+    with_prev = neighbours(ties, keys, [time], prev=[price], split=split)
     starts = with_prev.where(F.col("_prev").isNull() | ~F.col(f"_prev.{price}").eqNullSafe(F.col(price)))
-    starts = starts.select(*keys, time, price, F.col(f"_prev.{price}").alias("previous_price"))
-    with_next = neighbours(starts, keys, [time], nxt=[time])
+    starts = starts.select(
+        *keys, time, price, F.col(f"_prev.{price}").alias("previous_price"), *([split] if split else [])
+    )
+    with_next = neighbours(starts, keys, [time], nxt=[time], split=split)
     return with_next.select(
         *keys,
         F.col(time).alias("valid_from"),

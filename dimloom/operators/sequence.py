@@ -2,8 +2,9 @@
 
 ``neighbours`` is one window pass partitioned by key: the previous and next row
 of each row in the key's order.  Consecutive windows over the same key share the
-shuffle, so a whole timeline (ties, repeats, ends) costs one exchange.  The rows
-of one key are sorted in one task, which spills to disk when a key is large.
+shuffle, so a whole timeline (ties, repeats, ends) costs one exchange.  Keys
+found to hold a large share of the rows are split further by month, so no single
+task sorts a hot key's whole history.
 """
 
 from __future__ import annotations
@@ -14,25 +15,96 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.05, min_rows: int = 1_000_000) -> list[tuple]:
+    """Keys holding at least ``share`` of all rows (and at least ``min_rows``).
+
+    At most ``1 / share`` keys can qualify, so the list brought to the driver is
+    bounded by the parameter, not by the data.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
+    total = df.agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    hot = counts.join(F.broadcast(total), "_one").where(
+        (F.col("_n") >= F.col("_total") * F.lit(share)) & (F.col("_n") >= F.lit(min_rows))
+    )
+    return [tuple(r[k] for k in keys) for r in hot.select(*keys).limit(int(1 / share) + 1).collect()]
+
+
+def hot_split(keys: Sequence[str], hot: Sequence[tuple], bucket: Column) -> Column:
+    """``bucket`` for rows of hot keys, NULL for every other row."""
+    if not hot:
+        return F.lit(None).cast("int")
+    flag = None
+    for values in hot:
+        term = None
+        for k, v in zip(keys, values):
+            eq = F.col(k).eqNullSafe(F.lit(v))
+            term = eq if term is None else term & eq
+        flag = term if flag is None else flag | term
+    return F.when(flag, bucket)
+
+
+def month_bucket(ts: Column) -> Column:
+    """A bucket that grows with time: months since year 0."""
+    return (F.year(ts) * 12 + F.month(ts)).cast("int")
+
+
 def neighbours(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     prev: Sequence[str] = (),
     nxt: Sequence[str] = (),
+    split: str | None = None,
 ) -> DataFrame:
     """Adds ``_prev`` and ``_next``: structs of ``prev`` / ``nxt`` of the adjacent rows of the same key.
 
     Rows are ordered by ``order`` (ascending).  ``_prev`` is NULL on a key's
     first row and ``_next`` on its last.
+
+    ``split`` names a column that is NULL for ordinary keys and, for hot keys, a
+    bucket that never decreases along the order.  Windows then run per (key,
+    bucket), so a hot key is spread over as many tasks as it has buckets; the
+    first and last row of each bucket take their neighbour across the edge from
+    a per-bucket summary of the hot keys only, which is collected (its size is
+    bounded by the number of hot keys times their buckets) and broadcast back.
     """
-    w = Window.partitionBy(*keys).orderBy(*order)
+    parts = [*keys, split] if split else list(keys)
+    w = Window.partitionBy(*parts).orderBy(*order)
+    pv = F.struct(*[F.col(c) for c in prev]) if prev else None
+    nv = F.struct(*[F.col(c) for c in nxt]) if nxt else None
     out = df
     if prev:
-        out = out.withColumn("_prev", F.lag(F.struct(*[F.col(c) for c in prev])).over(w))
+        out = out.withColumn("_prev", F.lag(pv).over(w))
+    if nxt:
+        out = out.withColumn("_next", F.lead(nv).over(w))
+    if not split:
+        return out
+    rank = F.struct(*[F.col(c) for c in order])
+    aggs = []
+    if prev:
+        aggs.append(F.max_by(pv, rank).alias("_last"))
+    if nxt:
+        aggs.append(F.min_by(nv, rank).alias("_first"))
+    summary = df.where(F.col(split).isNotNull()).groupBy(*keys, split).agg(*aggs)
+    spark = df.sparkSession
+    collected = spark.createDataFrame(summary.collect(), summary.schema)
+    sw = Window.partitionBy(*keys).orderBy(split)
+    edge_cols = [F.col(k).alias(f"_e_{k}") for k in keys] + [F.col(split).alias("_e_split")]
+    if prev:
+        edge_cols.append(F.lag("_last").over(sw).alias("_p_edge"))
+    if nxt:
+        edge_cols.append(F.lead("_first").over(sw).alias("_n_edge"))
+    edges = F.broadcast(collected.select(*edge_cols))
+    cond = out[split] == edges["_e_split"]
+    for k in keys:
+        cond = cond & out[k].eqNullSafe(edges[f"_e_{k}"])
+    joined = out.join(edges, cond, "left")
+    cols = [F.col(c) for c in df.columns]
+    if prev:
+        cols.append(F.coalesce(F.col("_prev"), F.col("_p_edge")).alias("_prev"))
     if nxt:
-        out = out.withColumn("_next", F.lead(F.struct(*[F.col(c) for c in nxt])).over(w))
-    return out
+        cols.append(F.coalesce(F.col("_next"), F.col("_n_edge")).alias("_next"))
+    return joined.select(*cols)
 
 
 def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, name: str = "row_number") -> DataFrame:

@@ -12,6 +12,7 @@ from dimloom.functions.columns import address_parts, concat_digest, fingerprint
 from dimloom.operators.dedup import keep_first
 from dimloom.operators.rules import breaks_any
 from dimloom.operators.scd2 import CUSTOMER_SCD2, changed_current, merge_batch, rebuild_history
+from dimloom.operators.sequence import hot_keys
 from dimloom.sources import tables
 from dimloom.sources.catalog import load_rules
 from dimloom.specs import CUSTOMER, CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS
@@ -36,7 +37,8 @@ def backfill_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """The whole customer history rebuilt from the retained change log."""
     feed = tables.customer_load(spark, folder)
     rules = tables.audit_rules(spark, folder)
-    return rebuild_history(accepted_changes(spark, feed, rules), CUSTOMER_SCD2, LOAD_TIME)
+    hot = hot_keys(feed.select("customer_id"), ["customer_id"])
+    return rebuild_history(accepted_changes(spark, feed, rules), CUSTOMER_SCD2, LOAD_TIME, hot=hot)
 
 
 def customer_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
@@ -49,7 +51,9 @@ def customer_batch(spark: SparkSession, folder: str, batch_id: int) -> DataFrame
 def load_dim_customer(spark: SparkSession, folder: str, batch_id: int = 1) -> DataFrame:
     """The stored customer dimension after merging one batch, each row labelled with its action."""
     target = tables.dim_customer(spark, folder)
-    return merge_batch(target, customer_batch(spark, folder, batch_id), CUSTOMER_SCD2, LOAD_TIME)
+    batch = customer_batch(spark, folder, batch_id)
+    hot = hot_keys(target.select("customer_id").unionByName(batch.select("customer_id")), ["customer_id"])
+    return merge_batch(target, batch, CUSTOMER_SCD2, LOAD_TIME, hot=hot)
 
 
 def _merge_step(spark: SparkSession, folder: str, action: str, batch_id: int) -> DataFrame:

@@ -8,6 +8,7 @@ from dimloom.config import LOAD_TIME
 from dimloom.operators.dedup import keep_first
 from dimloom.operators.rules import breaks_any
 from dimloom.operators.scd3 import price_periods, product_dimension
+from dimloom.operators.sequence import hot_keys
 from dimloom.sources import tables
 from dimloom.sources.catalog import load_rules
 from dimloom.specs import PRODUCT
@@ -31,4 +32,6 @@ def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every price period of every product and SKU."""
-    return price_periods(_accepted(spark, folder), ["product_id", "sku"], "created_time", "src_seq")
+    keys = ["product_id", "sku"]
+    hot = hot_keys(tables.product_load(spark, folder).select(*keys), keys)
+    return price_periods(_accepted(spark, folder), keys, "created_time", "src_seq", hot=hot)
