@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.operators.sequence import neighbours
+from dimloom.operators.sequence import hot_keys, hot_split, month_bucket, neighbours
 
 DIM_CUSTOMER_NOT_NULL = [
     "customer_id",
@@ -73,11 +73,14 @@ def dim_customer_violations(dim: DataFrame) -> DataFrame:
         .agg(F.count_if(active == 1).alias("_n"))
         .agg(F.count_if(F.col("_n") > 1).alias("current_count"))
     )
+    versions = dim.select("customer_id", "effective_start_date", "effective_end_date", "src_seq")
+    hot = hot_keys(versions.select("customer_id"), ["customer_id"])
+    split = None
+    if hot:
+        split = "_split"
+        versions = versions.withColumn(split, hot_split(["customer_id"], hot, month_bucket(F.col("effective_start_date"))))
     linked = neighbours(
-        dim.select("customer_id", "effective_start_date", "effective_end_date", "src_seq"),
-        ["customer_id"],
-        ["effective_start_date", "src_seq"],
-        nxt=["effective_start_date"],
+        versions, ["customer_id"], ["effective_start_date", "src_seq"], nxt=["effective_start_date"], split=split
     )
     overlap = linked.agg(
         F.count_if(

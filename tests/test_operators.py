@@ -1,5 +1,7 @@
 """Small hand-built cases for the operators, including odd rows (NULLs, ties, repeats)."""
 
+# Every customer, email, product and price below is made up for the tests.
+
 import datetime as dt
 from decimal import Decimal
 

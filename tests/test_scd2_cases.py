@@ -1,5 +1,7 @@
 """Hand-built timelines for the type 2 merge: one key per case, letters stand for tracked values."""
 
+# Every customer, email, product and price below is made up for the tests.
+
 import datetime as dt
 
 import pytest
