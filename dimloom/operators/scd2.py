@@ -263,6 +263,23 @@ def merge_batch(
     return merged.unionByName(untouched_out)
 
 
+def merge_into_clean(
+    target: DataFrame, batch: DataFrame, spec: Scd2Spec = CUSTOMER_SCD2, load_time: dt.datetime | None = None
+) -> DataFrame:
+    """``merge_batch`` for a target this merge built: gap-free, collapsed, one current row per key.
+
+    Such a target passes through the timeline unchanged, so every row goes
+    through it without first separating untouched keys: one exchange, no joins.
+    """
+    from dimloom.config import LOAD_TIME
+
+    lt = load_time or LOAD_TIME
+    entries = _stored_entries(target, spec).unionByName(
+        _batch_entries(_valid_changes(batch, spec), spec, F.lit(True)).select(*_entry_columns(spec))
+    )
+    return _versions(_timeline(entries, spec), spec, lt, with_action=False)
+
+
 def changed_current(target: DataFrame, batch: DataFrame, spec: Scd2Spec = CUSTOMER_SCD2) -> DataFrame:
     """Stored current versions whose key has a batch row with different tracked values."""
     k = spec.key

@@ -11,7 +11,7 @@ from dimloom.config import LOAD_TIME
 from dimloom.functions.columns import address_parts, concat_digest, fingerprint
 from dimloom.operators.dedup import keep_first
 from dimloom.operators.rules import breaks_any
-from dimloom.operators.scd2 import CUSTOMER_SCD2, changed_current, merge_batch, rebuild_history
+from dimloom.operators.scd2 import CUSTOMER_SCD2, changed_current, merge_batch, merge_into_clean, rebuild_history
 from dimloom.operators.sequence import hot_keys
 from dimloom.sources import tables
 from dimloom.sources.catalog import load_rules
@@ -116,7 +116,8 @@ def incremental_history(
 ) -> DataFrame:
     """The dimension after merging every batch in ascending batch order, each result the next target.
 
-    ``target`` must be gap-free, as an empty dimension or one this merge built is.
+    ``target`` must be clean (gap-free, collapsed), as an empty dimension or one
+    this merge built is; each step is then one exchange on the key.
 
     Each step is checkpointed to the shared checkpoint folder, so the plan stays
     one merge deep and a lost executor recomputes one step only.  The batch ids
@@ -128,9 +129,7 @@ def incremental_history(
     batch_ids = sorted(r["batch_id"] for r in batches.select("batch_id").distinct().collect())
     current = target.select(*DIM_CUSTOMER_COLUMNS)
     for b in batch_ids:
-        step = merge_batch(
-            current, batches.where(F.col("batch_id") == b), CUSTOMER_SCD2, load_time, with_action=False, gap_free=True
-        )
+        step = merge_into_clean(current, batches.where(F.col("batch_id") == b), CUSTOMER_SCD2, load_time)
         current = step.checkpoint()
     return current
 
@@ -158,7 +157,10 @@ def merge_backfill_divergence(spark: SparkSession, folder: str) -> DataFrame:
         F.col("customer_id").isNotNull() & F.col("created_time").isNotNull()
     )
     suspects = late_keys(batches).checkpoint()
-    replayed = incremental_history(spark, batches.join(suspects, "customer_id", "left_semi"), empty_dimension(spark))
+    # The suspects' rows are materialized once, so each replay step reads them
+    # instead of deduplicating the whole feed again.
+    pending = batches.join(suspects, "customer_id", "left_semi").checkpoint()
+    replayed = incremental_history(spark, pending, empty_dimension(spark))
     rebuilt = backfill_dim_customer(spark, folder).join(suspects, "customer_id", "left_semi")
 
     def shape(df: DataFrame) -> DataFrame:
