@@ -132,6 +132,28 @@ def batch_counts(spark: SparkSession, feed: DataFrame, rules: DataFrame, audit:
     )
 
 
+def run_feed_audit(spark: SparkSession, rows: DataFrame, rules: DataFrame, audit: AuditSpec, root: str) -> None:
+    """Audits feed rows and writes every output, replacing only the batches present.
+
+    Writes under ``root``: ``audit_log`` (partitioned by batch and feed), the
+    feed's ``quarantine`` with failed rule ids, its ``passed`` rows (minus rows
+    breaking an error-severity rule) and its ``duplicate_counts`` per batch.
+    """
+    from dimloom.sources.store import overwrite_partitions
+
+    spec = audit.feed
+    feed = spec.feed
+    overwrite_partitions(audit_log(spark, rows, rules, audit), f"{root}/audit_log", ["batch_id", "table_name"])
+    predicates = load_rules(spark, rules, spec.table_name, kind="predicate")
+    flagged = with_failed_rules(deduplicate(rows, audit), predicates)
+    overwrite_partitions(flagged.where(F.size(F.col(FAILED)) > 0), f"{root}/quarantine/{feed}", ["batch_id"])
+    errors = {r.audit_rule_id for r in predicates if r.severity == "error"}
+    failed_error = F.size(F.array_intersect(F.col(FAILED), F.array(*[F.lit(e) for e in sorted(errors)]).cast("array<string>"))) > 0
+    overwrite_partitions(flagged.where(~failed_error).drop(FAILED), f"{root}/passed/{feed}", ["batch_id"])
+    removed = dedup.removed_counts(rows, spec.source_columns, ["batch_id"]).withColumn("table_name", F.lit(spec.table_name))
+    overwrite_partitions(removed, f"{root}/duplicate_counts", ["batch_id", "table_name"])
+
+
 # Queries ---------------------------------------------------------------------
 
 

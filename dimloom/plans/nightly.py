@@ -33,12 +33,12 @@ from dimloom.config import LOAD_TIME, ntz, scratch_path
 from dimloom.functions.columns import address_parts
 from dimloom.functions.money import with_measures
 from dimloom.operators.dedup import keep_distinct, keep_first
-from dimloom.operators.rules import FAILED, breaks_any, with_failed_rules
+from dimloom.operators.rules import breaks_any
 from dimloom.operators.scd1 import latest_per_key
 from dimloom.operators.scd2 import CUSTOMER_SCD2, merge_batch
 from dimloom.operators.scd3 import product_dimension
 from dimloom.operators.sequence import number_within
-from dimloom.plans.audits import AUDITS, audit_log, deduplicate
+from dimloom.plans.audits import AUDITS, run_feed_audit
 from dimloom.sources import csv_feed, tables
 from dimloom.sources.catalog import load_rules
 from dimloom.sources.store import overwrite_partitions, publish_snapshot, read_snapshot
@@ -145,16 +145,7 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
 
 def audit_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
     for feed, spec in FEEDS_BY_NAME.items():
-        audit = AUDITS[spec.table_name]
-        rows = _landed(spark, wh, feed, batch_id)
-        log = audit_log(spark, rows, inputs.rules, audit)
-        overwrite_partitions(log, wh.path("audit_log"), ["batch_id", "table_name"])
-        predicates = load_rules(spark, inputs.rules, spec.table_name, kind="predicate")
-        flagged = with_failed_rules(deduplicate(rows, audit), predicates)
-        overwrite_partitions(flagged.where(F.size(FAILED) > 0), wh.path("quarantine", feed), ["batch_id"])
-        errors = [r for r in predicates if r.severity == "error"]
-        passed = flagged.where(~breaks_any(errors)).drop(FAILED)
-        overwrite_partitions(passed, wh.path("passed", feed), ["batch_id"])
+        run_feed_audit(spark, _landed(spark, wh, feed, batch_id), inputs.rules, AUDITS[spec.table_name], wh.root)
 
 
 def _accepted_customers(spark: SparkSession, rows: DataFrame, rules: DataFrame, within_batch: bool) -> DataFrame:
@@ -280,6 +271,7 @@ def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, Data
         out[f"landing_{feed}"] = _read_partitioned(spark, wh.path("landing", feed))
         out[f"quarantine_{feed}"] = _read_partitioned(spark, wh.path("quarantine", feed))
         out[f"passed_{feed}"] = _read_partitioned(spark, wh.path("passed", feed))
+    out["duplicate_counts"] = _read_partitioned(spark, wh.path("duplicate_counts"))
     return {k: v for k, v in out.items() if v is not None}
 
 
