@@ -95,3 +95,16 @@ def dim_customer_violations(dim: DataFrame) -> DataFrame:
         .unionByName(unpivot_counts(overlap, ["overlap"]))
     )
     return parts
+
+
+class ConstraintViolation(RuntimeError):
+    """A table about to be published breaks its declared constraints."""
+
+
+def require_clean(counts: DataFrame, checks: list[str] | None = None) -> None:
+    """Raises when any of ``checks`` (all when None) has violations; the counts are a few rows."""
+    bad = {r["check_name"]: r["violations"] for r in counts.collect() if r["violations"]}
+    if checks is not None:
+        bad = {k: v for k, v in bad.items() if k in checks}
+    if bad:
+        raise ConstraintViolation(f"constraint checks failed: {bad}")

@@ -41,7 +41,8 @@ from dimloom.operators.sequence import number_within
 from dimloom.plans.audits import AUDITS, run_feed_audit
 from dimloom.sources import csv_feed, tables
 from dimloom.sources.catalog import load_rules
-from dimloom.sources.store import overwrite_partitions, publish_snapshot, read_snapshot
+from dimloom.operators.constraints import dim_customer_violations, require_clean
+from dimloom.sources.store import overwrite_partitions, publish_checked, publish_snapshot, read_snapshot
 from dimloom.specs import CUSTOMER, DIM_CUSTOMER_COLUMNS, FEEDS_BY_NAME, PRODUCT, PROFILE_COLUMNS, SALES, SALES_FACT_COLUMNS
 
 STEPS = ("land", "audit", "dim_customer", "profile", "dim_product", "fact_sales")
@@ -165,7 +166,10 @@ def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_
         current = merge_batch(inputs.dim_customer, history, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
     batch = _accepted_customers(spark, _landed(spark, wh, "customer", batch_id), inputs.rules, within_batch=True)
     merged = merge_batch(current.select(*DIM_CUSTOMER_COLUMNS), batch, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
-    publish_snapshot(spark, merged, root)
+    # The version invariants the merge guarantees block the publish when broken;
+    # domain and NOT NULL counts of the stored history are reported, not enforced.
+    invariants = ["version_key", "current_count", "inactive_without_end", "current_with_end", "overlap"]
+    publish_checked(spark, merged, root, lambda df: require_clean(dim_customer_violations(df), invariants))
 
 
 def profile_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
