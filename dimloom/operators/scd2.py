@@ -142,14 +142,19 @@ def _timeline(entries: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) ->
     split by month over several tasks.
     """
     k = spec.key
-    # One exchange serves every window below: hash partitioning on (key, split)
-    # clusters (key, split, time), and the split is NULL except for hot keys.
-    split = "_split"
-    entries = entries.withColumn(split, hot_split([k], hot, month_bucket(F.col("_t"))))
-    entries = entries.repartition(F.col(k), F.col(split))
+    # One exchange serves every window below: hash partitioning on the key (and,
+    # when some keys are hot, their month split) also clusters (key, time).
+    if hot:
+        split = "_split"
+        entries = entries.withColumn(split, hot_split([k], hot, month_bucket(F.col("_t"))))
+        entries = entries.repartition(F.col(k), F.col(split))
+        at_time = Window.partitionBy(k, split, "_t")
+    else:
+        split = None
+        entries = entries.repartition(F.col(k))
+        at_time = Window.partitionBy(k, "_t")
     real = entries.where(F.col("_kind") != GAP)
     gaps = entries.where(F.col("_kind") == GAP)
-    at_time = Window.partitionBy(k, split, "_t")
     newest_fp = F.max_by("_fp", "_s").over(at_time)
     ranked = real.withColumn("_newest_fp", newest_fp).withColumn(
         "_rank",
@@ -164,7 +169,7 @@ def _timeline(entries: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) ->
     winners = ranked.where(F.col("_rank") == 1).drop("_newest_fp", "_rank")
     items = winners.unionByName(gaps)
     order = ["_t", "_kind", "_s"]
-    with_prev = neighbours(items, [k], order, prev=["_fp", "_kind"], split=split if hot else None)
+    with_prev = neighbours(items, [k], order, prev=["_fp", "_kind"], split=split)
     repeat = (
         (F.col("_kind") != GAP)
         & F.col("_prev").isNotNull()
@@ -172,8 +177,9 @@ def _timeline(entries: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) ->
         & (F.col("_prev._fp") == F.col("_fp"))
     )
     kept = with_prev.where(~repeat).drop("_prev")
-    with_next = neighbours(kept, [k], order, nxt=["_t"], split=split if hot else None)
-    return with_next.where(F.col("_kind") != GAP).withColumn("_end", F.col("_next._t")).drop("_next", split)
+    with_next = neighbours(kept, [k], order, nxt=["_t"], split=split)
+    out = with_next.where(F.col("_kind") != GAP).withColumn("_end", F.col("_next._t")).drop("_next")
+    return out.drop(split) if split else out
 
 
 def _versions(timeline: DataFrame, spec: Scd2Spec, load_time: dt.datetime, with_action: bool) -> DataFrame:
