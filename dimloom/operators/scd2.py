@@ -249,15 +249,19 @@ def merge_batch(
     lt = load_time or LOAD_TIME
     k = spec.key
     changes = _valid_changes(batch, spec)
-    touched = changes.select(k).distinct()
-    untouched = target.join(touched, on=k, how="left_anti")
+    touched = changes.select(k).distinct().withColumn("_touched", F.lit(True))
+    # One join tags the stored rows of touched keys; the untouched rows, the
+    # stored rows to merge and the known keys all come from it, so the stored
+    # dimension is read and shuffled once.
+    tagged = target.join(touched, on=k, how="left")
+    untouched = tagged.where(F.col("_touched").isNull()).drop("_touched")
     untouched_cols = [F.col(c) for c in spec.columns]
     if with_action:
         untouched_cols.append(F.when(F.col("is_active") == 1, "untouched").otherwise("history").alias("action"))
     untouched_out = untouched.select(*untouched_cols)
-    stored = target.join(touched, on=k, how="left_semi")
+    stored = tagged.where(F.col("_touched").isNotNull()).drop("_touched")
     if with_action:
-        known_keys = target.select(k).distinct().withColumn("_is_known", F.lit(True))
+        known_keys = stored.select(k).distinct().withColumn("_is_known", F.lit(True))
         flagged = changes.join(known_keys, on=k, how="left")
         batch_entries = _batch_entries(flagged, spec, F.coalesce(F.col("_is_known"), F.lit(False)))
     else:
