@@ -62,3 +62,15 @@ def sales_hash_key(product_id: str = "product_id", product_sku: str = "product_s
 def product_record_id() -> Column:
     """Product id and SKU joined by ', ', skipping NULL parts."""
     return F.concat_ws(", ", F.col("product_id"), F.col("sku"))
+
+
+def register_sql_functions(spark) -> None:
+    """Registers ``md5_uuid(text)`` for SQL, rule predicates included.
+
+    It is a SQL-bodied function, so Spark inlines it into the plan like any
+    built-in expression; no Python runs per row.
+    """
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION md5_uuid(s STRING) RETURNS STRING "
+        "RETURN regexp_replace(md5(s), '^(.{8})(.{4})(.{4})(.{4})(.{12})$', '$1-$2-$3-$4-$5')"
+    )

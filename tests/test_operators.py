@@ -209,3 +209,11 @@ def test_catalog_validation(spark):
     good = spark.createDataFrame([rows[0], rows[7]], CATALOG_SCHEMA)
     assert [r.audit_rule_id for r in load_rules(spark, good, "Load_Schema.CUSTOMER_LOAD")] == ["ok"]
     assert [r["audit_rule_id"] for r in feed_rules_frame(good, "x.Customer_Load").collect()] == ["ok"]
+
+
+def test_sql_function_md5_uuid(spark):
+    from dimloom.functions.columns import register_sql_functions
+
+    register_sql_functions(spark)
+    row = spark.sql("SELECT md5_uuid('abc') AS u, md5_uuid(NULL) AS n").collect()[0]
+    assert (row["u"], row["n"]) == ("90015098-3cd2-4fb0-d696-3f7d28e17f72", None)
