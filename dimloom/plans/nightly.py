@@ -158,18 +158,38 @@ def _accepted_customers(spark: SparkSession, rows: DataFrame, rules: DataFrame,
 
 
 def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
+    """Merges the batch into the type 2 dimension; keys with late rows are rebuilt instead.
+
+    A batch row at or before the latest stored start of its key is late.  Merging
+    it could keep a repeat that an earlier merge already collapsed, so such keys
+    are rebuilt from the stored history plus every accepted change they have,
+    which is what loading all their changes in order would give.
+    """
     root = wh.path("dim_customer")
+    k = "customer_id"
     current = read_snapshot(spark, root)
     if current is None:
         # First load: the stored dimension with every earlier accepted change merged in.
         history = _accepted_customers(spark, inputs.customer_load, inputs.rules, within_batch=False)
         current = merge_batch(inputs.dim_customer, history, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
+    current = current.select(*DIM_CUSTOMER_COLUMNS)
     batch = _accepted_customers(spark, _landed(spark, wh, "customer", batch_id), inputs.rules, within_batch=True)
-    merged = merge_batch(current.select(*DIM_CUSTOMER_COLUMNS), batch, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
+    latest = current.groupBy(k).agg(F.max("effective_start_date").alias("_latest"))
+    late = batch.join(latest, k).where(F.col("created_time") <= F.col("_latest")).select(k).distinct()
+    merged = merge_batch(current, batch.join(late, k, "left_anti"), CUSTOMER_SCD2, LOAD_TIME, with_action=False)
+    changes = _accepted_customers(spark, _change_log(spark, wh, inputs, "customer"), inputs.rules, within_batch=False)
+    rebuilt = merge_batch(
+        inputs.dim_customer.join(late, k, "left_semi"),
+        changes.join(late, k, "left_semi"),
+        CUSTOMER_SCD2,
+        LOAD_TIME,
+        with_action=False,
+    )
+    result = merged.join(late, k, "left_anti").unionByName(rebuilt.select(*DIM_CUSTOMER_COLUMNS))
     # The version invariants the merge guarantees block the publish when broken;
     # domain and NOT NULL counts of the stored history are reported, not enforced.
     invariants = ["version_key", "current_count", "inactive_without_end", "current_with_end", "overlap"]
-    publish_checked(spark, merged, root, lambda df: require_clean(dim_customer_violations(df), invariants))
+    publish_checked(spark, result, root, lambda df: require_clean(dim_customer_violations(df), invariants))
 
 
 def profile_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
