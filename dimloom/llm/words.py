@@ -96,6 +96,19 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def prefix_sums(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Running hash sums of the ``size`` bytes after each start, for ``inner_hash``."""
+    at = np.minimum(starts + np.arange(size)[:, None], len(data) - 1)
+    sums = np.zeros((size + 1, len(starts)), dtype=np.uint64)
+    np.cumsum(_CODES[data[at]] * _UP[:size, None], axis=0, out=sums[1:])
+    return sums
+
+
+def inner_hash(sums: np.ndarray, low: int, high: int) -> np.ndarray:
+    """What ``hash_spans`` gives for the bytes ``low`` to ``high`` after each start."""
+    return mix((sums[high] - sums[low]) * _DOWN[low])
+
+
 def word_blocks(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE) -> Iterator[Block]:
     """Hashes of all words of all texts, ASCII letters lower-cased, in blocks.
 
