@@ -17,6 +17,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ MAX_EDIT_SHARE = 0.2  # of an item's words
 PROBE_WORDS = 4
 MIN_ITEM_WORDS = 8  # shorter items are everyday phrases and match nothing
 ITEMS_PER_BLOCK = 20_000
+HITS = "array<struct<item_id: bigint, distance: int>>"
 
 
 def edit_distance_within(pattern: list[int], text: list[int]) -> int:
@@ -122,19 +124,19 @@ def _blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
         yield ItemIndex([r[0] for r in block], [r[1] for r in block])
 
 
-def leaked_items(text: Column, benchmark: DataFrame) -> Column:
-    """Array of (item_id, distance) for the test items that a text contains."""
-    kind = "array<struct<item_id: bigint, distance: int>>"
-    found = []
-    for index in _blocks(benchmark):
-        shared = benchmark.sparkSession.sparkContext.broadcast(index)
+def _search(text: Column, index: Broadcast[ItemIndex]) -> Column:
+    def run(texts: pa.Array) -> pa.Array:
+        rows = [[{"item_id": i, "distance": d} for i, d in own] for own in index.value.search(texts)]
+        return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
+
+    return F.arrow_udf(run, HITS)(text)
 
-        def search(texts: pa.Array, shared=shared) -> pa.Array:
-            rows = [[{"item_id": i, "distance": d} for i, d in own] for own in shared.value.search(texts)]
-            return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
 
-        found.append(F.arrow_udf(search, kind)(text))
-    return F.concat(*found) if found else F.array().cast(kind)
+def leaked_items(text: Column, benchmark: DataFrame) -> Column:
+    """Array of (item_id, distance) for the test items that a text contains."""
+    context = benchmark.sparkSession.sparkContext
+    found = [_search(text, context.broadcast(index)) for index in _blocks(benchmark)]
+    return F.concat(*found) if found else F.array().cast(HITS)
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
