@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimloom.config import checkpoint_root
+
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.05, min_rows: int = 1_000_000) -> list[tuple]:
     """Keys holding at least ``share`` of all rows (and at least ``min_rows``).
@@ -107,23 +109,28 @@ def neighbours(
     return joined.select(*cols)
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, name: str = "row_number") -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], start: int = 1, name: str = "row_number", partitions: int | None = None
+) -> DataFrame:
     """Numbers rows consecutively from ``start`` in a total order, without a global window.
 
     The rows are range-partitioned on the order and sorted inside each partition;
     each partition numbers its own rows, and a per-partition offset, the count of
     rows in the partitions before it, is added.  Only one count per partition
     reaches the driver, never a data row.
+
+    The sorted rows are checkpointed first: the counts and the numbers must come
+    from the same ranges, and a second range partitioning could draw other ones.
+    ``partitions`` is the number of ranges, the session's shuffle partitions by default.
     """
     # A per-row tie-breaker ends the order, so that even a large group of
     # identical rows can be cut between range partitions; it only orders rows
     # that the given order cannot tell apart.
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     full = [*order, F.col("_tie").asc()]
-    # An explicit partition count keeps adaptive execution from coalescing
-    # these partitions, so the counts and the numbered rows see the same ones.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = tied.repartitionByRange(parts, *full).sortWithinPartitions(*full)
+    parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
+    ranged = tied.repartitionByRange(parts, *full).sortWithinPartitions(*full).checkpoint()
     # The generated id holds the partition number in its upper bits and the
     # row's position inside the sorted partition in its lower 33 bits.
     mid = F.monotonically_increasing_id()
@@ -132,7 +139,6 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, name: st
         F.shiftright(F.col("_mid"), 33).alias("_part"),
         (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"),
     )
-    local = tagged
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
@@ -140,7 +146,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], start: int = 1, name: st
         .cast("bigint")
         .alias("_offset"),
     )
-    numbered = local.join(F.broadcast(offsets), on="_part", how="inner")
+    numbered = tagged.join(F.broadcast(offsets), on="_part", how="inner")
     return numbered.select(
         *[F.col(c) for c in df.columns],
         (F.col("_offset") + F.col("_local") + F.lit(start - 1)).cast("bigint").alias(name),
@@ -151,9 +157,9 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str
     """Numbers rows 1, 2, ... inside each ``group`` value in ``order``, without a window per group.
 
     Rows are numbered globally in (group, order) by :func:`number_rows`; each
-    group's first number, one small aggregate row per group, is subtracted.
+    group's first number is subtracted.
     """
     numbered = number_rows(df, [F.col(group).asc_nulls_first(), *order], name="_n")
     first = numbered.groupBy(group).agg(F.min("_n").alias("_first"))
-    out = numbered.join(F.broadcast(first), on=group)
+    out = numbered.join(first, on=group)
     return out.select(*df.columns, (F.col("_n") - F.col("_first") + 1).cast("bigint").alias(name))

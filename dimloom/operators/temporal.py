@@ -17,6 +17,9 @@ def as_of(versions: DataFrame, moment: dt.datetime, start: str = "effective_star
     return versions.where((F.col(start) <= m) & (F.col(end).isNull() | (F.col(end) > m)))
 
 
+SALTS = 8
+
+
 def point_in_time_join(
     facts: DataFrame,
     versions: DataFrame,
@@ -32,11 +35,13 @@ def point_in_time_join(
 
     An equi-join on the key with the validity interval as a join condition, kept
     as a left join so facts are never dropped; since versions of a key never
-    overlap, a fact matches at most one version and is never repeated.  The join
-    is a sort-merge join whose skewed key partitions (one customer with a large
-    share of the facts) are split by adaptive execution.
+    overlap, a fact matches at most one version and is never repeated.  Facts of
+    one key are spread over SALTS parts by their time, and the much fewer versions are
+    repeated for each part, so a key with a large share of the facts is no single task.
     """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
     v = versions.select(
+        salts.alias(f"{prefix}salt"),
         F.col(version_key).alias(f"{prefix}key"),
         F.col(start).alias(f"{prefix}start"),
         F.col(end).alias(f"{prefix}end"),
@@ -45,7 +50,8 @@ def point_in_time_join(
     t = F.col(fact_time)
     cond = (
         (facts[fact_key] == v[f"{prefix}key"])
+        & (F.pmod(F.xxhash64(facts[fact_time]), F.lit(SALTS)).cast("int") == v[f"{prefix}salt"])
         & (v[f"{prefix}start"] <= t)
         & (v[f"{prefix}end"].isNull() | (v[f"{prefix}end"] > t))
     )
-    return facts.join(v, cond, "left")
+    return facts.join(v, cond, "left").drop(f"{prefix}salt")

@@ -132,26 +132,26 @@ def batch_counts(spark: SparkSession, feed: DataFrame, rules: DataFrame, audit:
     )
 
 
-def run_feed_audit(spark: SparkSession, rows: DataFrame, rules: DataFrame, audit: AuditSpec, root: str) -> None:
-    """Audits feed rows and writes every output, replacing only the batches present.
+def run_feed_audit(spark: SparkSession, rows: DataFrame, rules: DataFrame, audit: AuditSpec, root: str, batch_id: int) -> None:
+    """Audits one batch of a feed and replaces the batch in every output, also where nothing is left.
 
     Writes under ``root``: ``audit_log`` (partitioned by batch and feed), the
     feed's ``quarantine`` with failed rule ids, its ``passed`` rows (minus rows
     breaking an error-severity rule) and its ``duplicate_counts`` per batch.
     """
-    from dimloom.sources.store import overwrite_partitions
+    from dimloom.sources.store import replace_partition
 
     spec = audit.feed
     feed = spec.feed
-    overwrite_partitions(audit_log(spark, rows, rules, audit), f"{root}/audit_log", ["batch_id", "table_name"])
+    replace_partition(audit_log(spark, rows, rules, audit), f"{root}/audit_log", {"batch_id": batch_id, "table_name": spec.table_name})
     predicates = load_rules(spark, rules, spec.table_name, kind="predicate")
     flagged = with_failed_rules(deduplicate(rows, audit), predicates)
-    overwrite_partitions(flagged.where(F.size(F.col(FAILED)) > 0), f"{root}/quarantine/{feed}", ["batch_id"])
+    replace_partition(flagged.where(F.size(F.col(FAILED)) > 0), f"{root}/quarantine/{feed}", {"batch_id": batch_id})
     errors = {r.audit_rule_id for r in predicates if r.severity == "error"}
     failed_error = F.size(F.array_intersect(F.col(FAILED), F.array(*[F.lit(e) for e in sorted(errors)]).cast("array<string>"))) > 0
-    overwrite_partitions(flagged.where(~failed_error).drop(FAILED), f"{root}/passed/{feed}", ["batch_id"])
+    replace_partition(flagged.where(~failed_error).drop(FAILED), f"{root}/passed/{feed}", {"batch_id": batch_id})
     removed = dedup.removed_counts(rows, spec.source_columns, ["batch_id"]).withColumn("table_name", F.lit(spec.table_name))
-    overwrite_partitions(removed, f"{root}/duplicate_counts", ["batch_id", "table_name"])
+    replace_partition(removed, f"{root}/duplicate_counts", {"batch_id": batch_id, "table_name": spec.table_name})
 
 
 # Queries ---------------------------------------------------------------------
@@ -318,10 +318,10 @@ def shared_emails_normalized(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("email_norm") != "")
         .distinct()
     )
-    return (
-        pairs.groupBy("email_norm")
-        .agg(F.count(F.lit(1)).alias("n_customers"), F.sort_array(F.collect_list("customer_id")).alias("customer_ids"))
-        .where(F.col("n_customers") > 1)
+    # Emails with one owner are dropped before any list is built.
+    shared = pairs.groupBy("email_norm").agg(F.count(F.lit(1)).alias("n_customers")).where(F.col("n_customers") > 1)
+    return pairs.join(shared, "email_norm").groupBy("email_norm", "n_customers").agg(
+        F.sort_array(F.collect_list("customer_id")).alias("customer_ids")
     )
 
 

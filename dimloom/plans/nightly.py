@@ -42,16 +42,19 @@ from dimloom.plans.audits import AUDITS, run_feed_audit
 from dimloom.sources import csv_feed, tables
 from dimloom.sources.catalog import load_rules
 from dimloom.operators.constraints import dim_customer_violations, require_clean
-from dimloom.sources.store import overwrite_partitions, publish_checked, publish_snapshot, read_snapshot
+from dimloom.sources.store import exists, overwrite_partitions, publish_checked, publish_snapshot, read_snapshot, replace_partition
 from dimloom.specs import CUSTOMER, DIM_CUSTOMER_COLUMNS, FEEDS_BY_NAME, PRODUCT, PROFILE_COLUMNS, SALES, SALES_FACT_COLUMNS
 
 STEPS = ("land", "audit", "dim_customer", "profile", "dim_product", "fact_sales")
 
 # Source sequence of landed rows: batch, then file in arrival order, then record.
-SEQ_BATCH = 10**12
-SEQ_FILE = 10**6
+# A record number fits in 31 bits, so files of a batch never overlap.
+SEQ_FILE = 10**10
+SEQ_BATCH = SEQ_FILE * 10**5
 # Fact line numbers of a batch start at batch_id * LINE_SPAN.
 LINE_SPAN = 10**12
+# Journal entry of what is loaded before the first batch.
+HISTORY = 0
 
 
 @dataclass(frozen=True)
@@ -92,10 +95,9 @@ class Warehouse:
 
 def _journal(spark: SparkSession, wh: Warehouse, batch_id: int) -> set[str]:
     path = wh.path("_journal")
-    try:
-        rows = spark.read.parquet(path).where(F.col("batch_id") == batch_id).select("step").collect()
-    except Exception:
+    if not exists(spark, path):
         return set()
+    rows = spark.read.parquet(path).where(F.col("batch_id") == batch_id).select("step").collect()
     return {r["step"] for r in rows}
 
 
@@ -131,7 +133,7 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
         landed, rejected = csv_feed.land(files, feed)
         rejected_parts.append(rejected)
         if spec.seq:
-            landed = landed.join(F.broadcast(ranks), "file_name").withColumn(
+            landed = landed.join(ranks, "file_name").withColumn(
                 "src_seq",
                 (
                     F.col("batch_id").cast("bigint") * SEQ_BATCH
@@ -139,14 +141,14 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
                     + F.col("record_no")
                 ).cast("bigint"),
             )
-        overwrite_partitions(landed.drop("_file_rank"), wh.path("landing", feed), ["batch_id"])
+        replace_partition(landed.drop("_file_rank"), wh.path("landing", feed), {"batch_id": batch_id})
     rejected = rejected_parts[0].unionByName(rejected_parts[1]).unionByName(rejected_parts[2])
-    overwrite_partitions(rejected, wh.path("rejected_files"), ["batch_id"])
+    replace_partition(rejected, wh.path("rejected_files"), {"batch_id": batch_id})
 
 
 def audit_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
     for feed, spec in FEEDS_BY_NAME.items():
-        run_feed_audit(spark, _landed(spark, wh, feed, batch_id), inputs.rules, AUDITS[spec.table_name], wh.root)
+        run_feed_audit(spark, _landed(spark, wh, feed, batch_id), inputs.rules, AUDITS[spec.table_name], wh.root, batch_id)
 
 
 def _accepted_customers(spark: SparkSession, rows: DataFrame, rules: DataFrame, within_batch: bool) -> DataFrame:
@@ -160,8 +162,9 @@ def _accepted_customers(spark: SparkSession, rows: DataFrame, rules: DataFrame,
 def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
     """Merges the batch into the type 2 dimension; keys with late rows are rebuilt instead.
 
-    A batch row at or before the latest stored start of its key is late.  Merging
-    it could keep a repeat that an earlier merge already collapsed, so such keys
+    A batch row at or before the latest accepted change of its key is late, whether or
+    not that change began a version: an earlier repeat may have been collapsed, and the
+    late row can bring it back.  Such keys
     are rebuilt from the stored history plus every accepted change they have,
     which is what loading all their changes in order would give.
     """
@@ -174,13 +177,17 @@ def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_
         current = merge_batch(inputs.dim_customer, history, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
     current = current.select(*DIM_CUSTOMER_COLUMNS)
     batch = _accepted_customers(spark, _landed(spark, wh, "customer", batch_id), inputs.rules, within_batch=True)
-    latest = current.groupBy(k).agg(F.max("effective_start_date").alias("_latest"))
+    touched = batch.select(k).distinct()
+    log = _change_log(spark, wh, inputs, "customer").join(touched, k, "left_semi")
+    earlier = _accepted_customers(spark, log.where(F.col("batch_id") != batch_id), inputs.rules, within_batch=False)
+    times = current.select(k, F.col("effective_start_date").alias("_at")).unionByName(earlier.select(k, F.col("created_time").alias("_at")))
+    latest = times.groupBy(k).agg(F.max("_at").alias("_latest"))
     late = batch.join(latest, k).where(F.col("created_time") <= F.col("_latest")).select(k).distinct()
     merged = merge_batch(current, batch.join(late, k, "left_anti"), CUSTOMER_SCD2, LOAD_TIME, with_action=False)
-    changes = _accepted_customers(spark, _change_log(spark, wh, inputs, "customer"), inputs.rules, within_batch=False)
+    changes = _accepted_customers(spark, log.join(late, k, "left_semi"), inputs.rules, within_batch=False)
     rebuilt = merge_batch(
         inputs.dim_customer.join(late, k, "left_semi"),
-        changes.join(late, k, "left_semi"),
+        changes,
         CUSTOMER_SCD2,
         LOAD_TIME,
         with_action=False,
@@ -233,13 +240,13 @@ def fact_sales_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id
     def accept(rows: DataFrame) -> DataFrame:
         return keep_distinct(rows, SALES.source_columns, within=["batch_id"]).where(~breaks_any(predicates))
 
-    try:
-        spark.read.parquet(root).schema
-    except Exception:
+    # The history is a step of its own in the journal, so a load stopped within it starts it again.
+    if "fact_history" not in _journal(spark, wh, HISTORY):
         earlier = accept(inputs.sales_load.select(*SALES.source_columns, "batch_id"))
         overwrite_partitions(_fact_rows(earlier).select(*SALES_FACT_COLUMNS), root, ["batch_id"])
+        _record(spark, wh, HISTORY, "fact_history")
     batch = accept(_landed(spark, wh, "sales", batch_id))
-    overwrite_partitions(_fact_rows(batch).select(*SALES_FACT_COLUMNS), root, ["batch_id"])
+    replace_partition(_fact_rows(batch).select(*SALES_FACT_COLUMNS), root, {"batch_id": batch_id})
 
 
 STEP_FUNCTIONS = {
@@ -253,11 +260,14 @@ STEP_FUNCTIONS = {
 
 
 def run_batch(
-    spark: SparkSession, inputs: Inputs, warehouse_root: str, batch_id: int, steps: Sequence[str] = STEPS
+    spark: SparkSession, inputs: Inputs, warehouse_root: str, batch_id: int, steps: Sequence[str] = STEPS, rerun: bool = False
 ) -> list[str]:
-    """Runs the unfinished ``steps`` of a batch in order; returns the steps run now."""
+    """Runs the unfinished ``steps`` of a batch in order; returns the steps run now.
+
+    ``rerun`` runs finished steps again, to load a batch whose files were corrected.
+    """
     wh = Warehouse(warehouse_root)
-    done = _journal(spark, wh, batch_id)
+    done = set() if rerun else _journal(spark, wh, batch_id)
     ran = []
     for step in STEPS:
         if step not in steps or step in done:
@@ -269,12 +279,7 @@ def run_batch(
 
 
 def _read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(path)
-        df.schema
-        return df
-    except Exception:
-        return None
+    return spark.read.parquet(path) if exists(spark, path) else None
 
 
 def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, DataFrame]:

@@ -15,6 +15,7 @@ from dimloom.operators.constraints import unpivot_counts
 from dimloom.operators.dedup import keep_distinct
 from dimloom.operators.rules import breaks_any
 from dimloom.operators.sequence import number_rows
+from dimloom.operators.temporal import SALTS
 from dimloom.sources import tables
 from dimloom.sources.catalog import load_rules
 from dimloom.specs import SALES, SALES_FACT_COLUMNS
@@ -95,12 +96,14 @@ def with_reference_flags(spark: SparkSession, folder: str, lines: DataFrame) ->
 
     The calendar has a fixed number of days and is broadcast; the customer keys
     are joined as a distinct set, left to adaptive execution to broadcast or
-    shuffle by their actual size.
+    shuffle by their actual size.  Lines of one customer are spread over SALTS parts.
     """
     cal = F.broadcast(calendar_keys(spark).withColumn("_cal", F.lit(True)))
     cust = known_customers(spark, folder).select(F.col("customer_id").alias("_known_id"), F.lit(True).alias("_cust"))
+    cust = cust.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salt = F.pmod(F.xxhash64(lines["order_id"]), F.lit(SALTS)).cast("int")
     flagged = lines.join(cal, lines["sales_date_key"] == cal["date_key"], "left").join(
-        cust, lines["customer_id"] == cust["_known_id"], "left"
+        cust, (lines["customer_id"] == cust["_known_id"]) & (salt == cust["_salt"]), "left"
     )
     return flagged.select(
         *lines.columns,

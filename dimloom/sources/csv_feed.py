@@ -51,6 +51,7 @@ def _split_file(text: str) -> list[list[str | None] | None]:
     """Records after the header; a record the reader cannot finish becomes None."""
     if text.startswith(BYTE_ORDER_MARK):
         text = text[len(BYTE_ORDER_MARK) :]
+    csv.field_size_limit(sys.maxsize)  # the setting belongs to the process, here a worker
     reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=True)
     out: list[list[str | None] | None] = []
     try:
@@ -78,10 +79,10 @@ def split_records(files: DataFrame) -> DataFrame:
 
 # Field conversion --------------------------------------------------------------
 
-_INT = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_INT = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _convert(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:

@@ -48,3 +48,16 @@ def test_rejections_report_first_offence(spark):
         "d.csv": (1, "sales_timestamp", "2025-02-30 10:00:00"),
     }
     assert {r["file_name"] for r in landed.collect()} == {"f.csv"}
+
+
+def test_long_text_lands_and_trailing_line_break_is_no_integer(spark):
+    # Made-up product and sales records for the test.
+    columns = [name for name, _ in csv_feed.FEEDS_BY_NAME["product"].columns]
+    values = ["x" * 140_000 if name == "product_description" else "" for name in columns]
+    text = ",".join(columns) + "\n" + ",".join(values) + "\n"
+    rows = [("long.csv", "product", 37, dt.datetime(2025, 2, 1), text)]
+    landed, rejected = csv_feed.land(spark.createDataFrame(rows, FILES_SCHEMA), "product")
+    assert rejected.count() == 0 and len(landed.first()["product_description"]) == 140_000
+    line = HEADER + '\n"20250101\n",C,P,S,O,1,1,1,2025-01-01 10:00:00,2025-01-01 11:00:00\n'
+    landed, rejected = csv_feed.land(files(spark, [("break.csv", line)]), "sales")
+    assert landed.count() == 0 and rejected.first()["bad_column"] == "sales_date_key"

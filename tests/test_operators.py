@@ -217,3 +217,14 @@ def test_sql_function_md5_uuid(spark):
     register_sql_functions(spark)
     row = spark.sql("SELECT md5_uuid('abc') AS u, md5_uuid(NULL) AS n").collect()[0]
     assert (row["u"], row["n"]) == ("90015098-3cd2-4fb0-d696-3f7d28e17f72", None)
+
+
+def test_line_numbers_are_distinct_when_all_columns_are_written(spark, sf_small, tmp_path):
+    from dimloom.plans import sales
+
+    sales.load_fact_sales(spark, sf_small).write.parquet(str(tmp_path / "fact"))
+    fact = spark.read.parquet(str(tmp_path / "fact"))
+    assert fact.select("sales_line_number").distinct().count() == fact.count()
+    spans = fact.groupBy("batch_id").agg(F.min("sales_line_number").alias("a"), F.max("sales_line_number").alias("b"))
+    ends = [(r["a"], r["b"]) for r in spans.orderBy("batch_id").collect()]
+    assert all(earlier[1] < later[0] for earlier, later in zip(ends, ends[1:]))
