@@ -128,7 +128,7 @@ def _star_pairs(buckets: DataFrame) -> DataFrame:
 
 
 def _rare_shingles(sets: DataFrame) -> DataFrame:
-    """An index (band, id, n) of each document's rarest shingles.
+    """An index (band, id, n, place) of each document's rarest shingles.
 
     Two sets with a similarity of at least 0.75 share a shingle among the first
     quarter of each, whatever the common order.  In order of frequency, a passage
@@ -139,33 +139,33 @@ def _rare_shingles(sets: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.coalesce("_f", F.lit(1)), "band"))
     rows = rows.join(often, "band", "left").withColumn("_place", place)
     first = F.col("n") - F.ceil(F.col("n") * MIN_SIMILARITY / 100) + 1
-    return rows.where((F.col("_place") <= first) & (F.col("_f") > 1)).select("band", "id", "n")
+    return rows.where((F.col("_place") <= first) & (F.col("_f") > 1)).select("band", "id", "n", F.col("_place").alias("place"))
 
 
 def _open_members(buckets: DataFrame, groups: DataFrame) -> DataFrame:
     """Bucket members whose bucket still holds several groups, with the bucket's largest group."""
     named = groups.select(F.col("node").alias("id"), F.col("component").alias("_c"))
-    members = buckets.select("band", "id", "n").join(named, "id", "left")
-    members = members.select("band", "id", "n", F.coalesce("_c", "id").alias("group"))
+    members = buckets.join(named, "id", "left").withColumn("group", F.coalesce("_c", "id")).drop("_c")
     sizes = members.groupBy("band", "group").agg(F.count(F.lit(1)).alias("_size"))
     main = sizes.groupBy("band").agg(F.max_by("group", F.struct("_size", "group")).alias("main"), F.count(F.lit(1)).alias("_k"))
     return members.join(main.where("_k > 1").drop("_k"), "band")
 
 
 def _open_pairs(members: DataFrame) -> DataFrame:
-    """Pairs of a bucket that no link has joined yet, directly or through others.
+    """Pairs that share a rare shingle and that no link has joined yet, directly or through others.
 
-    The largest group of a bucket is not compared with itself, so the number of
-    pairs follows the documents outside it.
+    The largest group of a shingle is not compared with itself, so the number of pairs
+    follows the documents outside it.  What two sets share comes at or after their first
+    common shingle, so pairs whose first one comes too late for the similarity are left out.
     """
-    a = members.where("group != main").select("band", F.col("id").alias("_a"), F.col("n").alias("_na"), F.col("group").alias("_ga"))
-    b = members.select("band", F.col("id").alias("_b"), F.col("n").alias("_nb"), F.col("group").alias("_gb"), "main")
-    pairs = a.join(b, "band").where(
-        (F.col("_ga") != F.col("_gb"))
-        & ((F.col("_gb") == F.col("main")) | (F.col("_a") < F.col("_b")))
-        & (100 * F.least("_na", "_nb") >= MIN_SIMILARITY * F.greatest("_na", "_nb"))
+    a, b = (members.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "n", "place", "group", "main")]) for side in "ab")
+    rest = F.least(F.expr("a_n - a_place + 1"), F.expr("b_n - b_place + 1"))
+    pairs = a.where("a_group != a_main").join(b, "band").where(
+        (F.col("a_group") != F.col("b_group"))
+        & ((F.col("b_group") == F.col("b_main")) | (F.col("a_id") < F.col("b_id")))
+        & ((100 + MIN_SIMILARITY) * rest >= MIN_SIMILARITY * (F.col("a_n") + F.col("b_n")))
     )
-    return pairs.select(F.least("_a", "_b").alias("src"), F.greatest("_a", "_b").alias("dst")).distinct()
+    return pairs.select(F.least("a_id", "b_id").alias("src"), F.greatest("a_id", "b_id").alias("dst")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
