@@ -22,8 +22,9 @@ from tokenizers import Tokenizer
 from dimloom.llm.words import row_blocks, text_buffer
 
 VOCABULARY = "word_bpe_49k.json"
-CACHED_WORDS = 500_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 300_000
+CACHED_PAIRS = 300_000
+DECODED_TOKENS = 500_000  # at a time
 
 # Texts of these characters need no Unicode normalization beyond lower-casing.
 _PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ]*")
@@ -156,9 +157,14 @@ class WordEncoder:
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Joins the tokens of each list with single spaces, as the vocabulary file has no decoder."""
-        tokens = self.tokens.take(ids.flatten())
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), tokens), " ")
+        flat = ids.flatten()
+        at = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy(zero_copy_only=False))])
+        out = [pa.array([], pa.string())]
+        for first, last in row_blocks(at, DECODED_TOKENS):
+            tokens = self.tokens.take(flat[at[first] : at[last]])
+            offsets = pa.array((at[first : last + 1] - at[first]).astype(np.int32))
+            out.append(pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " "))
+        return pa.concat_arrays(out)
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
@@ -192,7 +198,7 @@ def encode(text: Column, path: str | None = None) -> Column:
 def decode(ids: Column, path: str | None = None) -> Column:
     """The text of a list of token ids."""
     path = vocabulary_path(path)
-    return F.arrow_udf(lambda lists: encoder(path).decode(lists).cast(pa.string()), "string")(ids)
+    return F.arrow_udf(lambda lists: encoder(path).decode(lists), "string")(ids)
 
 
 def packed_digest(ids: Column) -> Column:

@@ -27,7 +27,6 @@ BITS = 6
 TRUSTED_QUANTILE = 0.995
 # Short texts are drawn towards the model's mean by this many characters.
 PRIOR_CHARACTERS = 60
-COUNT_BYTES = 1 << 23
 
 
 def _character_classes() -> np.ndarray:
@@ -72,9 +71,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
     for batch in batches:
         data, at = text_buffer(batch.column(0))
-        for first, last in row_blocks(at, COUNT_BYTES):
+        for first, last in row_blocks(at):
             own = at[first : last + 1]
-            totals += np.bincount(_ngrams(data[own[0] : own[-1]], own - own[0]), minlength=len(totals))
+            found, n = np.unique(_ngrams(data[own[0] : own[-1]], own - own[0]), return_counts=True)
+            totals[found] += n
     keys = np.flatnonzero(totals)
     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(totals[keys])], names=["ngram", "n"])
 
