@@ -190,6 +190,7 @@ def encode(text: Column, path: str | None = None) -> Column:
         packed = [p for a, b in row_blocks(at) for p in encoder(path).encode(texts[a:b].fill_null("").to_pylist())]
         offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)])
         ids = np.frombuffer(b"".join(packed), dtype="<i4")
+        pa.default_memory_pool().release_unused()  # workers live on and run other stages
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
 
     return F.arrow_udf(run, "array<int>")(text)

@@ -68,15 +68,18 @@ def _ngrams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros(1 << (BITS * ORDER), dtype=np.int64)
+    keys, totals = np.empty(0, np.int64), np.empty(0, np.int64)
     for batch in batches:
         data, at = text_buffer(batch.column(0))
         for first, last in row_blocks(at):
             own = at[first : last + 1]
             found, n = np.unique(_ngrams(data[own[0] : own[-1]], own - own[0]), return_counts=True)
-            totals[found] += n
-    keys = np.flatnonzero(totals)
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(totals[keys])], names=["ngram", "n"])
+            merged, place = np.unique(np.concatenate([keys, found]), return_inverse=True)
+            added = np.zeros(len(merged), dtype=np.int64)
+            added[place[: len(keys)]] = totals
+            added[place[len(keys) :]] += n
+            keys, totals = merged, added
+    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(totals)], names=["ngram", "n"])
 
 
 def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
