@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dimloom.config import checkpoint_root
 from dimloom.functions.columns import product_record_id, sales_hash_key
 from dimloom.operators import dedup, quarantine, uniqueness
 from dimloom.operators.rules import FAILED, rule_violations, with_failed_rules
@@ -235,6 +236,36 @@ def audit_summary_by_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def audit_rule_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each broken rule's violations in every batch, with the change from the batch before.
+
+    The counts per rule and batch are stored first, since they give both the rules and their violations.
+    """
+    logs, batches = None, None
+    rules = tables.audit_rules(spark, folder)
+    for audit in AUDITS.values():
+        feed, name = _feed(spark, folder, audit), F.lit(audit.feed.table_name).alias("table_name")
+        log = audit_log(spark, feed, rules, audit)
+        rows = deduplicate(feed, audit).groupBy("batch_id").agg(F.count(F.lit(1)).alias("audited_rows")).select(name, "*")
+        logs = log if logs is None else logs.unionByName(log)
+        batches = rows if batches is None else batches.unionByName(rows)
+    checkpoint_root(spark)
+    key = ["table_name", "audit_rule_id", "batch_id"]
+    counts = logs.groupBy(*key).agg(F.count(F.lit(1)).alias("violations")).checkpoint()
+    every = counts.select("table_name", "audit_rule_id").distinct().join(batches, "table_name")
+    out = every.join(counts, key, "left").withColumn("violations", F.coalesce("violations", F.lit(0)))
+    out = out.withColumn("violation_rate", F.col("violations") / F.col("audited_rows"))
+    before = Window.partitionBy("table_name", "audit_rule_id").orderBy("batch_id")
+    return out.select(
+        *key,
+        "violations",
+        "audited_rows",
+        "violation_rate",
+        (F.col("violations") - F.lag("violations").over(before)).alias("violations_change"),
+        (F.col("violation_rate") - F.lag("violation_rate").over(before)).alias("rate_change"),
+    )
+
+
 def batch_acceptance_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Input, removed, failing and passing rows and the pass ratio per feed and batch."""
     rules = tables.audit_rules(spark, folder)

@@ -20,14 +20,19 @@ from dimloom.specs import CUSTOMER_TRACKED, PROFILE_COLUMNS
 # Customer history ------------------------------------------------------------
 
 
-def load_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The type 1 profile: per customer, the scoring attributes of its latest accepted change."""
-    accepted = customers.accepted_changes(spark, tables.customer_load(spark, folder), tables.audit_rules(spark, folder))
+def profile_of(accepted: DataFrame) -> DataFrame:
+    """Per customer, the scoring attributes of its latest accepted change."""
     accepted = accepted.where(F.col("customer_id").isNotNull() & F.col("created_time").isNotNull())
     cols = PROFILE_COLUMNS + ["created_time", "src_seq"]
     return latest_per_key(accepted, ["customer_id"], ["created_time", "src_seq"], cols).select(*cols)
 
 
+def load_customer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The type 1 profile of every customer."""
+    feed, rules = tables.customer_load(spark, folder), tables.audit_rules(spark, folder)
+    return profile_of(customers.accepted_changes(spark, feed, rules))
+
+
 def customer_snapshot_as_of(spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2023, 7, 1)) -> DataFrame:
     """Every customer as they stood at ``as_of``."""
     versions = customers.backfill_dim_customer(spark, folder)
@@ -164,6 +169,46 @@ def margin_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("margin_ratio", ratio)
 
 
+def discount_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """What each brand sold for against its list price at the moment of sale, per month.
+
+    Lines are summed per month and product before the brand is looked up, so a
+    best-selling product is one row a month in that join.
+    """
+    fact = sales.fact_measures(spark, folder)
+    fact = fact.withColumn("_product", _product_key("product_id", "product_sku"))
+    prices = products.product_price_history(spark, folder).withColumn("_product", _product_key("product_id", "sku"))
+    priced = temporal.point_in_time_join(
+        fact, prices, "_product", "sales_timestamp", "_product", ["price"], start="valid_from", end="valid_to"
+    )
+    has_price = F.col("_v_price").isNotNull() & F.col("quantity").isNotNull()
+    per_product = priced.groupBy(
+        F.date_format("sales_timestamp", "yyyy-MM").alias("month"), "product_id", "product_sku"
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(has_price).alias("priced_lines"),
+        F.sum(F.when(has_price, F.col("sales_value"))).alias("sales_value"),
+        F.sum(F.when(has_price, F.col("quantity").cast("decimal(10,0)") * F.col("_v_price"))).alias("list_value"),
+    )
+    dim = products.load_dim_product(spark, folder).select(
+        F.col("product_id").alias("_pid"), F.col("sku").alias("_sku"), "brand_name"
+    )
+    same = (per_product["product_id"] == dim["_pid"]) & (per_product["product_sku"] == dim["_sku"])
+    out = per_product.join(dim, same, "left").groupBy("month", "brand_name").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("priced_lines").alias("priced_lines"),
+        F.sum("sales_value").cast("decimal(19,2)").alias("sales_value"),
+        F.sum("list_value").cast("decimal(19,2)").alias("list_value"),
+    )
+    return out.withColumn("discount", (F.col("list_value") - F.col("sales_value")).cast("decimal(20,2)"))
+
+
+def _product_key(product_id: str, sku: str):
+    """Both parts of a product's key as one value, NULL when either is missing."""
+    both = F.struct(F.col(product_id).alias("product_id"), F.col(sku).alias("sku"))
+    return F.when(F.col(product_id).isNotNull() & F.col(sku).isNotNull(), both)
+
+
 def top_customers_by_value(spark: SparkSession, folder: str) -> DataFrame:
     """Per year, the 20 customers with the highest sales value.
 

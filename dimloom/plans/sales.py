@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimloom.config import LOAD_TIME, ntz
@@ -18,6 +21,7 @@ from dimloom.operators.sequence import number_rows
 from dimloom.operators.temporal import SALTS
 from dimloom.sources import tables
 from dimloom.sources.catalog import load_rules
+from dimloom.sources.store import replace_partition
 from dimloom.specs import SALES, SALES_FACT_COLUMNS
 
 SALES_COLUMNS = SALES.source_columns + ["batch_id"]
@@ -119,6 +123,46 @@ def sales_reference_check(spark: SparkSession, folder: str) -> DataFrame:
     return flagged.where(F.col("missing_date") | F.col("missing_customer"))
 
 
+def lacks_value() -> Column:
+    """Whether a fact line has NULL in a column that must have a value."""
+    required = ["sales_date_key", "customer_id", "product_sku", "order_id", "unit_price", "unit_cost"]
+    return reduce(or_, [F.col(c).isNull() for c in required])
+
+
+def with_blocking_checks(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """Adds held_not_null and held_unknown_date: the checks that keep a fact line from being published."""
+    cal = F.broadcast(calendar_keys(spark).withColumn("_cal", F.lit(True)))
+    joined = lines.join(cal, lines["sales_date_key"] == cal["date_key"], "left")
+    unknown = F.col("sales_date_key").isNotNull() & F.col("_cal").isNull()
+    return joined.select(*lines.columns, lacks_value().alias("held_not_null"), unknown.alias("held_unknown_date"))
+
+
+def publish_sales_batch(spark: SparkSession, lines: DataFrame, root: str, batch_id: int) -> None:
+    """Stores one batch's clean fact lines, and the held ones with the checks they break.
+
+    A rerun replaces that batch in both tables.
+    """
+    flagged = with_blocking_checks(spark, lines.where(F.col("batch_id") == batch_id))
+    held = F.col("held_not_null") | F.col("held_unknown_date")
+    replace_partition(flagged.where(held), os.path.join(root, "held_sales"), {"batch_id": batch_id})
+    clean = flagged.where(~held).select(*lines.columns)
+    replace_partition(clean, os.path.join(root, "published_sales"), {"batch_id": batch_id})
+
+
+def publish_clean_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, how many fact lines pass the publish gate and how many each blocking check holds back."""
+    flagged = with_blocking_checks(spark, fact_measures(spark, folder))
+    held = F.col("held_not_null") | F.col("held_unknown_date")
+    return flagged.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if("held_not_null").alias("held_not_null"),
+        F.count_if("held_unknown_date").alias("held_unknown_date"),
+        F.count_if(held).alias("held_lines"),
+        F.count_if(~held).alias("published_lines"),
+        F.sum(F.when(~held, F.col("sales_value"))).alias("published_value"),
+    )
+
+
 FACT_CHECKS = ["not_null", "unknown_date", "unknown_customer", "negative_quantity", "zero_quantity", "date_mismatch"]
 
 
@@ -126,21 +170,13 @@ def fact_sales_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Violation counts of the sales fact's NOT NULL and reference constraints, one row per check."""
     fact = fact_measures(spark, folder)
     flagged = with_reference_flags(spark, folder, fact)
-    not_null = (
-        F.col("sales_date_key").isNull()
-        | F.col("customer_id").isNull()
-        | F.col("product_sku").isNull()
-        | F.col("order_id").isNull()
-        | F.col("unit_price").isNull()
-        | F.col("unit_cost").isNull()
-    )
     mismatch = (
         F.col("sales_date_key").isNotNull()
         & F.col("sales_timestamp").isNotNull()
         & (F.col("sales_date_key") != date_key(F.col("sales_timestamp")))
     )
     checks = {
-        "not_null": not_null,
+        "not_null": lacks_value(),
         "unknown_date": F.col("missing_date"),
         "unknown_customer": F.col("missing_customer"),
         "negative_quantity": F.col("quantity") < 0,
