@@ -31,7 +31,7 @@ _PLAIN = re.compile("[\t-\r -~À-ÖØ-öø-ÿ]*")
 _PLAIN_WORDS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\\sa-zß-öø-ÿ0-9]+")
 
 
-def _byte_letters() -> list[str]:
+def byte_letters() -> list[str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -59,7 +59,7 @@ class WordEncoder:
         self.tokens = pa.array(self.names, pa.string())
         library = Tokenizer.from_file(path)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
-        self.letters = {b: letter for b, letter in enumerate(_byte_letters())}
+        self.letters = {b: letter for b, letter in enumerate(byte_letters())}
         self.control = {token: np.array([i], "<i4").tobytes() for token, i in special.items()}
         self.words = dict(self.control)
         self.pairs: dict[int, bool] = {}

@@ -11,17 +11,23 @@ are some already), which reading back removes again.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
+from dimloom.llm.bpe import byte_letters
+
 VOCABULARY = "byte_bpe_50k.json"
+# How this vocabulary splits texts into words.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
 
@@ -39,15 +45,16 @@ def unescape(text: str) -> str:
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
-    """The conversation's text, and the spans in it of the texts to learn."""
+    """The conversation's text, and where the texts to learn stand in its UTF-8 bytes."""
     parts, at, spans = [], 0, []
     for role, text in turns:
         head, body = TURN + escape(role) + TEXT, escape(text)
-        start = at + len(head)
+        start = at + len(head.encode())
+        at = start + len(body.encode())
         if role == LEARNED_ROLE and body:
-            spans.append((start, start + len(body)))
+            spans.append((start, at))
         parts += [head, body, END]
-        at = start + len(body) + len(END)
+        at += len(END)
     return "".join(parts), spans
 
 
@@ -56,35 +63,66 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in _TURNS.findall(formatted)]
 
 
+class ChatEncoder:
+    """A byte-level vocabulary with the three control strings as tokens of their own."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            spec = json.load(file)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte = {letter: b for b, letter in enumerate(byte_letters())}
+        ranks = {bytes(byte[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+        self.path, first = path, max([*ranks.values(), *special.values()]) + 1
+        controls = {token: first + i for i, token in enumerate((TURN, TEXT, END))}
+        self.encoding = tiktoken.Encoding("chat", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=controls)
+        self.sizes = np.zeros(first + len(controls), dtype=np.int64)
+        for token, i in [*ranks.items(), *controls.items()]:
+            self.sizes[i] = len(token)
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # a million white-space characters in a row exceed the stack of its word pattern
+            ids = _patient_tokenizer(self.path).encode(text, add_special_tokens=False).ids
+        return np.array(ids, dtype=np.int32)
+
+    def offsets(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each token starts and ends in the text's UTF-8 bytes."""
+        ends = np.cumsum(self.sizes[ids])
+        return ends - self.sizes[ids], ends
+
+    def decode(self, ids: np.ndarray) -> str:
+        return self.encoding.decode_bytes(ids.tolist()).decode()
+
+
 @cache
-def tokenizer(path: str) -> Tokenizer:
-    """The vocabulary with the three control strings as tokens of their own."""
+def encoder(path: str) -> ChatEncoder:
+    """One encoder for each vocabulary file and Python process."""
+    return ChatEncoder(path)
+
+
+@cache
+def _patient_tokenizer(path: str) -> Tokenizer:
+    """The same vocabulary in a slower library, which takes texts of any kind."""
     out = Tokenizer.from_file(path)
     out.encode_special_tokens = True
     out.add_tokens([AddedToken(t, normalized=False) for t in (TURN, TEXT, END)])
     return out
 
 
-def loss_mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) -> np.ndarray:
-    """Whether each token lies in one of the sorted spans."""
+def loss_mask(low: np.ndarray, high: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Whether each token, from ``low`` to ``high``, lies in one of the sorted spans."""
     if not spans:
-        return np.zeros(len(offsets), dtype=bool)
+        return np.zeros(len(low), dtype=bool)
     starts, ends = np.array(spans).T
-    low, high = np.array(offsets).T
     own = np.searchsorted(starts, low, side="right") - 1
     return (own >= 0) & (high <= ends[own])
 
 
-def learned_text(ids: list[int], mask: list[bool], path: str) -> str:
+def learned_text(ids: np.ndarray, mask: np.ndarray, path: str) -> str:
     """The text under the loss mask; tokens of different turns never touch."""
-    out, run = [], []
-    for token, learned in [*zip(ids, mask), (0, False)]:
-        if learned:
-            run.append(token)
-        elif run:
-            out.append(unescape(tokenizer(path).decode(run, skip_special_tokens=False)))
-            run = []
-    return "".join(out)
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
+    return "".join(unescape(encoder(path).decode(ids[a:b])) for a, b in edges.reshape(-1, 2))
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -103,13 +141,14 @@ def formatted_conversations(conversations: DataFrame, path: str | None = None) -
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def run(rows: pa.Array) -> pa.Array:
-        out = []
+        chats, texts, ids, masks = encoder(path), [], [], []
         for turns in rows.to_pylist():
             text, spans = render([(t["role"], t["text"]) for t in turns])
-            tokens = tokenizer(path).encode(text, add_special_tokens=False)
-            out.append({"formatted": text, "ids": tokens.ids, "loss": loss_mask(tokens.offsets, spans).tolist()})
-        kind = [("formatted", pa.string()), ("ids", pa.list_(pa.int32())), ("loss", pa.list_(pa.bool_()))]
-        return pa.array(out, pa.struct(kind))
+            texts.append(text)
+            ids.append(chats.encode(text))
+            masks.append(loss_mask(*chats.offsets(ids[-1]), spans))
+        columns = [pa.array(texts, pa.string()), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))]
+        return pa.StructArray.from_arrays(columns, names=["formatted", "ids", "loss"])
 
     chat = F.arrow_udf(run, "struct<formatted: string, ids: array<int>, loss: array<boolean>>")
     return whole.select("conv_id", chat("turns").alias("_c")).select("conv_id", "_c.*")
@@ -122,7 +161,8 @@ def conversation_digests(conversations: DataFrame, path: str | None = None) -> D
 
     def run(texts: pa.Array, ids: pa.Array, masks: pa.Array) -> pa.Array:
         out = []
-        for text, own, mask in zip(texts.to_pylist(), ids.to_pylist(), masks.to_pylist()):
+        for text, own, mask in zip(texts.to_pylist(), ids, masks):
+            own, mask = (a.values.to_numpy(zero_copy_only=False) for a in (own, mask))
             turns, learned = read_turns(text), learned_text(own, mask, path)
             spoken = "".join(f"{role}\n{said}\n" for role, said in turns)
             digests = [hashlib.sha256(t.encode()).hexdigest() for t in (spoken, learned)]

@@ -106,6 +106,21 @@ def test_conversations_read_back(spark):
     assert got[2]["loss_chars"] == 0
 
 
+def test_conversation_tokens_match_the_library():
+    # Chat turns made up for the test; the last text exceeds the stack of the fast encoder's word pattern.
+    turns = [("user", "It's 42 <|endoftext|>  \n\té"), ("assistant", "漢字 <|end|> ok "), ("assistant", " " * 1_000_001 + "x")]
+    path = chat.vocabulary_path()
+    library = Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    library.add_tokens([chat.TURN, chat.TEXT, chat.END])
+    for shown in (turns[:2], turns):
+        text, spans = chat.render(shown)
+        ids = chat.encoder(path).encode(text)
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+        mask = chat.loss_mask(*chat.encoder(path).offsets(ids), spans)
+        assert chat.learned_text(ids, mask, path) == "".join(said for role, said in shown if role == "assistant")
+
+
 def test_personal_data_spans(spark):
     # Addresses and numbers made up for the test; the card number is a well-known test number.
     texts = ["a@b.c.d_e@f.gh", "1.2.3.4 300.1.1.1", "😀 4111 1111 1111 1111, 4111-1111-1111-1112", "+1 (743) 555-3824", None, "", "9" * 3000]
