@@ -137,8 +137,9 @@ def run_feed_audit(spark: SparkSession, rows: DataFrame, rules: DataFrame, audit
     """Audits one batch of a feed and replaces the batch in every output, also where nothing is left.
 
     Writes under ``root``: ``audit_log`` (partitioned by batch and feed), the
-    feed's ``quarantine`` with failed rule ids, its ``passed`` rows (minus rows
-    breaking an error-severity rule) and its ``duplicate_counts`` per batch.
+    feed's ``quarantine`` with failed rule ids, its ``shared_values`` (rows whose
+    unique value another key holds too), its ``passed`` rows (minus rows breaking
+    an error-severity rule) and its ``duplicate_counts`` per batch.
     """
     from dimloom.sources.store import replace_partition
 
@@ -146,11 +147,20 @@ def run_feed_audit(spark: SparkSession, rows: DataFrame, rules: DataFrame, audit
     feed = spec.feed
     replace_partition(audit_log(spark, rows, rules, audit), f"{root}/audit_log", {"batch_id": batch_id, "table_name": spec.table_name})
     predicates = load_rules(spark, rules, spec.table_name, kind="predicate")
-    flagged = with_failed_rules(deduplicate(rows, audit), predicates)
+    unique = deduplicate(rows, audit)
+    flagged = with_failed_rules(unique, predicates)
     replace_partition(flagged.where(F.size(F.col(FAILED)) > 0), f"{root}/quarantine/{feed}", {"batch_id": batch_id})
     errors = {r.audit_rule_id for r in predicates if r.severity == "error"}
     failed_error = F.size(F.array_intersect(F.col(FAILED), F.array(*[F.lit(e) for e in sorted(errors)]).cast("array<string>"))) > 0
-    replace_partition(flagged.where(~failed_error).drop(FAILED), f"{root}/passed/{feed}", {"batch_id": batch_id})
+    kept = flagged.where(~failed_error).drop(FAILED)
+    if audit.unique is not None:
+        _, shared, rule = unique_parts(spark, unique, rules, audit)
+        shared = shared.where(F.lit(rule.enabled))
+        held = uniqueness.rows_holding_conflicts(unique, shared, audit.unique.value, ["batch_id"])
+        replace_partition(held, f"{root}/shared_values/{feed}", {"batch_id": batch_id})
+        if rule.severity == "error":
+            kept = uniqueness.rows_without_conflicts(kept, shared, audit.unique.value, ["batch_id"])
+    replace_partition(kept, f"{root}/passed/{feed}", {"batch_id": batch_id})
     removed = dedup.removed_counts(rows, spec.source_columns, ["batch_id"]).withColumn("table_name", F.lit(spec.table_name))
     replace_partition(removed, f"{root}/duplicate_counts", {"batch_id": batch_id, "table_name": spec.table_name})
 

@@ -4,15 +4,18 @@ Steps, in order:
 
 1. ``land``: the batch's raw files become typed landing rows (whole files are
    rejected on any schema error) with a source sequence that grows across
-   batches; the landing tables are partitioned by batch.
+   batches; the landing tables are partitioned by batch, customers with their
+   address parts and fingerprint.  The rule catalog is stored for the later steps.
 2. ``audit``: each feed's batch is deduplicated and audited; the log, the
-   quarantine and the passed rows replace the batch's partitions.
+   quarantines and the passed rows replace the batch's partitions.  Customers
+   that fail for the first time join the quarantine that has one row per key.
 3. ``dim_customer``: the batch's accepted customer rows are merged into the
-   type 2 dimension, published as a new version.
+   type 2 dimension, repaired, and published as a new version if every check passes.
 4. ``profile``: the type 1 profile takes the latest scoring attributes.
 5. ``dim_product``: the type 3 product dimension is recomputed for the products
    the batch touched.
-6. ``fact_sales``: the batch's accepted lines replace the batch's fact partition.
+6. ``fact_sales``: the batch's accepted lines replace the batch's fact partition;
+   lines that break a blocking check are held back in a table of their own.
 
 Every step writes whole partitions or new table versions, so rerunning a step
 gives the same tables.  A journal records finished steps per batch; a rerun
@@ -24,26 +27,29 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dimloom.config import LOAD_TIME, ntz, scratch_path
-from dimloom.functions.columns import address_parts
+from dimloom.functions.columns import address_parts, fingerprint
 from dimloom.functions.money import with_measures
 from dimloom.operators.dedup import keep_distinct, keep_first
+from dimloom.operators.quarantine import first_per_key, insert_if_absent
 from dimloom.operators.rules import breaks_any
 from dimloom.operators.scd1 import latest_per_key
 from dimloom.operators.scd2 import CUSTOMER_SCD2, merge_batch
 from dimloom.operators.scd3 import product_dimension
 from dimloom.operators.sequence import number_within
-from dimloom.plans.audits import AUDITS, run_feed_audit
+from dimloom.plans.audits import AUDITS, CUSTOMER_AUDIT, quarantined, run_feed_audit
+from dimloom.plans.corrections import repaired, with_damage
+from dimloom.plans.sales import publish_sales_batch, through_gate
 from dimloom.sources import csv_feed, tables
-from dimloom.sources.catalog import load_rules
+from dimloom.sources.catalog import load_rules, store_catalog
 from dimloom.operators.constraints import dim_customer_violations, require_clean
 from dimloom.sources.store import exists, overwrite_partitions, publish_checked, publish_snapshot, read_snapshot, replace_partition
-from dimloom.specs import CUSTOMER, DIM_CUSTOMER_COLUMNS, FEEDS_BY_NAME, PRODUCT, PROFILE_COLUMNS, SALES, SALES_FACT_COLUMNS
+from dimloom.specs import CUSTOMER, CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS, FEEDS_BY_NAME, PRODUCT, PROFILE_COLUMNS, SALES, SALES_FACT_COLUMNS
 
 STEPS = ("land", "audit", "dim_customer", "profile", "dim_product", "fact_sales")
 
@@ -125,6 +131,7 @@ def _change_log(spark: SparkSession, wh: Warehouse, inputs: Inputs, feed: str) -
 
 
 def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
+    store_catalog(inputs.rules, wh.path("audit_rules"))
     files = inputs.feed_files.where(F.col("batch_id") == batch_id)
     order = Window.partitionBy("batch_id").orderBy("received_time", "file_name")
     ranks = files.select("file_name", F.row_number().over(order).alias("_file_rank"))
@@ -141,6 +148,9 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
                     + F.col("record_no")
                 ).cast("bigint"),
             )
+        if spec is CUSTOMER:
+            landed = address_parts(landed)
+            landed = landed.withColumn("hash_key_dim_customer", fingerprint(landed, CUSTOMER_TRACKED))
         replace_partition(landed.drop("_file_rank"), wh.path("landing", feed), {"batch_id": batch_id})
     rejected = rejected_parts[0].unionByName(rejected_parts[1]).unionByName(rejected_parts[2])
     replace_partition(rejected, wh.path("rejected_files"), {"batch_id": batch_id})
@@ -149,6 +159,19 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
 def audit_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
     for feed, spec in FEEDS_BY_NAME.items():
         run_feed_audit(spark, _landed(spark, wh, feed, batch_id), inputs.rules, AUDITS[spec.table_name], wh.root, batch_id)
+    _add_first_failures(spark, wh, inputs, batch_id)
+
+
+def _add_first_failures(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
+    """Adds the batch's failing customers whose key has no row yet; stored rows of other batches never change."""
+    root, key = wh.path("first_failures", "customer"), ["customer_id"]
+    if "first_failures_history" not in _journal(spark, wh, HISTORY):
+        earlier = quarantined(spark, inputs.customer_load, inputs.rules, CUSTOMER_AUDIT)
+        overwrite_partitions(first_per_key(earlier, key, "src_seq"), root, ["batch_id"])
+        _record(spark, wh, HISTORY, "first_failures_history")
+    failing = spark.read.parquet(wh.path("quarantine", "customer")).where(F.col("batch_id") == batch_id)
+    stored = spark.read.parquet(root).where(F.col("batch_id") != batch_id) if exists(spark, root) else spark.createDataFrame([], failing.schema)
+    replace_partition(insert_if_absent(stored, failing, key, "src_seq"), root, {"batch_id": batch_id})
 
 
 def _accepted_customers(spark: SparkSession, rows: DataFrame, rules: DataFrame, within_batch: bool) -> DataFrame:
@@ -193,10 +216,10 @@ def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_
         with_action=False,
     )
     result = merged.join(late, k, "left_anti").unionByName(rebuilt.select(*DIM_CUSTOMER_COLUMNS))
-    # The version invariants the merge guarantees block the publish when broken;
-    # domain and NOT NULL counts of the stored history are reported, not enforced.
-    invariants = ["version_key", "current_count", "inactive_without_end", "current_with_end", "overlap"]
-    publish_checked(spark, result, root, lambda df: require_clean(dim_customer_violations(df), invariants))
+    result = result.checkpoint()
+    held = with_damage(result).where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+    replace_partition(held, wh.path("held_customer"), {"batch_id": batch_id})
+    publish_checked(spark, repaired(result), root, lambda df: require_clean(dim_customer_violations(df)))
 
 
 def profile_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
@@ -234,7 +257,6 @@ def _fact_rows(lines: DataFrame) -> DataFrame:
 
 
 def fact_sales_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
-    root = wh.path("fact_sales")
     predicates = load_rules(spark, inputs.rules, SALES.table_name, kind="predicate")
 
     def accept(rows: DataFrame) -> DataFrame:
@@ -243,10 +265,11 @@ def fact_sales_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id
     # The history is a step of its own in the journal, so a load stopped within it starts it again.
     if "fact_history" not in _journal(spark, wh, HISTORY):
         earlier = accept(inputs.sales_load.select(*SALES.source_columns, "batch_id"))
-        overwrite_partitions(_fact_rows(earlier).select(*SALES_FACT_COLUMNS), root, ["batch_id"])
+        for name, rows in through_gate(spark, _fact_rows(earlier).select(*SALES_FACT_COLUMNS)).items():
+            overwrite_partitions(rows, wh.path(name), ["batch_id"])
         _record(spark, wh, HISTORY, "fact_history")
     batch = accept(_landed(spark, wh, "sales", batch_id))
-    replace_partition(_fact_rows(batch).select(*SALES_FACT_COLUMNS), root, {"batch_id": batch_id})
+    publish_sales_batch(spark, _fact_rows(batch).select(*SALES_FACT_COLUMNS), wh.root, batch_id)
 
 
 STEP_FUNCTIONS = {
@@ -272,7 +295,9 @@ def run_batch(
     for step in STEPS:
         if step not in steps or step in done:
             continue
-        STEP_FUNCTIONS[step](spark, wh, inputs, batch_id)
+        # Landing stores the rule catalog; every later step reads the stored one.
+        given = inputs if step == "land" else replace(inputs, rules=spark.read.parquet(wh.path("audit_rules")))
+        STEP_FUNCTIONS[step](spark, wh, given, batch_id)
         _record(spark, wh, batch_id, step)
         ran.append(step)
     return ran
@@ -295,10 +320,15 @@ def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, Data
         "fact_sales": _read_partitioned(spark, wh.path("fact_sales")),
         "audit_log": _read_partitioned(spark, wh.path("audit_log")),
         "rejected_files": _read_partitioned(spark, wh.path("rejected_files")),
+        "audit_rules": _read_partitioned(spark, wh.path("audit_rules")),
+        "held_sales": _read_partitioned(spark, wh.path("held_sales")),
+        "held_customer": _read_partitioned(spark, wh.path("held_customer")),
+        "first_failures_customer": _read_partitioned(spark, wh.path("first_failures", "customer")),
     }
     for feed in FEEDS_BY_NAME:
         out[f"landing_{feed}"] = _read_partitioned(spark, wh.path("landing", feed))
         out[f"quarantine_{feed}"] = _read_partitioned(spark, wh.path("quarantine", feed))
+        out[f"shared_values_{feed}"] = _read_partitioned(spark, wh.path("shared_values", feed))
         out[f"passed_{feed}"] = _read_partitioned(spark, wh.path("passed", feed))
     out["duplicate_counts"] = _read_partitioned(spark, wh.path("duplicate_counts"))
     return {k: v for k, v in out.items() if v is not None}

@@ -137,16 +137,17 @@ def with_blocking_checks(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return joined.select(*lines.columns, lacks_value().alias("held_not_null"), unknown.alias("held_unknown_date"))
 
 
-def publish_sales_batch(spark: SparkSession, lines: DataFrame, root: str, batch_id: int) -> None:
-    """Stores one batch's clean fact lines, and the held ones with the checks they break.
-
-    A rerun replaces that batch in both tables.
-    """
-    flagged = with_blocking_checks(spark, lines.where(F.col("batch_id") == batch_id))
+def through_gate(spark: SparkSession, lines: DataFrame) -> dict[str, DataFrame]:
+    """The lines to publish (``fact_sales``), and the held ones with the checks they break (``held_sales``)."""
+    flagged = with_blocking_checks(spark, lines)
     held = F.col("held_not_null") | F.col("held_unknown_date")
-    replace_partition(flagged.where(held), os.path.join(root, "held_sales"), {"batch_id": batch_id})
-    clean = flagged.where(~held).select(*lines.columns)
-    replace_partition(clean, os.path.join(root, "published_sales"), {"batch_id": batch_id})
+    return {"held_sales": flagged.where(held), "fact_sales": flagged.where(~held).select(*lines.columns)}
+
+
+def publish_sales_batch(spark: SparkSession, lines: DataFrame, root: str, batch_id: int) -> None:
+    """Stores one batch's clean and held fact lines; a rerun replaces that batch in both tables."""
+    for name, rows in through_gate(spark, lines.where(F.col("batch_id") == batch_id)).items():
+        replace_partition(rows, os.path.join(root, name), {"batch_id": batch_id})
 
 
 def publish_clean_sales(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,7 +63,7 @@ def test_publish_gate_accounts_for_every_line(spark, sf_small, tmp_path):
     lines = sales.fact_measures(spark, sf_small)
     for _ in range(2):  # a rerun replaces the batch
         sales.publish_sales_batch(spark, lines, str(tmp_path), 12)
-    published = spark.read.parquet(os.path.join(tmp_path, "published_sales"))
+    published = spark.read.parquet(os.path.join(tmp_path, "fact_sales"))
     assert published.count() == by_batch[12].published_lines
     assert published.where(sales.lacks_value()).isEmpty()
     assert spark.read.parquet(os.path.join(tmp_path, "held_sales")).count() == by_batch[12].held_lines

@@ -4,7 +4,9 @@ import os
 
 from dimloom.config import LOAD_TIME, scratch_path
 from dimloom.operators.scd2 import CUSTOMER_SCD2, merge_batch
-from dimloom.plans import nightly
+from dimloom.operators.constraints import dim_customer_violations
+from dimloom.plans import audits, nightly
+from dimloom.plans.corrections import repaired
 from dimloom.specs import DIM_CUSTOMER_COLUMNS
 
 
@@ -19,8 +21,28 @@ def test_nightly_dimension_and_rerun(spark, sf_tiny):
         spark, nightly._change_log(spark, wh, inputs, "customer"), inputs.rules, within_batch=False
     )
     want = merge_batch(inputs.dim_customer, changes, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
-    want = want.select(*DIM_CUSTOMER_COLUMNS)
+    want = repaired(want.select(*DIM_CUSTOMER_COLUMNS))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert dim_customer_violations(got).where("violations > 0").isEmpty()
+
+    stored = nightly.warehouse_tables(spark, root)
+    assert stored["audit_rules"].count() == inputs.rules.count()
+    # One failing row per customer, the first one over the history and the batch.
+    failing = audits.quarantined(spark, inputs.customer_load, inputs.rules, audits.CUSTOMER_AUDIT)
+    keys = failing.select("customer_id").union(stored["quarantine_customer"].select("customer_id")).distinct()
+    first = stored["first_failures_customer"]
+    assert first.count() == keys.count() == first.select("customer_id").distinct().count()
+    landed = stored["landing_customer"]
+    assert landed.where("hash_key_dim_customer IS NULL").isEmpty() and not landed.isEmpty()
+    # The batch's fact lines and the held ones add up to what its audit passed on.
+    rules = audits.load_rules(spark, inputs.rules, "sales_load", kind="predicate")
+    lines = nightly.keep_distinct(stored["landing_sales"], nightly.SALES.source_columns, within=["batch_id"])
+    accepted = lines.where(~nightly.breaks_any(rules)).count()
+    assert accepted == sum(stored[name].where(f"batch_id = {batch}").count() for name in ("fact_sales", "held_sales"))
+    shared = stored["shared_values_customer"].select("email").distinct()
+    logged = stored["audit_log"].where(f"audit_rule_id = 'unique_cust_01' AND batch_id = {batch}")
+    assert shared.isEmpty() == logged.isEmpty()
+
     before = {name: df.count() for name, df in nightly.warehouse_tables(spark, root).items()}
     assert nightly.run_batch(spark, inputs, root, batch) == []
     after = {name: df.count() for name, df in nightly.warehouse_tables(spark, root).items()}
