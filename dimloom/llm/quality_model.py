@@ -185,7 +185,9 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     bound = F.percentile_approx("perplexity", TRUSTED_QUANTILE, 10_000).alias("_bound")
     overall = trusted.agg(bound).first()["_bound"]
     by_lang = trusted.groupBy(F.col("lang").alias("_lang")).agg(bound, F.count(F.lit(1)).alias("_k"))
-    out = scored.join(by_lang.where("_k >= 200").drop("_k"), F.col("lang") == F.col("_lang"), "left")
+    # One row a language: broadcast, so that the documents of a common language do not meet in one task.
+    bounds = counted_side(settled(by_lang.where("_k >= 200").drop("_k")))
+    out = scored.join(bounds, F.col("lang") == F.col("_lang"), "left")
     limit = F.coalesce("_bound", F.lit(overall).cast("double"))
     kept = (F.col("size") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return out.select("doc_id", "lang", "perplexity", limit.alias("threshold"), "size").select(
