@@ -1,12 +1,13 @@
 """Removal of passages that repeat line by line, found by winnowing.
 
-For each line, the lines that begin within the next fifty words form a window, and the
-smallest line hash of the window is elected as its fingerprint.  Two texts that share a run
-of at least fifty words in whole lines share the first window of that run, so they elect the
-same line (S. Schleimer, D. Wilkerson and A. Aiken, "Winnowing: local algorithms for document
+From each line on, and back from each line, as many lines as hold fifty words form a window,
+and the smallest line hash of the window is elected as its fingerprint.  Two texts that share a
+run of at least fifty words in whole lines share the windows of that run, so they elect the
+same lines (S. Schleimer, D. Wilkerson and A. Aiken, "Winnowing: local algorithms for document
 fingerprinting", 2003).  Only windows whose elected line occurs elsewhere are joined, on a
-hash of all their lines.  Repeated windows that overlap extend each other in both directions
-to the whole run.  The run stays where it comes first, by doc_id and position.
+hash of all their lines.  The windows that start in a run reach its first line and those that
+end in it reach its last, so together they cover the whole run.  The run stays where it comes
+first, by doc_id and position.
 """
 
 from __future__ import annotations
@@ -31,8 +32,7 @@ def _windows(text: Column) -> Column:
 
     lines = F.filter(F.transform(F.split(text, "\n"), counted), lambda x: x["words"] > 0)
 
-    def of(rows: Column, line: Column, i: Column) -> Column:
-        near = F.slice(rows, i + 1, MIN_WORDS)
+    def of(near: Column, back: bool) -> Column:
         # Lines are taken until they hold enough words; every line has at least one.
         none = F.struct(F.lit(0).alias("words"), F.lit(0).alias("lines"))
         taken = F.aggregate(
@@ -45,18 +45,24 @@ def _windows(text: Column) -> Column:
 
         def window(size: Column) -> Column:
             hashes = F.transform(F.slice(near, F.lit(1), size["lines"]), lambda x: x["hash"])
+            start, end = near[0], near[size["lines"] - 1]
             return F.struct(
-                line["at"].alias("first"),
-                rows[i + size["lines"] - 1]["at"].alias("last"),
+                (end if back else start)["at"].alias("first"),
+                (start if back else end)["at"].alias("last"),
                 F.array_min(hashes).alias("elected"),
                 F.xxhash64(hashes).alias("content"),
-                size["words"].alias("words"),
+                # A window back from a line that is needed to reach fifty words is also one from its first line on.
+                (size["words"] - start["words"] if back else size["words"]).alias("words"),
             )
 
         return bound(taken, window)
 
-    windows = bound(lines, lambda rows: F.transform(rows, lambda line, i: of(rows, line, i)))
-    return F.filter(windows, lambda w: w["words"] >= MIN_WORDS)
+    def both(rows: Column) -> Column:
+        onwards = F.transform(rows, lambda _, i: of(F.slice(rows, i + 1, MIN_WORDS), False))
+        upside = F.reverse(rows)
+        return F.concat(onwards, bound(upside, lambda r: F.transform(r, lambda _, i: of(F.slice(r, i + 1, MIN_WORDS), True))))
+
+    return F.filter(bound(lines, both), lambda w: w["words"] >= MIN_WORDS)
 
 
 def repeated_windows(docs: DataFrame) -> DataFrame:

@@ -64,6 +64,17 @@ def test_repeated_passages_stay_once(docs):
     assert kept.columns == docs.columns and 3 not in [r["doc_id"] for r in kept.collect()]
 
 
+def test_repeated_passages_go_to_their_last_line(spark):
+    long, short = made_up(1, 6, 60)[0], made_up(4, 7, 5)
+    passage = "\n".join([short[0], long, "", *short[1:]])
+    # The second text is an exact copy; the third has the passage between lines of its own.
+    texts = [passage, passage, f"own start\n{passage}\nown end", "\n".join(short)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    out = {r["doc_id"]: r["text"] for r in repeated_lines.cleaned_texts(rows).collect()}
+    assert out == {0: passage, 1: "", 2: "own start\nown end", 3: texts[3]}
+    assert [r["doc_id"] for r in repeated_lines.keep_new_lines(rows).orderBy("doc_id").collect()] == [0, 2, 3]
+
+
 def test_quality_measurements_match_plain_python(docs):
     for r in quality_rules.document_verdicts(docs).join(docs.select("doc_id", "text"), "doc_id").collect():
         own = words(r["text"])
