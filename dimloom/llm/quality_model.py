@@ -166,7 +166,7 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) marks as good
     and not toxic; null marks count as neither.  The threshold is the 99.5 per cent
     quantile of the trusted documents of the same language, or of all trusted documents
-    for null or rare languages.  Texts that are null or empty have no perplexity and are
+    where the language is null or has none.  Texts that are null or empty have no perplexity and are
     not kept.  Without trusted documents nothing can be judged, and all others are kept.
     Repeated rows are judged alike; further columns are not read.
     """
@@ -184,9 +184,9 @@ def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     trusted = scored.where("_trusted AND size > 0")
     bound = F.percentile_approx("perplexity", TRUSTED_QUANTILE, 10_000).alias("_bound")
     overall = trusted.agg(bound).first()["_bound"]
-    by_lang = trusted.groupBy(F.col("lang").alias("_lang")).agg(bound, F.count(F.lit(1)).alias("_k"))
+    by_lang = trusted.groupBy(F.col("lang").alias("_lang")).agg(bound)
     # One row a language: broadcast, so that the documents of a common language do not meet in one task.
-    bounds = counted_side(settled(by_lang.where("_k >= 200").drop("_k")))
+    bounds = counted_side(settled(by_lang))
     out = scored.join(bounds, F.col("lang") == F.col("_lang"), "left")
     limit = F.coalesce("_bound", F.lit(overall).cast("double"))
     kept = (F.col("size") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))

@@ -181,9 +181,11 @@ def test_languages_of_held_out_documents(spark, sf_small):
 
 def test_quality_model_separates_labelled_documents(spark, sf_small):
     rows, labels = (spark.read.parquet(os.path.join(sf_small, f"{t}.parquet")) for t in ("documents", "labels"))
-    got = quality_model.document_quality(rows, labels).join(labels.where("toxic = 0"), "doc_id")
-    kept = {r["quality"]: r["kept"] for r in got.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
-    assert kept[1] >= 0.97 and kept[0] <= 0.2
+    got = quality_model.document_quality(rows, labels).join(labels, "doc_id")
+    groups = got.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int")).alias("kept"))
+    kept = {(r["quality"], r["toxic"]): r["kept"] for r in groups.collect()}
+    assert kept[1, 0] >= 0.97 and kept[0, 0] <= 0.2 and kept[1, 1] <= 0.8
+    assert got.select("lang", "threshold").distinct().count() == got.select("threshold").distinct().count() == 4
 
 
 def test_empty_tables_give_empty_results(docs):
