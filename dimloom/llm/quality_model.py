@@ -1,13 +1,16 @@
-"""Text quality by a modified Kneser-Ney n-gram model of trusted documents.
+"""Text quality by modified Kneser-Ney n-gram models of trusted documents.
 
-The model predicts each character class from the three before it.  Counts are added up
+One model judges spelling: it predicts each character class from the three before it.
+Another judges word order: it predicts each word from the one before it, and adds how much
+likelier or less likely that makes the word than it is by itself.  Counts are added up
 in Spark, sharded by n-gram, and joined with the totals of their contexts and with the
 continuation counts of shorter n-grams (S. F. Chen and J. Goodman, "An empirical study of
-smoothing techniques for language modeling", 1998).  With 64 classes a model can hold at
-most 64^4 n-grams, whatever the corpus, so it is small enough to broadcast.
+smoothing techniques for language modeling", 1998).  With 64 classes the spelling model can
+hold at most 64^4 n-grams, whatever the corpus, so it is small enough to broadcast.  The word
+model grows with the trusted texts; it stays sharded and is joined with the words of documents.
 
-A document is rejected when its perplexity lies above what nearly all trusted documents
-of its language reach.
+A document is rejected when its spelling or its word order is less likely than that of nearly
+all trusted documents of its language.
 """
 
 from __future__ import annotations
@@ -20,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimloom.llm.frames import counted_side, settled, without_ids
-from dimloom.llm.words import row_blocks, text_buffer
+from dimloom.llm.words import row_blocks, runs, text_buffer, word_blocks
 
 ORDER = 4
 BITS = 6
@@ -82,21 +85,22 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(totals)], names=["ngram", "n"])
 
 
-def _discounted(counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kneser-Ney parts of one order: (ngram, p) of seen n-grams and (context, rest) of contexts.
+def _discounted(counts: DataFrame, context: Column, *kept: str) -> tuple[DataFrame, DataFrame]:
+    """Kneser-Ney parts of one order: (context, ngram, p) of seen n-grams and (context, rest, total) of contexts.
 
     ``p`` is the discounted share of the n-gram in its context; ``rest`` is the
-    weight that the context leaves to the next shorter order.
+    weight that the context leaves to the next shorter order.  The first part has the
+    columns ``kept`` of the counts as well.
     """
     seen = {r["n"]: r["k"] for r in counts.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("k")).collect()}
     once, twice = seen.get(1, 0), seen.get(2, 0)
     scale = once / (once + 2 * twice) if once else 0.5
     cuts = [min(max(k - (k + 1) * scale * seen.get(k + 1, 0) / seen[k], 0.1), k - 0.05) if seen.get(k) else 0.5 for k in (1, 2, 3)]
     cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
-    parts = counts.select("ngram", "n", F.shiftright("ngram", BITS).alias("context"), cut.alias("cut"))
+    parts = counts.select("ngram", "n", *kept, context.alias("context"), cut.alias("cut"))
     totals = parts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
-    share = parts.join(totals, "context").select("ngram", ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
-    return share, totals.select("context", (F.col("cuts") / F.col("total")).alias("rest"))
+    share = parts.join(totals, "context").select("context", "ngram", *kept, ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
+    return share, totals.select("context", (F.col("cuts") / F.col("total")).alias("rest"), "total")
 
 
 class KneserNey:
@@ -142,7 +146,7 @@ def train(trusted: DataFrame) -> KneserNey:
     counts = settled(counts.groupBy("ngram").agg(F.sum("n").alias("n")))
     levels = []
     for order in range(ORDER, 0, -1):
-        share, rest = (df.toPandas() for df in _discounted(counts))
+        share, rest = (df.toPandas() for df in _discounted(counts, F.shiftright("ngram", BITS)))
         levels.append((share["ngram"].to_numpy(), share["p"].to_numpy(), rest["context"].to_numpy(), rest["rest"].to_numpy()))
         shorter = F.col("ngram").bitwiseAND((1 << BITS * (order - 1)) - 1)
         counts = settled(counts.groupBy(shorter.alias("ngram")).agg(F.count(F.lit(1)).alias("n"))) if order > 1 else counts
@@ -160,39 +164,114 @@ def surprise(text: Column, model: KneserNey, docs: DataFrame) -> Column:
     return F.arrow_udf(run, "struct<loss: double, size: bigint>")(text)
 
 
+def _word_pairs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row of a block, then row in the block, both words and the pair, of all neighbouring words."""
+    for block in word_blocks(texts):
+        rows = np.repeat(np.arange(len(block.offsets) - 1), np.diff(block.offsets))
+        inside = rows[1:] == rows[:-1]
+        words = block.hashes.view(np.int64)
+        yield block.first_row, rows[:-1][inside], words[:-1][inside], words[1:][inside], runs(block.hashes, 2).view(np.int64)[inside]
+
+
+def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for _, _, before, word, pair in _word_pairs(batch.column(0)):
+            pairs, at, n = np.unique(pair, return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, before[at], word[at], n)], names=["ngram", "before", "word", "n"])
+
+
+def _counted_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each word pair, and each word with another after it."""
+    for batch in batches:
+        versions, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
+        for first, rows, before, _, pair in _word_pairs(batch.column(0)):
+            rows, ngrams = np.concatenate([rows, rows]), np.concatenate([before, pair])
+            order = np.lexsort((ngrams, rows))
+            rows, ngrams = rows[order], ngrams[order]
+            new = np.ones(len(rows), dtype=bool)
+            new[1:] = (rows[1:] != rows[:-1]) | (ngrams[1:] != ngrams[:-1])
+            at = np.flatnonzero(new)
+            n, rows = np.diff(np.append(at, len(new))), rows[at] + first
+            columns = (versions[rows], ngrams[at], n.astype(np.int32), (n * copies[rows]).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["version", "ngram", "n", "own"])
+
+
+def word_weights(trusted: DataFrame) -> DataFrame:
+    """(ngram, weight, total) of the word pairs and first words of all trusted texts.
+
+    The weights of a text's pairs and first words add up to the log of how much likelier its
+    words are after one another than each by itself.  What was never seen weighs nothing.
+    """
+    pairs = trusted.select("text").where("text IS NOT NULL").mapInArrow(_counted_pairs, "ngram bigint, before bigint, word bigint, n bigint")
+    pairs = settled(pairs.groupBy("ngram").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n")))
+    share, rest = _discounted(pairs.withColumn("seen", F.col("n")), F.col("before"), "word", "seen")
+    alone = pairs.groupBy("word").agg((F.count(F.lit(1)) / F.lit(max(pairs.count(), 1))).alias("alone"))
+    seen = share.join(rest, "context").join(alone, "word")
+    gain = F.log1p(F.col("p") / (F.col("rest") * F.col("alone")))
+    contexts = rest.select(F.col("context").alias("ngram"), F.log("rest").alias("weight"), "total")
+    return seen.select("ngram", gain.alias("weight"), F.col("seen").alias("total")).unionByName(contexts)
+
+
+def word_order_gains(rows: DataFrame) -> DataFrame:
+    """(version, gain) by text: how much likelier the word order of other trusted texts makes it.
+
+    ``rows`` has text, _trusted and version, a hash of the text.  What only the text itself and
+    its copies have brought into the model does not count, so that trusted texts are judged
+    like new ones.
+    """
+    texts = rows.where("text IS NOT NULL")
+    copies = texts.groupBy("version").agg(F.count(F.lit(1)).alias("_rows"), F.count("_trusted").alias("_copies"))
+    copies = settled(copies)
+    own = counted_side(copies.where("_copies > 0").select("version", "_copies"))
+    texts = texts.join(own, "version", "left").select("text", "version", F.coalesce("_copies", F.lit(0)).alias("copies"))
+    counts = texts.mapInArrow(_counted_by_text, "version bigint, ngram bigint, n int, own bigint")
+    found = counts.join(word_weights(rows.where("_trusted")), "ngram").where("total > own")
+    sums = found.groupBy("version").agg(F.sum(F.col("weight") * F.col("n")).alias("gain"))
+    # Equal texts have added up to one sum.
+    return sums.join(copies, "version").select("version", (F.col("gain") / F.col("_rows")).alias("gain"))
+
+
 def document_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Perplexity and verdict of every document: doc_id, lang, perplexity, threshold, kept.
+    """Verdict of every document, with the perplexity of its spelling and of its word order.
 
+    The columns are doc_id, lang, perplexity, threshold, order_perplexity, order_threshold and
+    kept.  A document is kept when neither perplexity exceeds its threshold.
     Trusted documents are those that ``labels`` (doc_id, quality, toxic) marks as good
-    and not toxic; null marks count as neither.  The threshold is the 99.5 per cent
-    quantile of the trusted documents of the same language, or of all trusted documents
+    and not toxic; null marks count as neither.  The thresholds are the 99.5 per cent
+    quantiles of the trusted documents of the same language, or of all trusted documents
     where the language is null or has none.  Texts that are null or empty have no perplexity and are
     not kept.  Without trusted documents nothing can be judged, and all others are kept.
     Repeated rows are judged alike; further columns are not read.
     """
     good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0").select("doc_id").distinct()
     good = counted_side(settled(good.withColumn("_trusted", F.lit(True))))
-    rows = docs.select("doc_id", "text", "lang").join(good, "doc_id", "left")
+    rows = docs.select("doc_id", "text", "lang", F.xxhash64("text").alias("version")).join(good, "doc_id", "left")
     model = train(rows.where("_trusted"))
 
-    scored = rows.select("doc_id", "lang", "_trusted", surprise(F.col("text"), model, docs).alias("_s"))
-    scored = settled(scored.select("doc_id", "lang", "_trusted", "_s.*"))
-    mean = scored.where("_trusted").agg((F.sum("loss") / F.sum("size")).alias("m")).first()["m"] or 0.0
-    smooth = (F.col("loss") + PRIOR_CHARACTERS * mean) / (F.col("size") + PRIOR_CHARACTERS)
-    scored = scored.withColumn("perplexity", F.when(F.col("size") > 0, F.exp(smooth)))
+    scored = rows.select("doc_id", "lang", "_trusted", "version", surprise(F.col("text"), model, docs).alias("_s"))
+    gains = counted_side(settled(word_order_gains(rows)))
+    scored = scored.select("doc_id", "lang", "_trusted", "version", "_s.*").join(gains, "version", "left")
+    scored = settled(scored.withColumn("order_loss", -F.coalesce("gain", F.lit(0.0))).drop("version", "gain"))
+    means = scored.where("_trusted").agg(*[(F.sum(x) / F.sum("size")).alias(x) for x in ("loss", "order_loss")]).first()
+
+    def smooth(loss: str) -> Column:
+        mean = (F.col(loss) + PRIOR_CHARACTERS * (means[loss] or 0.0)) / (F.col("size") + PRIOR_CHARACTERS)
+        return F.when(F.col("size") > 0, F.exp(mean))
+
+    scored = scored.withColumns({"perplexity": smooth("loss"), "order_perplexity": smooth("order_loss")})
 
     trusted = scored.where("_trusted AND size > 0")
-    bound = F.percentile_approx("perplexity", TRUSTED_QUANTILE, 10_000).alias("_bound")
-    overall = trusted.agg(bound).first()["_bound"]
-    by_lang = trusted.groupBy(F.col("lang").alias("_lang")).agg(bound)
+    limits = {"threshold": "perplexity", "order_threshold": "order_perplexity"}
+    bounds = [F.percentile_approx(x, TRUSTED_QUANTILE, 10_000).alias(f"_{limit}") for limit, x in limits.items()]
+    overall = trusted.agg(*bounds).first()
     # One row a language: broadcast, so that the documents of a common language do not meet in one task.
-    bounds = counted_side(settled(by_lang))
-    out = scored.join(bounds, F.col("lang") == F.col("_lang"), "left")
-    limit = F.coalesce("_bound", F.lit(overall).cast("double"))
-    kept = (F.col("size") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
-    return out.select("doc_id", "lang", "perplexity", limit.alias("threshold"), "size").select(
-        "doc_id", "lang", "perplexity", "threshold", kept.alias("kept")
-    )
+    by_lang = counted_side(settled(trusted.groupBy(F.col("lang").alias("_lang")).agg(*bounds)))
+    out = scored.join(by_lang, F.col("lang") == F.col("_lang"), "left")
+    out = out.withColumns({x: F.coalesce(f"_{x}", F.lit(overall[f"_{x}"]).cast("double")) for x in limits})
+    kept = F.col("size") > 0
+    for limit, x in limits.items():
+        kept &= F.coalesce(F.col(x) <= F.col(limit), F.lit(True))
+    return out.select("doc_id", "lang", "perplexity", "threshold", "order_perplexity", "order_threshold", kept.alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

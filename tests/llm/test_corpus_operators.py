@@ -188,6 +188,26 @@ def test_quality_model_separates_labelled_documents(spark, sf_small):
     assert got.select("lang", "threshold").distinct().count() == got.select("threshold").distinct().count() == 4
 
 
+def test_senseless_word_order_is_rejected(spark):
+    # Sentences made up for the test: each word allows three next ones.  The last texts have the same words shuffled.
+    # All words begin and end alike, so that spelling across a space tells nothing.
+    draw = np.random.default_rng(8)
+    names = ["k" + "".join(draw.choice(list("abcdefghij"), 5)) + "kkk" for _ in range(200)]
+    follow, texts = draw.integers(0, 200, (200, 3)), []
+    for _ in range(260):
+        at = [0]
+        while len(at) < 120:
+            at.append(follow[at[-1], draw.integers(3)])
+        texts.append(" ".join(names[i] for i in at))
+    texts += [" ".join(draw.permutation(text.split())) for text in texts[200:230]]
+    rows = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id bigint, text string, lang string")
+    labels = spark.range(200).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    got = quality_model.document_quality(rows, labels).collect()
+    kept = [r["doc_id"] for r in got if r["kept"]]
+    assert sum(r["doc_id"] >= 260 and r["perplexity"] <= r["threshold"] for r in got) >= 15
+    assert sum(200 <= i < 260 for i in kept) >= 55 and max(kept) < 260
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for job in (near_duplicates.near_duplicates, repeated_lines.cleaned_texts, quality_rules.document_verdicts, personal_data.span_digests, bpe.token_digests, language.document_languages):
