@@ -3,8 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from dimloom.llm import bpe, contamination, language, near_duplicates, pages, personal_data, quality_model, quality_rules, repeated_lines
+from pyspark.sql import functions as F
+
+from dimloom.llm import (
+    bpe,
+    collocations,
+    contamination,
+    language,
+    near_duplicates,
+    pages,
+    personal_data,
+    quality_model,
+    quality_rules,
+    repeated_lines,
+    token_counts,
+    whitening,
+)
 from dimloom.sources.tables import read_table
 
 
@@ -51,3 +65,22 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain test items, which would spoil later evaluations."""
     return contamination.contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four leading components, for searches that no dominant direction spoils.
+
+    A deviation too large for a 64-bit number is null.
+    """
+    out = whitening.whitened(read_table(spark, folder, "embeddings"))
+    return out.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
+
+
+def fixed_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words belong together, to find boilerplate and to plan vocabularies."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens each document has, to plan batches and to find texts longer than a context."""
+    return token_counts.token_counts(read_table(spark, folder, "documents"))
