@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 from operator import or_
 
@@ -20,7 +19,6 @@ from dimloom.operators.sequence import hot_keys, hot_split, month_bucket, neighb
 from dimloom.plans import audits, customers, products, reports, sales
 from dimloom.sources import tables
 from dimloom.sources.catalog import load_rules
-from dimloom.sources.store import publish_snapshot
 from dimloom.specs import CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS
 
 # Columns that are made anew by every load and say nothing about a row's content.
@@ -74,18 +72,6 @@ def withdraw_batch(spark: SparkSession, folder: str, batch_id: int = 12) -> Data
     return out
 
 
-def store_without_batch(spark: SparkSession, folder: str, batch_id: int, root: str) -> None:
-    """Publishes the four mart tables without the batch, each as a new version under ``root``.
-
-    The tables follow from the feeds alone, so a second run changes nothing, and a corrected
-    delivery is loaded like any other batch.
-    """
-    for name, table in mart_tables(spark, folder, without_batch=batch_id).items():
-        if name == "fact_sales":
-            table = sales.fact_lines(table, LOAD_TIME)
-        publish_snapshot(spark, table, os.path.join(root, name))
-
-
 def customer_history_as_of_batch(spark: SparkSession, folder: str, batch_id: int = 18) -> DataFrame:
     """The customer dimension as a report saw it after the given batch.
 

@@ -9,17 +9,19 @@ Steps, in order:
 2. ``audit``: each feed's batch is deduplicated and audited; the log, the
    quarantines and the passed rows replace the batch's partitions.  Customers
    that fail for the first time join the quarantine that has one row per key.
-3. ``dim_customer``: the batch's accepted customer rows are merged into the
-   type 2 dimension, repaired, and published as a new version if every check passes.
-4. ``profile``: the type 1 profile takes the latest scoring attributes.
-5. ``dim_product``: the type 3 product dimension is recomputed for the products
-   the batch touched.
+3. ``dim_customer``: the type 2 versions of the customers in the batch are rebuilt
+   from all their accepted changes, repaired, and published if every check passes.
+4. ``profile``: the same customers' latest scoring attributes.
+5. ``dim_product``: the type 3 rows of the products in the batch.
 6. ``fact_sales``: the batch's accepted lines replace the batch's fact partition;
    lines that break a blocking check are held back in a table of their own.
 
-Every step writes whole partitions or new table versions, so rerunning a step
-gives the same tables.  A journal records finished steps per batch; a rerun
-after a stop skips them and continues with the first unfinished one.
+Rows that were released from quarantine since the last load count as part of the
+batch.  The three keyed tables are stored in hash buckets, and a load rewrites only
+the buckets of its keys.  Every step writes whole partitions or new table versions,
+so rerunning a step gives the same tables.  A journal records finished steps per
+batch; a rerun after a stop skips them and continues with the first unfinished one.
+Batches that were withdrawn are left out of everything a step reads.
 """
 
 from __future__ import annotations
@@ -32,24 +34,25 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimloom.config import LOAD_TIME, ntz, scratch_path
+from dimloom.config import LOAD_TIME, checkpoint_root, ntz, scratch_path
 from dimloom.functions.columns import address_parts, fingerprint
 from dimloom.functions.money import with_measures
 from dimloom.operators.dedup import keep_distinct, keep_first
 from dimloom.operators.quarantine import first_per_key, insert_if_absent
 from dimloom.operators.rules import breaks_any
-from dimloom.operators.scd1 import latest_per_key
 from dimloom.operators.scd2 import CUSTOMER_SCD2, merge_batch
 from dimloom.operators.scd3 import product_dimension
 from dimloom.operators.sequence import number_within
-from dimloom.plans.audits import AUDITS, CUSTOMER_AUDIT, quarantined, run_feed_audit
+from dimloom.plans.audits import AUDITS, quarantined, run_feed_audit
 from dimloom.plans.corrections import repaired, with_damage
+from dimloom.plans.reports import profile_of
 from dimloom.plans.sales import publish_sales_batch, through_gate
 from dimloom.sources import csv_feed, tables
+from dimloom.sources.buckets import BucketTable, matching, refresh
 from dimloom.sources.catalog import load_rules, store_catalog
 from dimloom.operators.constraints import dim_customer_violations, require_clean
-from dimloom.sources.store import exists, overwrite_partitions, publish_checked, publish_snapshot, read_snapshot, replace_partition
-from dimloom.specs import CUSTOMER, CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS, FEEDS_BY_NAME, PRODUCT, PROFILE_COLUMNS, SALES, SALES_FACT_COLUMNS
+from dimloom.sources.store import exists, overwrite_partitions, replace_partition
+from dimloom.specs import CUSTOMER, CUSTOMER_TRACKED, DIM_CUSTOMER_COLUMNS, FEEDS_BY_NAME, PRODUCT, SALES, SALES_FACT_COLUMNS, FeedSpec
 
 STEPS = ("land", "audit", "dim_customer", "profile", "dim_product", "fact_sales")
 
@@ -58,9 +61,20 @@ STEPS = ("land", "audit", "dim_customer", "profile", "dim_product", "fact_sales"
 SEQ_FILE = 10**10
 SEQ_BATCH = SEQ_FILE * 10**5
 # Fact line numbers of a batch start at batch_id * LINE_SPAN.
-LINE_SPAN = 10**12
+LINE_SPAN = 10**14
+# Lines of the n-th release from quarantine start that many spans further on.
+RELEASE_SPAN = 10**11
 # Journal entry of what is loaded before the first batch.
 HISTORY = 0
+# Journal entry that makes the steps finished before it count no more.
+WITHDRAWN = "withdrawn"
+
+KEYED_TABLES = {
+    "dim_customer": ["customer_id"],
+    "profile": ["customer_id"],
+    "dim_product": ["product_id", "sku"],
+    "first_failures": ["customer_id"],
+}
 
 
 @dataclass(frozen=True)
@@ -88,6 +102,18 @@ class Inputs:
     def history(self, feed: str) -> DataFrame:
         return {"customer": self.customer_load, "product": self.product_load, "sales": self.sales_load}[feed]
 
+    def without(self, withdrawn: DataFrame) -> Inputs:
+        """The same tables without what was withdrawn: whole batches, and files delivered for them."""
+        batches = F.broadcast(withdrawn.select("batch_id").distinct())  # a row or a few for each withdrawal
+        files = F.broadcast(withdrawn.where(F.col("file_name").isNotNull()).select("file_name", "received_time"))
+        return replace(
+            self,
+            feed_files=matching(self.feed_files, files, "left_anti"),
+            customer_load=matching(self.customer_load, batches, "left_anti"),
+            product_load=matching(self.product_load, batches, "left_anti"),
+            sales_load=matching(self.sales_load, batches, "left_anti"),
+        )
+
 
 class Warehouse:
     """Folder layout of the loaded mart."""
@@ -98,13 +124,18 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return os.path.join(self.root, *parts)
 
+    def keyed(self, spark: SparkSession, name: str) -> BucketTable:
+        return BucketTable(spark, self.path(name), KEYED_TABLES[name])
+
 
 def _journal(spark: SparkSession, wh: Warehouse, batch_id: int) -> set[str]:
     path = wh.path("_journal")
     if not exists(spark, path):
         return set()
-    rows = spark.read.parquet(path).where(F.col("batch_id") == batch_id).select("step").collect()
-    return {r["step"] for r in rows}
+    rows = spark.read.parquet(path).where(F.col("batch_id") == batch_id).orderBy("finished_at").collect()
+    steps = [r["step"] for r in rows]
+    withdrawn = len(steps) - steps[::-1].index(WITHDRAWN) if WITHDRAWN in steps else 0
+    return set(steps[withdrawn:])
 
 
 def _record(spark: SparkSession, wh: Warehouse, batch_id: int, step: str) -> None:
@@ -112,19 +143,46 @@ def _record(spark: SparkSession, wh: Warehouse, batch_id: int, step: str) -> Non
     row.write.mode("append").parquet(wh.path("_journal"))
 
 
-def _landed(spark: SparkSession, wh: Warehouse, feed: str, batch_id: int) -> DataFrame:
-    spec = FEEDS_BY_NAME[feed]
-    df = spark.read.parquet(wh.path("landing", feed)).where(F.col("batch_id") == batch_id)
-    cols = spec.source_columns + (["src_seq"] if spec.seq else []) + ["batch_id"]
-    return df.select(*cols)
+def withdrawn_batches(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """(batch_id, file_name, received_time) of every withdrawal; no file for batches loaded as history."""
+    path = wh.path("_withdrawn")
+    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], "batch_id int, file_name string, received_time timestamp_ntz")
+
+
+def _feed_columns(spec: FeedSpec) -> list[str]:
+    return spec.source_columns + (["src_seq"] if spec.seq else []) + ["batch_id"]
 
 
-def _change_log(spark: SparkSession, wh: Warehouse, inputs: Inputs, feed: str) -> DataFrame:
+def _landed(spark: SparkSession, wh: Warehouse, feed: str, batch_id: int | None = None) -> DataFrame:
+    df = spark.read.parquet(wh.path("landing", feed))
+    df = df if batch_id is None else df.where(F.col("batch_id") == batch_id)
+    return df.select(*_feed_columns(FEEDS_BY_NAME[feed]))
+
+
+def change_log(spark: SparkSession, wh: Warehouse, inputs: Inputs, feed: str) -> DataFrame:
     """Every row of a feed so far: the stored history plus every landed batch."""
-    spec = FEEDS_BY_NAME[feed]
-    cols = spec.source_columns + (["src_seq"] if spec.seq else []) + ["batch_id"]
-    landed = spark.read.parquet(wh.path("landing", feed)).select(*cols)
-    return inputs.history(feed).select(*cols).unionByName(landed)
+    history = inputs.history(feed).select(*_feed_columns(FEEDS_BY_NAME[feed]))
+    return history.unionByName(_landed(spark, wh, feed)) if exists(spark, wh.path("landing", feed)) else history
+
+
+def released_to(spark: SparkSession, wh: Warehouse, feed: str, batch_id: int) -> DataFrame | None:
+    """Rows released from quarantine that the load of this batch takes up, with the number of their release."""
+    mine = [int(s.split(":")[1]) for s in _journal(spark, wh, batch_id) if s.startswith("release:")]
+    if not mine:
+        return None
+    rows = spark.read.parquet(wh.path("released", feed)).where(F.col("release").isin(mine))
+    return rows.select(*_feed_columns(FEEDS_BY_NAME[feed]), "release")
+
+
+def _take_up_releases(spark: SparkSession, wh: Warehouse, batch_id: int) -> None:
+    """Gives every finished release that no load has taken up yet to this batch."""
+    path = wh.path("_journal")
+    if exists(spark, path):
+        steps = spark.read.parquet(path).where(F.col("step").startswith("release")).select("batch_id", "step").collect()
+        finished = {r["step"].split(":")[1] for r in steps if r["batch_id"] == HISTORY and r["step"].startswith("released:")}
+        taken = {r["step"].split(":")[1] for r in steps if r["batch_id"] != HISTORY}
+        for number in sorted(finished - taken, key=int):
+            _record(spark, wh, batch_id, f"release:{number}")
 
 
 # Steps -------------------------------------------------------------------------
@@ -132,6 +190,7 @@ def _change_log(spark: SparkSession, wh: Warehouse, inputs: Inputs, feed: str) -
 
 def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
     store_catalog(inputs.rules, wh.path("audit_rules"))
+    _take_up_releases(spark, wh, batch_id)
     files = inputs.feed_files.where(F.col("batch_id") == batch_id)
     order = Window.partitionBy("batch_id").orderBy("received_time", "file_name")
     ranks = files.select("file_name", F.row_number().over(order).alias("_file_rank"))
@@ -157,96 +216,99 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
 
 
 def audit_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
+    if "quarantine_history" not in _journal(spark, wh, HISTORY):
+        for feed, spec in FEEDS_BY_NAME.items():
+            earlier = quarantined(spark, inputs.history(feed).select(*_feed_columns(spec)), inputs.rules, AUDITS[spec.table_name])
+            overwrite_partitions(earlier, wh.path("quarantine", feed), ["batch_id"])
+        _record(spark, wh, HISTORY, "quarantine_history")
     for feed, spec in FEEDS_BY_NAME.items():
         run_feed_audit(spark, _landed(spark, wh, feed, batch_id), inputs.rules, AUDITS[spec.table_name], wh.root, batch_id)
-    _add_first_failures(spark, wh, inputs, batch_id)
-
-
-def _add_first_failures(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
-    """Adds the batch's failing customers whose key has no row yet; stored rows of other batches never change."""
-    root, key = wh.path("first_failures", "customer"), ["customer_id"]
-    if "first_failures_history" not in _journal(spark, wh, HISTORY):
-        earlier = quarantined(spark, inputs.customer_load, inputs.rules, CUSTOMER_AUDIT)
-        overwrite_partitions(first_per_key(earlier, key, "src_seq"), root, ["batch_id"])
-        _record(spark, wh, HISTORY, "first_failures_history")
-    failing = spark.read.parquet(wh.path("quarantine", "customer")).where(F.col("batch_id") == batch_id)
-    stored = spark.read.parquet(root).where(F.col("batch_id") != batch_id) if exists(spark, root) else spark.createDataFrame([], failing.schema)
-    replace_partition(insert_if_absent(stored, failing, key, "src_seq"), root, {"batch_id": batch_id})
-
-
-def _accepted_customers(spark: SparkSession, rows: DataFrame, rules: DataFrame, within_batch: bool) -> DataFrame:
-    predicates = load_rules(spark, rules, CUSTOMER.table_name, kind="predicate")
-    within = ["batch_id"] if within_batch else []
-    unique = keep_first(rows, CUSTOMER.source_columns, "src_seq", within=within)
-    accepted = unique.where(~breaks_any(predicates))
+    add_first_failures(spark, wh, batch_id)
+
+
+def add_first_failures(spark: SparkSession, wh: Warehouse, batch_id: int) -> None:
+    """Adds the batch's failing customers that have no row yet; stored rows of other batches never change."""
+    table, key = wh.keyed(spark, "first_failures"), KEYED_TABLES["first_failures"]
+    failing = spark.read.parquet(wh.path("quarantine", "customer"))
+
+    def with_new(keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            return first_per_key(failing, key, "src_seq")
+        rows = matching(table.read(table.buckets_of(keys)), keys, "left_semi")
+        stored = rows.where(F.col("batch_id") != batch_id).select(*failing.columns)
+        return stored.unionByName(insert_if_absent(stored, failing.where(F.col("batch_id") == batch_id), key, "src_seq"))
+
+    refresh(table, failing.where(F.col("batch_id") == batch_id).select(*key).distinct(), with_new)
+
+
+def _accepted(spark: SparkSession, rows: DataFrame, rules: DataFrame, spec: FeedSpec) -> DataFrame:
+    """Rows of a change log without repeats that break no enabled rule."""
+    predicates = load_rules(spark, rules, spec.table_name, kind="predicate")
+    return keep_first(rows, spec.source_columns, "src_seq").where(~breaks_any(predicates))
+
+
+def accepted_customers(spark: SparkSession, rows: DataFrame, rules: DataFrame) -> DataFrame:
+    accepted = _accepted(spark, rows, rules, CUSTOMER)
     return address_parts(accepted.where(F.col("customer_id").isNotNull() & F.col("created_time").isNotNull()))
 
 
-def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
-    """Merges the batch into the type 2 dimension; keys with late rows are rebuilt instead.
+def touched_keys(spark: SparkSession, wh: Warehouse, feed: str, keys: list[str], batch_id: int) -> DataFrame:
+    """Keys of the batch's rows and of released rows loaded with it."""
+    rows, released = _landed(spark, wh, feed, batch_id).select(*keys), released_to(spark, wh, feed, batch_id)
+    return (rows.unionByName(released.select(*keys)) if released else rows).distinct().checkpoint()
 
-    A batch row at or before the latest accepted change of its key is late, whether or
-    not that change began a version: an earlier repeat may have been collapsed, and the
-    late row can bring it back.  Such keys
-    are rebuilt from the stored history plus every accepted change they have,
-    which is what loading all their changes in order would give.
+
+def refresh_customers(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: DataFrame, batch_id: int | None = None) -> None:
+    """Rebuilds the versions of some customers from the stored history and all their accepted changes.
+
+    That is what loading all their changes in order would give, late ones included.  Rows
+    that cannot stay in the dimension are held back, under the batch if one is given.
     """
-    root = wh.path("dim_customer")
-    k = "customer_id"
-    current = read_snapshot(spark, root)
-    if current is None:
-        # First load: the stored dimension with every earlier accepted change merged in.
-        history = _accepted_customers(spark, inputs.customer_load, inputs.rules, within_batch=False)
-        current = merge_batch(inputs.dim_customer, history, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
-    current = current.select(*DIM_CUSTOMER_COLUMNS)
-    batch = _accepted_customers(spark, _landed(spark, wh, "customer", batch_id), inputs.rules, within_batch=True)
-    touched = batch.select(k).distinct()
-    log = _change_log(spark, wh, inputs, "customer").join(touched, k, "left_semi")
-    earlier = _accepted_customers(spark, log.where(F.col("batch_id") != batch_id), inputs.rules, within_batch=False)
-    times = current.select(k, F.col("effective_start_date").alias("_at")).unionByName(earlier.select(k, F.col("created_time").alias("_at")))
-    latest = times.groupBy(k).agg(F.max("_at").alias("_latest"))
-    late = batch.join(latest, k).where(F.col("created_time") <= F.col("_latest")).select(k).distinct()
-    merged = merge_batch(current, batch.join(late, k, "left_anti"), CUSTOMER_SCD2, LOAD_TIME, with_action=False)
-    changes = _accepted_customers(spark, log.join(late, k, "left_semi"), inputs.rules, within_batch=False)
-    rebuilt = merge_batch(
-        inputs.dim_customer.join(late, k, "left_semi"),
-        changes,
-        CUSTOMER_SCD2,
-        LOAD_TIME,
-        with_action=False,
-    )
-    result = merged.join(late, k, "left_anti").unionByName(rebuilt.select(*DIM_CUSTOMER_COLUMNS))
-    result = result.checkpoint()
-    held = with_damage(result).where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
-    replace_partition(held, wh.path("held_customer"), {"batch_id": batch_id})
-    publish_checked(spark, repaired(result), root, lambda df: require_clean(dim_customer_violations(df)))
+
+    def versions(keys: DataFrame | None) -> DataFrame:
+        stored, log = inputs.dim_customer, change_log(spark, wh, inputs, "customer")
+        if keys is not None:
+            stored, log = matching(stored, keys, "left_semi"), matching(log, keys, "left_semi")
+        merged = merge_batch(stored, accepted_customers(spark, log, inputs.rules), CUSTOMER_SCD2, LOAD_TIME, with_action=False)
+        merged = merged.select(*DIM_CUSTOMER_COLUMNS).checkpoint()
+        if batch_id is not None:
+            held = with_damage(merged).where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+            replace_partition(held, wh.path("held_customer"), {"batch_id": batch_id})
+        return repaired(merged)
+
+    refresh(wh.keyed(spark, "dim_customer"), keys, versions, lambda df: require_clean(dim_customer_violations(df)))
+
+
+def refresh_profiles(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: DataFrame) -> None:
+    """Takes some customers' latest scoring attributes from all their accepted changes."""
+
+    def profiles(keys: DataFrame | None) -> DataFrame:
+        log = change_log(spark, wh, inputs, "customer")
+        return profile_of(accepted_customers(spark, log if keys is None else matching(log, keys, "left_semi"), inputs.rules))
+
+    refresh(wh.keyed(spark, "profile"), keys, profiles)
+
+
+def refresh_products(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: DataFrame) -> None:
+    """Recomputes the rows of some products from all their accepted changes."""
+
+    def rows(keys: DataFrame | None) -> DataFrame:
+        log = change_log(spark, wh, inputs, "product")
+        return product_dimension(_accepted(spark, log if keys is None else matching(log, keys, "left_semi"), inputs.rules, PRODUCT), LOAD_TIME)
+
+    refresh(wh.keyed(spark, "dim_product"), keys, rows)
+
+
+def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
+    refresh_customers(spark, wh, inputs, touched_keys(spark, wh, "customer", ["customer_id"], batch_id), batch_id)
 
 
 def profile_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
-    root = wh.path("profile")
-    cols = PROFILE_COLUMNS + ["created_time", "src_seq"]
-    current = read_snapshot(spark, root)
-    if current is None:
-        current = _accepted_customers(spark, inputs.customer_load, inputs.rules, within_batch=False).select(*cols)
-    batch = _accepted_customers(spark, _landed(spark, wh, "customer", batch_id), inputs.rules, True).select(*cols)
-    both = current.select(*cols).unionByName(batch)
-    publish_snapshot(spark, latest_per_key(both, ["customer_id"], ["created_time", "src_seq"], cols).select(*cols), root)
+    refresh_profiles(spark, wh, inputs, touched_keys(spark, wh, "customer", ["customer_id"], batch_id))
 
 
 def dim_product_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
-    root = wh.path("dim_product")
-    predicates = load_rules(spark, inputs.rules, PRODUCT.table_name, kind="predicate")
-    log = keep_first(_change_log(spark, wh, inputs, "product"), PRODUCT.source_columns, "src_seq")
-    accepted = log.where(~breaks_any(predicates))
-    current = read_snapshot(spark, root)
-    if current is None:
-        publish_snapshot(spark, product_dimension(accepted, LOAD_TIME), root)
-        return
-    touched = _landed(spark, wh, "product", batch_id).select("product_id", "sku").distinct()
-    keys = ["product_id", "sku"]
-    redone = product_dimension(accepted.join(touched, keys, "left_semi"), LOAD_TIME)
-    kept = current.join(touched, keys, "left_anti")
-    publish_snapshot(spark, kept.unionByName(redone.select(*kept.columns)), root)
+    refresh_products(spark, wh, inputs, touched_keys(spark, wh, "product", ["product_id", "sku"], batch_id))
 
 
 def _fact_rows(lines: DataFrame) -> DataFrame:
@@ -270,6 +332,29 @@ def fact_sales_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id
         _record(spark, wh, HISTORY, "fact_history")
     batch = accept(_landed(spark, wh, "sales", batch_id))
     publish_sales_batch(spark, _fact_rows(batch).select(*SALES_FACT_COLUMNS), wh.root, batch_id)
+    _add_released_lines(spark, wh, batch_id)
+
+
+def _add_released_lines(spark: SparkSession, wh: Warehouse, batch_id: int) -> None:
+    """Adds released sales lines to the partitions of the batches that delivered them.
+
+    Each release numbers its lines in a span of its own, so a rerun replaces them.
+    """
+    released = released_to(spark, wh, "sales", batch_id)
+    if released is None:
+        return
+    lines = _fact_rows(released)
+    number = F.col("sales_line_number") + F.col("release").cast("bigint") * RELEASE_SPAN
+    lines = lines.withColumn("sales_line_number", number).checkpoint()
+    releases = [r[0] for r in lines.select("release").distinct().collect()]
+    for batch in sorted(r[0] for r in lines.select("batch_id").distinct().collect()):
+        spans = [batch * LINE_SPAN + n * RELEASE_SPAN for n in releases]
+        own = lines.where(F.col("batch_id") == batch).select(*SALES_FACT_COLUMNS)
+        for name, rows in through_gate(spark, own).items():
+            stored = spark.read.parquet(wh.path(name)).where(F.col("batch_id") == batch).select(*rows.columns)
+            for low in spans:
+                stored = stored.where(~F.col("sales_line_number").between(low, low + RELEASE_SPAN - 1))
+            replace_partition(stored.unionByName(rows).checkpoint(), wh.path(name), {"batch_id": batch})
 
 
 STEP_FUNCTIONS = {
@@ -290,6 +375,8 @@ def run_batch(
     ``rerun`` runs finished steps again, to load a batch whose files were corrected.
     """
     wh = Warehouse(warehouse_root)
+    checkpoint_root(spark)
+    inputs = inputs.without(withdrawn_batches(spark, wh))
     done = set() if rerun else _journal(spark, wh, batch_id)
     ran = []
     for step in STEPS:
@@ -314,16 +401,16 @@ def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, Data
     """
     wh = Warehouse(warehouse_root)
     out = {
-        "dim_customer": read_snapshot(spark, wh.path("dim_customer")),
-        "dim_customer_profile": read_snapshot(spark, wh.path("profile")),
-        "dim_product": read_snapshot(spark, wh.path("dim_product")),
+        "dim_customer": wh.keyed(spark, "dim_customer").read(),
+        "dim_customer_profile": wh.keyed(spark, "profile").read(),
+        "dim_product": wh.keyed(spark, "dim_product").read(),
         "fact_sales": _read_partitioned(spark, wh.path("fact_sales")),
         "audit_log": _read_partitioned(spark, wh.path("audit_log")),
         "rejected_files": _read_partitioned(spark, wh.path("rejected_files")),
         "audit_rules": _read_partitioned(spark, wh.path("audit_rules")),
         "held_sales": _read_partitioned(spark, wh.path("held_sales")),
         "held_customer": _read_partitioned(spark, wh.path("held_customer")),
-        "first_failures_customer": _read_partitioned(spark, wh.path("first_failures", "customer")),
+        "first_failures_customer": wh.keyed(spark, "first_failures").read(),
     }
     for feed in FEEDS_BY_NAME:
         out[f"landing_{feed}"] = _read_partitioned(spark, wh.path("landing", feed))

@@ -16,10 +16,8 @@ def test_nightly_dimension_and_rerun(spark, sf_tiny):
     root = scratch_path(spark, "nightly-test")
     assert nightly.run_batch(spark, inputs, root, batch) == list(nightly.STEPS)
     wh = nightly.Warehouse(root)
-    got = nightly.read_snapshot(spark, wh.path("dim_customer")).select(*DIM_CUSTOMER_COLUMNS)
-    changes = nightly._accepted_customers(
-        spark, nightly._change_log(spark, wh, inputs, "customer"), inputs.rules, within_batch=False
-    )
+    got = wh.keyed(spark, "dim_customer").read().select(*DIM_CUSTOMER_COLUMNS)
+    changes = nightly.accepted_customers(spark, nightly.change_log(spark, wh, inputs, "customer"), inputs.rules)
     want = merge_batch(inputs.dim_customer, changes, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
     want = repaired(want.select(*DIM_CUSTOMER_COLUMNS))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -29,7 +27,9 @@ def test_nightly_dimension_and_rerun(spark, sf_tiny):
     assert stored["audit_rules"].count() == inputs.rules.count()
     # One failing row per customer, the first one over the history and the batch.
     failing = audits.quarantined(spark, inputs.customer_load, inputs.rules, audits.CUSTOMER_AUDIT)
-    keys = failing.select("customer_id").union(stored["quarantine_customer"].select("customer_id")).distinct()
+    held = stored["quarantine_customer"]
+    assert held.count() == failing.count() + held.where(f"batch_id = {batch}").count()
+    keys = held.select("customer_id").distinct()
     first = stored["first_failures_customer"]
     assert first.count() == keys.count() == first.select("customer_id").distinct().count()
     landed = stored["landing_customer"]
