@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.config import ntz
@@ -55,3 +55,34 @@ def point_in_time_join(
         & (v[f"{prefix}end"].isNull() | (v[f"{prefix}end"] > t))
     )
     return facts.join(v, cond, "left").drop(f"{prefix}salt")
+
+
+def as_known(changes: DataFrame, key: str, time: str, seq: str, known: str, take: Sequence[str]) -> DataFrame:
+    """What was known of each key at every moment: ``take`` with half-open [start, end) versions.
+
+    A change that took effect at ``time`` and arrived at ``known`` counts from the later of the
+    two.  From then on the known value is that of the latest change by (time, seq), so a late
+    change that a newer one had already replaced alters nothing.  A lookup at a moment in a
+    past month therefore sees neither later changes nor later arrivals, and one table of
+    versions answers for all past states.
+
+    Keys are split by month, and each month begins with the best change of the months before
+    it, so a key with very many changes is several tasks.
+    """
+    best = F.struct(F.col(time), F.col(seq), *[F.col(c) for c in take])
+    rows = changes.select(F.col(key), F.greatest(time, known).alias("start"), best.alias("_best"))
+    rows = rows.groupBy(key, "start").agg(F.max("_best").alias("_best")).withColumn("_month", F.trunc("start", "month"))
+    months = Window.partitionBy(key).orderBy("_month")
+    edges = rows.groupBy(key, "_month").agg(F.max("_best").alias("_top"), F.min("start").alias("_first"))
+    edges = edges.select(
+        F.col(key).alias("_key"),
+        F.col("_month").alias("_at"),
+        F.max("_top").over(months.rowsBetween(Window.unboundedPreceding, -1)).alias("_earlier"),
+        F.lead("_first").over(months).alias("_later"),
+    )
+    within = Window.partitionBy(key, "_month").orderBy("start")
+    joined = rows.join(edges, (F.col(key) == F.col("_key")) & (F.col("_month") == F.col("_at")))
+    value = F.greatest(F.max("_best").over(within), F.col("_earlier"))
+    return joined.select(
+        key, "start", F.coalesce(F.lead("start").over(within), F.col("_later")).alias("end"), value.alias("_value")
+    ).select(key, "start", "end", *[F.col(f"_value.{c}").alias(c) for c in take])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -61,3 +61,30 @@ def rows_holding_conflicts(df: DataFrame, shared: DataFrame, value: str, scope:
 def rows_without_conflicts(df: DataFrame, shared: DataFrame, value: str, scope: Sequence[str]) -> DataFrame:
     """Error mode: every row holding a conflicting value is removed; NULL values always stay."""
     return df.join(shared.select(*scope, value), on=[*scope, value], how="left_anti").select(*df.columns)
+
+
+def first_claims(rows: DataFrame, value: str, key: str, batch: str = "batch_id") -> DataFrame:
+    """The first batch in which each key brought each value; rows without either claim nothing."""
+    whole = rows.where(F.col(value).isNotNull() & F.col(key).isNotNull())
+    return whole.groupBy(value, key).agg(F.min(batch).alias(batch))
+
+
+def taken_earlier(claims: DataFrame, value: str, key: str, batch: str = "batch_id") -> DataFrame:
+    """Claims on a value that other keys claimed in an earlier batch, with the first of these and their number.
+
+    Only one row for each value and batch is ordered in time, however many keys share the value.
+    """
+    before = Window.partitionBy("_value").orderBy("_batch").rowsBetween(Window.unboundedPreceding, -1)
+    batches = claims.groupBy(F.col(value).alias("_value"), F.col(batch).alias("_batch")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(key).alias("_least")
+    )
+    earlier = batches.select(
+        "_value",
+        "_batch",
+        F.min(F.struct("_batch", "_least")).over(before).alias("_first"),
+        F.sum("_n").over(before).alias("earlier_holders"),
+    ).where(F.col("_first").isNotNull())
+    joined = claims.join(earlier, (F.col(value) == F.col("_value")) & (F.col(batch) == F.col("_batch")))
+    return joined.select(
+        batch, key, value, F.col("_first._least").alias("holder_id"), F.col("_first._batch").alias("holder_batch"), "earlier_holders"
+    )

@@ -13,6 +13,7 @@ from dimloom.config import checkpoint_root
 from dimloom.operators.quarantine import first_per_key
 from dimloom.operators.rules import breaks_any
 from dimloom.plans import nightly
+from dimloom.plans.audits import email_claims
 from dimloom.plans.nightly import HISTORY, KEYED_TABLES, WITHDRAWN, Inputs, Warehouse
 from dimloom.sources.buckets import matching, refresh
 from dimloom.sources.catalog import load_rules
@@ -64,7 +65,7 @@ def withdraw(spark: SparkSession, inputs: Inputs, warehouse_root: str, batch_id:
             for (number,) in rows.where(F.col("batch_id") == batch_id).select("release").distinct().collect():
                 kept = rows.where((F.col("release") == number) & (F.col("batch_id") != batch_id)).checkpoint()
                 replace_partition(kept, released, {"release": number})
-    for table in ("fact_sales", "held_sales", "held_customer", "rejected_files"):
+    for table in ("fact_sales", "held_sales", "held_customer", "taken_emails", "rejected_files"):
         _without_batch(spark, wh.path(table), batch_id)
 
     current = inputs.without(nightly.withdrawn_batches(spark, wh))
@@ -83,6 +84,15 @@ def withdraw(spark: SparkSession, inputs: Inputs, warehouse_root: str, batch_id:
         failing = spark.read.parquet(wh.path("quarantine", "customer")).select(*stored.columns)
         gone = stored.where(F.col("batch_id") == batch_id).select(*key).checkpoint()
         refresh(failures, gone, lambda keys: first_per_key(matching(failing, keys, "left_semi"), key, "src_seq"))
+    holders = wh.keyed(spark, "email_holders")
+    if holders.published():
+        emails = holders.read().where(F.col("batch_id") == batch_id).select("email").distinct().checkpoint()
+
+        def claims(keys: DataFrame) -> DataFrame:
+            stored, log = (matching(t, keys, "left_semi") for t in (current.dim_customer, nightly.change_log(spark, wh, current, "customer")))
+            return email_claims(spark, stored, log, current.rules)
+
+        refresh(holders, emails, claims)
     nightly._record(spark, wh, batch_id, WITHDRAWN)
     return True
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from dimloom.config import checkpoint_root
 from dimloom.functions.columns import product_record_id, sales_hash_key
 from dimloom.operators import dedup, quarantine, uniqueness
-from dimloom.operators.rules import FAILED, rule_violations, with_failed_rules
+from dimloom.operators.profiling import column_profile
+from dimloom.operators.rules import FAILED, breaks_any, rule_violations, with_failed_rules
 from dimloom.sources import tables
 from dimloom.sources.catalog import feed_rules_frame, load_rules, rule_by_id, validate_catalog
 from dimloom.specs import CUSTOMER, PRODUCT, SALES, FeedSpec
@@ -117,11 +118,13 @@ def batch_counts(spark: SparkSession, feed: DataFrame, rules: DataFrame, audit:
     """Per batch: input rows, removed repeats, failing and passing rows.
 
     One grouping over the compared columns yields both the deduplicated rows and
-    how many copies each had, so the feed is shuffled once.
+    how many copies each had, so the feed is shuffled once.  Rules see the lowest
+    sequence of the copies, as that row is the one kept.
     """
     spec = audit.feed
     group = ["batch_id", *spec.source_columns]
-    grouped = feed.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"))
+    kept = [F.min(spec.seq).alias(spec.seq)] if spec.seq else []
+    grouped = feed.groupBy(*group).agg(F.count(F.lit(1)).alias("_copies"), *kept)
     predicates = load_rules(spark, rules, spec.table_name, kind="predicate")
     flagged = with_failed_rules(grouped, predicates)
     failing = F.size(F.col(FAILED)) > 0
@@ -339,6 +342,20 @@ def quarantine_shared_emails(spark: SparkSession, folder: str) -> DataFrame:
     return uniqueness.rows_holding_conflicts(rows, shared, "email", ["batch_id"])
 
 
+def email_claims(spark: SparkSession, dim: DataFrame, feed: DataFrame, rules: DataFrame) -> DataFrame:
+    """Which customer brought which email first in which batch; the stored dimension counts as batch 0."""
+    fit = feed.where(~breaks_any(load_rules(spark, rules, CUSTOMER.table_name, kind="predicate")))
+    rows = fit.select("email", "customer_id", "batch_id").unionByName(dim.select("email", "customer_id", F.lit(0).alias("batch_id")))
+    return uniqueness.first_claims(rows, "email", "customer_id")
+
+
+def emails_taken_before(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails that another customer had already brought in an earlier batch."""
+    feed, dim = tables.customer_load(spark, folder), tables.dim_customer(spark, folder)
+    claims = email_claims(spark, dim, feed, tables.audit_rules(spark, folder))
+    return uniqueness.taken_earlier(claims, "email", "customer_id")
+
+
 def enforce_unique_email(spark: SparkSession, folder: str) -> DataFrame:
     """Error mode of email uniqueness: deduplicated rows minus every row holding a shared email."""
     rows, shared = _shared_emails(spark, folder)
@@ -366,6 +383,16 @@ def shared_emails_normalized(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def profile_feed_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """NULLs, distinct values, blanks and lengths of every source column, to see which rules a feed needs."""
+    out = None
+    for audit in AUDITS.values():
+        rows = column_profile(_feed(spark, folder, audit), audit.feed.source_columns)
+        rows = rows.select(F.lit(audit.feed.table_name).alias("table_name"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
 def select_feed_rules(spark: SparkSession, folder: str, feed: str = "Load_Schema.CUSTOMER_LOAD") -> DataFrame:
     """The enabled rules of one feed, named with any schema prefix and case."""
     return feed_rules_frame(tables.audit_rules(spark, folder), feed)

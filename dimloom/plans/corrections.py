@@ -83,6 +83,33 @@ def customer_history_as_of_batch(spark: SparkSession, folder: str, batch_id: int
     return merged.select(*DIM_CUSTOMER_COLUMNS)
 
 
+def dim_customer_changes(spark: SparkSession, folder: str, batch_id: int = 18) -> DataFrame:
+    """The versions that a batch removes from the customer dimension and those it adds.
+
+    Only customers with rows in the batch can differ, so only they are worked out.
+    """
+    feed, stored = tables.customer_load(spark, folder), tables.dim_customer(spark, folder)
+    rules = tables.audit_rules(spark, folder)
+    keys = feed.where(F.col("batch_id") == batch_id).select(F.col("customer_id").alias("_key")).distinct()
+
+    def own(rows: DataFrame) -> DataFrame:
+        return rows.join(keys, F.col("customer_id") == F.col("_key"), "left_semi")
+
+    sides = []
+    for name, last in (("removed", batch_id - 1), ("added", batch_id)):
+        changes = customers.accepted_changes(spark, own(feed.where(F.col("batch_id") <= last)), rules)
+        rows = merge_batch(own(stored), changes, CUSTOMER_SCD2, LOAD_TIME, with_action=False)
+        sides.append(rows.select(*DIM_CUSTOMER_COLUMNS, F.lit(name).alias("change")))
+    same = [c for c in DIM_CUSTOMER_COLUMNS if c != "hash_key"]
+    hashes = {name: F.sort_array(F.collect_list(F.when(F.col("change") == name, F.coalesce("hash_key", F.lit(""))))) for name in ("removed", "added")}
+    # Equal versions are a few repeated rows at most.
+    groups = sides[0].unionByName(sides[1]).groupBy(*same).agg(*[h.alias(f"_{name}") for name, h in hashes.items()])
+    more = F.size("_added") > F.size("_removed")
+    extra = F.slice(F.when(more, F.col("_added")).otherwise(F.col("_removed")), 1, F.abs(F.size("_added") - F.size("_removed")))
+    rows = groups.select(F.when(more, "added").otherwise("removed").alias("change"), *same, F.explode(extra).alias("_hash"))
+    return rows.withColumn("hash_key", F.nullif("_hash", F.lit(""))).select("change", *DIM_CUSTOMER_COLUMNS)
+
+
 def changed_rules(rules: DataFrame, changes: DataFrame) -> DataFrame:
     """The rule catalog after its changes; of several changes to a rule the last one counts."""
     new = F.struct(F.col("sql_constraint"), F.col("enabled"))
@@ -103,15 +130,20 @@ def released_rows(spark: SparkSession, feed: DataFrame, rules: DataFrame, later:
     return held.where(~breaks_any(predicates)) if predicates else held
 
 
-def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
-    """Quarantined rows of all feeds that pass since their rules were switched off or relaxed."""
+def recalled_rows(spark: SparkSession, feed: DataFrame, rules: DataFrame, later: DataFrame, audit: audits.AuditSpec) -> DataFrame:
+    """Rows that broke no rule when they were loaded but break one of the later catalog, with the ids of those rules."""
+    before = load_rules(spark, rules, audit.feed.table_name, kind="predicate")
+    failing = audits.quarantined(spark, feed, later, audit)
+    return failing.where(~breaks_any(before)) if before else failing
+
+
+def _rows_by_feed(spark: SparkSession, folder: str, choose) -> DataFrame:
+    """What ``choose(spark, feed, rules, later rules, audit)`` gives for each feed, in common columns."""
     rules = tables.audit_rules(spark, folder)
     later = changed_rules(rules, tables.read_table(spark, folder, "audit_rule_changes"))
     out = None
     for audit in audits.AUDITS.values():
-        feed = tables.read_table(spark, folder, audit.feed.table_name.split(".")[-1].lower())
-        rows = released_rows(spark, feed, rules, later, audit)
-        rows = rows.select(
+        rows = choose(spark, tables.read_table(spark, folder, audit.feed.table_name), rules, later, audit).select(
             F.lit(audit.feed.table_name).alias("table_name"),
             audit.record_id().alias("record_id"),
             (F.lit(None) if audit.feed.seq else F.col("order_id")).cast("string").alias("order_id"),
@@ -124,6 +156,16 @@ def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def recall_failed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded rows of all feeds that fail since rules were switched on or tightened."""
+    return _rows_by_feed(spark, folder, recalled_rows)
+
+
+def quarantine_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined rows of all feeds that pass since their rules were switched off or relaxed."""
+    return _rows_by_feed(spark, folder, released_rows)
+
+
 def with_damage(dim: DataFrame) -> DataFrame:
     """Stored customer versions with ``reason``: why a row cannot stay in the dimension, NULL when it can.
 

@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,15 +37,17 @@ from pyspark.sql import functions as F
 from dimloom.config import LOAD_TIME, checkpoint_root, ntz, scratch_path
 from dimloom.functions.columns import address_parts, fingerprint
 from dimloom.functions.money import with_measures
+from dimloom.operators.declared import read_constraints, require_declared
 from dimloom.operators.dedup import keep_distinct, keep_first
 from dimloom.operators.quarantine import first_per_key, insert_if_absent
 from dimloom.operators.rules import breaks_any
 from dimloom.operators.scd2 import CUSTOMER_SCD2, merge_batch
 from dimloom.operators.scd3 import product_dimension
 from dimloom.operators.sequence import number_within
-from dimloom.plans.audits import AUDITS, quarantined, run_feed_audit
+from dimloom.operators.uniqueness import first_claims, taken_earlier
+from dimloom.plans.audits import AUDITS, email_claims, quarantined, run_feed_audit
 from dimloom.plans.corrections import repaired, with_damage
-from dimloom.plans.reports import profile_of
+from dimloom.plans.reports import MART_CONSTRAINTS, profile_of
 from dimloom.plans.sales import publish_sales_batch, through_gate
 from dimloom.sources import csv_feed, tables
 from dimloom.sources.buckets import BucketTable, matching, refresh
@@ -74,6 +76,7 @@ KEYED_TABLES = {
     "profile": ["customer_id"],
     "dim_product": ["product_id", "sku"],
     "first_failures": ["customer_id"],
+    "email_holders": ["email"],
 }
 
 
@@ -224,6 +227,27 @@ def audit_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int
     for feed, spec in FEEDS_BY_NAME.items():
         run_feed_audit(spark, _landed(spark, wh, feed, batch_id), inputs.rules, AUDITS[spec.table_name], wh.root, batch_id)
     add_first_failures(spark, wh, batch_id)
+    add_email_holders(spark, wh, inputs, batch_id)
+
+
+def add_email_holders(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
+    """Adds the batch's customers to the stored holders of their emails, and reports emails that others held before.
+
+    Only the first load reads the history; later ones read the buckets of the batch's emails.
+    """
+    table, nobody = wh.keyed(spark, "email_holders"), inputs.dim_customer.where(F.lit(False))
+    batch = email_claims(spark, nobody, _landed(spark, wh, "customer", batch_id), inputs.rules).checkpoint()
+
+    def with_batch(keys: DataFrame | None) -> DataFrame:
+        if keys is None:
+            return email_claims(spark, inputs.dim_customer, change_log(spark, wh, inputs, "customer"), inputs.rules)
+        stored = matching(table.read(table.buckets_of(keys)), keys, "left_semi")
+        return first_claims(stored.unionByName(batch), "email", "customer_id")
+
+    emails = batch.select("email").distinct()
+    refresh(table, emails, with_batch)
+    taken = taken_earlier(matching(table.read(table.buckets_of(emails)), emails, "left_semi"), "email", "customer_id")
+    replace_partition(taken, wh.path("taken_emails"), {"batch_id": batch_id})
 
 
 def add_first_failures(spark: SparkSession, wh: Warehouse, batch_id: int) -> None:
@@ -258,6 +282,12 @@ def touched_keys(spark: SparkSession, wh: Warehouse, feed: str, keys: list[str],
     return (rows.unionByName(released.select(*keys)) if released else rows).distinct().checkpoint()
 
 
+def publish_check(table_name: str) -> Callable[[DataFrame], None]:
+    """Refuses rows that break a blocking constraint declared for the table."""
+    constraints = [c for c in read_constraints(MART_CONSTRAINTS) if c.table_name == table_name]
+    return lambda rows: require_declared(rows, constraints)
+
+
 def refresh_customers(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: DataFrame, batch_id: int | None = None) -> None:
     """Rebuilds the versions of some customers from the stored history and all their accepted changes.
 
@@ -276,7 +306,11 @@ def refresh_customers(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys:
             replace_partition(held, wh.path("held_customer"), {"batch_id": batch_id})
         return repaired(merged)
 
-    refresh(wh.keyed(spark, "dim_customer"), keys, versions, lambda df: require_clean(dim_customer_violations(df)))
+    def check(rows: DataFrame) -> None:
+        publish_check("dim_customer")(rows)
+        require_clean(dim_customer_violations(rows))
+
+    refresh(wh.keyed(spark, "dim_customer"), keys, versions, check)
 
 
 def refresh_profiles(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: DataFrame) -> None:
@@ -286,7 +320,7 @@ def refresh_profiles(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: D
         log = change_log(spark, wh, inputs, "customer")
         return profile_of(accepted_customers(spark, log if keys is None else matching(log, keys, "left_semi"), inputs.rules))
 
-    refresh(wh.keyed(spark, "profile"), keys, profiles)
+    refresh(wh.keyed(spark, "profile"), keys, profiles, publish_check("dim_customer_profile"))
 
 
 def refresh_products(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: DataFrame) -> None:
@@ -296,7 +330,7 @@ def refresh_products(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys: D
         log = change_log(spark, wh, inputs, "product")
         return product_dimension(_accepted(spark, log if keys is None else matching(log, keys, "left_semi"), inputs.rules, PRODUCT), LOAD_TIME)
 
-    refresh(wh.keyed(spark, "dim_product"), keys, rows)
+    refresh(wh.keyed(spark, "dim_product"), keys, rows, publish_check("dim_product"))
 
 
 def dim_customer_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int) -> None:
@@ -410,6 +444,8 @@ def warehouse_tables(spark: SparkSession, warehouse_root: str) -> dict[str, Data
         "audit_rules": _read_partitioned(spark, wh.path("audit_rules")),
         "held_sales": _read_partitioned(spark, wh.path("held_sales")),
         "held_customer": _read_partitioned(spark, wh.path("held_customer")),
+        "taken_emails": _read_partitioned(spark, wh.path("taken_emails")),
+        "email_holders": wh.keyed(spark, "email_holders").read(),
         "first_failures_customer": wh.keyed(spark, "first_failures").read(),
     }
     for feed in FEEDS_BY_NAME:

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimloom.config import FIRST_BATCH_MONTH, LOAD_TIME
+from dimloom.config import FIRST_BATCH_MONTH, LOAD_TIME, checkpoint_root
 from dimloom.functions.columns import fingerprint
 from dimloom.operators import components, temporal
 from dimloom.operators.constraints import dim_customer_violations
+from dimloom.operators.declared import read_constraints, violation_counts
 from dimloom.operators.scd1 import latest_per_key
 from dimloom.plans import customers, products, sales
 from dimloom.plans.audits import normalized_email
@@ -76,6 +78,27 @@ def dim_customer_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return dim_customer_violations(tables.dim_customer(spark, folder))
 
 
+# The constraints declared for the mart's tables; add a row to have one more checked.
+MART_CONSTRAINTS = os.path.join(os.path.dirname(__file__), "constraints.csv")
+
+
+def declared_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each declared constraint is violated in the four mart tables built from the feeds."""
+    checkpoint_root(spark)
+    mart = {
+        "dim_customer_profile": load_customer_profile,
+        "dim_customer": customers.backfill_dim_customer,
+        "dim_product": products.load_dim_product,
+        "fact_sales": sales.load_fact_sales,
+    }
+    catalog, out = read_constraints(MART_CONSTRAINTS), None
+    for name, build in mart.items():
+        # Stored once, as row constraints and each key read the table.
+        counts = violation_counts(build(spark, folder).checkpoint(), [c for c in catalog if c.table_name == name])
+        out = counts if out is None else out.unionByName(counts)
+    return out.drop("severity")
+
+
 def email_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Customers linked, directly or through others, by sharing a normalized email.
 
@@ -137,6 +160,37 @@ def monthly_sales_by_customer_type(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def restated_monthly_sales(spark: SparkSession, folder: str, months: int = 36) -> DataFrame:
+    """How late sales and late customer changes altered each month since it was first reported.
+
+    A month was reported on the night its own batch arrived, from what was delivered by then.
+    """
+    arrived = F.expr(f"cast(add_months(date'{FIRST_BATCH_MONTH}', batch_id - 1) as timestamp_ntz)")
+    month = F.date_format("sales_timestamp", "yyyy-MM").alias("month")
+    first, day = F.lit(FIRST_BATCH_MONTH), F.to_date("sales_timestamp")
+    fact = sales.fact_measures(spark, folder).where((day >= first) & (day < F.add_months(first, months)))
+    changes = customers.accepted_changes(spark, tables.customer_load(spark, folder), tables.audit_rules(spark, folder))
+    changes = changes.where(F.col("customer_id").isNotNull() & F.col("created_time").isNotNull()).withColumn("_arrived", arrived)
+    known = temporal.as_known(changes, "customer_id", "created_time", "src_seq", "_arrived", ["customer_type"])
+    final = customers.backfill_dim_customer(spark, folder).withColumnsRenamed({"effective_start_date": "start", "effective_end_date": "end"})
+    sides = []
+    for name, lines, versions in (
+        ("reported", fact.where(F.trunc("sales_timestamp", "month") >= F.to_date(arrived)), known),
+        ("restated", fact, final),
+    ):
+        joined = temporal.point_in_time_join(lines, versions, "customer_id", "sales_timestamp", "customer_id", ["customer_type"], "start", "end")
+        sums = joined.groupBy(month, F.col("_v_customer_type").alias("customer_type"))
+        sides.append(sums.agg(F.count(F.lit(1)).alias(f"{name}_lines"), F.sum("sales_value").cast("decimal(19,2)").alias(f"{name}_value")))
+    # Each side has one row for a group, so the sum only brings the two together.
+    both = sides[0].unionByName(sides[1], allowMissingColumns=True).groupBy("month", "customer_type")
+    totals = both.agg(
+        *[F.coalesce(F.sum(f"{s}_lines"), F.lit(0)).cast("bigint").alias(f"{s}_lines") for s in ("reported", "restated")],
+        *[F.sum(f"{s}_value").cast("decimal(19,2)").alias(f"{s}_value") for s in ("reported", "restated")],
+    )
+    change = F.coalesce("restated_value", F.lit(0).cast("decimal(19,2)")) - F.coalesce("reported_value", F.lit(0).cast("decimal(19,2)"))
+    return totals.withColumn("value_change", change.cast("decimal(20,2)"))
+
+
 def sales_by_calendar_month(spark: SparkSession, folder: str) -> DataFrame:
     """Sales value, margin and weekend lines per calendar month through the date dimension.
 

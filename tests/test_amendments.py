@@ -10,7 +10,7 @@ from dimloom.plans import amendments, corrections, nightly
 from dimloom.sources import buckets
 from dimloom.sources.buckets import BucketTable, refresh
 
-MART = ["dim_customer", "dim_customer_profile", "dim_product", "fact_sales", "held_sales", "first_failures_customer"]
+MART = ["dim_customer", "dim_customer_profile", "dim_product", "fact_sales", "held_sales", "first_failures_customer", "email_holders", "taken_emails"]
 
 
 def same_rows(a, b):

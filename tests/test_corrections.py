@@ -97,3 +97,11 @@ def test_discounts_match_sql(spark, sf_small):
         GROUP BY ALL""").fetchall()
     got = [tuple(r)[:6] for r in reports.discount_by_brand(spark, sf_small).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_acceptance_counts_take_rules_on_the_sequence(spark, sf_tiny):
+    rules, feed = tables.audit_rules(spark, sf_tiny), tables.customer_load(spark, sf_tiny)
+    rule = rules.where("audit_rule_id = 'check_cust_01'").withColumn("sql_constraint", F.lit("src_seq % 2 = 0")).withColumn("enabled", F.lit(True))
+    counts = audits.batch_counts(spark, feed, rule, audits.CUSTOMER_AUDIT)
+    want = audits.deduplicate(feed, audits.CUSTOMER_AUDIT).groupBy("batch_id").agg(F.count_if(F.col("src_seq") % 2 == 0).alias("n"))
+    assert same_rows(counts.select("batch_id", "failed_rows"), want)
