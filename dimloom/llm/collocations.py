@@ -1,11 +1,11 @@
 """Phrases whose words stand together more often than the counts of their parts suggest.
 
 Each task indexes shards of its texts and counts the phrases in them; Spark sums the counts
-over all shards.  A phrase is frequent only if all its words and word pairs are, so words are
-counted first, then pairs of frequent words, then longer phrases made of frequent pairs.
-What is frequent goes back to the tasks as a bitmap of fixed size.  Once a corpus fills it,
-it lets more rare phrases through; they are counted exactly and dropped after the sum, so
-results do not change.
+over all shards.  A phrase is frequent only if the phrases inside it are, so each length is
+counted after the one below, and only where both shorter phrases are frequent.  What is
+frequent goes back to the tasks as a bitmap of fixed size.  Once a corpus fills it, it lets
+more rare phrases through; the last pass counts all that remain exactly and drops the rare
+ones after the sum, so results do not change.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.llm.frames import counted_side, settled
-from dimloom.llm.phrase_index import GAP, phrases
+from dimloom.llm.frames import settled
+from dimloom.llm.phrase_index import GAP, Phrases, phrases
 from dimloom.llm.words import mix, word_blocks
 
 LONGEST = 4
 MIN_COUNT = 30
 REPORTED = 2000
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 SIEVE_BITS = 1 << 26  # eight megabytes
+HASH_BITS = 42  # of a counted phrase; the bitmap needs no more, and short hashes shuffle less
 
 PIECE_ENDS = np.isin(np.arange(256), [*b".,;:!?", *range(10, 14)])
 BREAKS = PIECE_ENDS | np.isin(np.arange(256), [9, 32])
@@ -97,8 +98,12 @@ def _by_shard(docs: DataFrame, count: Callable[[Shard, dict], pa.RecordBatch], s
     return texts.mapInArrow(run, schema)
 
 
-def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(3) + second)
+def _joined(hashes: np.ndarray) -> np.ndarray:
+    """One hash for the word hashes in each row."""
+    out = hashes[:, 0]
+    for column in hashes.T[1:]:
+        out = mix(out * np.uint64(3) + column)
+    return out
 
 
 def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -119,18 +124,35 @@ def _sieve(counts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def _hash_counts(hashes: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"hash": pa.array(hashes.view(np.int64)), "count": pa.array(count.astype(np.int64))})
+    return pa.RecordBatch.from_pydict({"hash": pa.array((hashes & np.uint64((1 << HASH_BITS) - 1)).astype(np.int64)), "count": pa.array(count.astype(np.int64))})
 
 
-def _numbered(hashes: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A sequence of word numbers from 1 with a gap wherever a word is not ``linked`` to the one before it.
+def _frequent_phrases(shard: Shard, sieves: list[np.ndarray], longest: int) -> tuple[np.ndarray, np.ndarray, list[Phrases]]:
+    """Phrases of a shard that pass the sieve of their length, or hold only such phrases where it is not made yet.
 
-    Also gives the hash of each number and a place where it stands.
+    Word numbers count from 1; also given are the hash of each and a place where it stands.
     """
+    hashes, linked = shard.hashes(), ~shard.begins()
+    common = _passes(sieves[0], hashes)
+    linked &= common
+    linked[1:] &= common[:-1]
+    if len(sieves) > 1:
+        linked[1:] &= _passes(sieves[1], _joined(np.column_stack([hashes[:-1], hashes[1:]])))
+    # Words without a link to a neighbour are in no phrase.
+    within = linked.copy()
+    within[:-1] |= linked[1:]
+    hashes, linked = hashes[within], linked[within]
     known, first, numbers = np.unique(hashes, return_index=True, return_inverse=True)
     text = np.full(len(hashes) + int((~linked).sum()) + 1, GAP, dtype=np.int64)
     text[np.arange(len(hashes)) + np.cumsum(~linked)] = numbers + 1
-    return text, known, first
+
+    def keep(words: np.ndarray) -> np.ndarray:
+        size, own = words.shape[1], known[words - 1]
+        if size <= len(sieves):
+            return _passes(sieves[size - 1], _joined(own))
+        return _passes(sieves[size - 2], _joined(own[:, :-1])) & _passes(sieves[size - 2], _joined(own[:, 1:]))
+
+    return known, np.flatnonzero(within)[first], phrases(text, longest, keep)
 
 
 def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LONGEST) -> DataFrame:
@@ -138,41 +160,30 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT, longest: int = LO
 
     The row of size 0 has the number of all words of the language.
     """
-    context = docs.sparkSession.sparkContext
-
-    def count_words(shard: Shard, names: dict) -> pa.RecordBatch:
-        return _hash_counts(*np.unique(shard.hashes(), return_counts=True))
-
-    common_words = context.broadcast(_sieve(_by_shard(docs, count_words, "hash bigint, count bigint"), min_count))
+    sieves: list = []
 
-    def count_pairs(shard: Shard, names: dict) -> pa.RecordBatch:
-        hashes, begins = shard.hashes(), shard.begins()
-        common = _passes(common_words.value, hashes)
-        linked = ~begins & common
-        linked[1:] &= common[:-1]
-        text, known, _ = _numbered(hashes[common], linked[common])
-        (pairs,) = phrases(text, 2)
-        return _hash_counts(_pair_hash(known[pairs.words[:, 0] - 1], known[pairs.words[:, 1] - 1]), pairs.count)
+    def count_hashes(shard: Shard, names: dict) -> pa.RecordBatch:
+        if not sieves:
+            return _hash_counts(*np.unique(shard.hashes(), return_counts=True))
+        known, _, levels = _frequent_phrases(shard, [s.value for s in sieves], len(sieves) + 1)
+        return _hash_counts(_joined(known[levels[-1].words - 1]), levels[-1].count)
 
-    common_pairs = context.broadcast(_sieve(_by_shard(docs, count_pairs, "hash bigint, count bigint"), min_count))
+    for _ in range(longest):
+        counts = _by_shard(docs, count_hashes, "hash bigint, count bigint")
+        sieves.append(docs.sparkSession.sparkContext.broadcast(_sieve(counts, min_count)))
 
     def count_phrases(shard: Shard, names: dict) -> pa.RecordBatch:
-        hashes, begins, languages = shard.hashes(), shard.begins(), shard.languages()
-        linked = ~begins
-        linked[1:] &= _passes(common_pairs.value, _pair_hash(hashes[:-1], hashes[1:]))
-        known, first, count = np.unique(hashes, return_index=True, return_counts=True)
-        common = _passes(common_words.value, known)
+        masks = [s.value for s in sieves]
+        languages = shard.languages()
+        known, first, count = np.unique(shard.hashes(), return_index=True, return_counts=True)
+        common = _passes(masks[0], known)
         totals = np.unique(languages, return_counts=True)
         sizes = [np.zeros(len(totals[0])), np.ones(int(common.sum()))]
         owners, found = [totals[0], languages[first[common]]], [totals[1], count[common]]
         texts = [pa.array([""] * len(totals[0]), pa.string()), shard.words(first[common])]
-        # Words without a neighbour that they form a frequent pair with are in no phrase.
-        within = linked.copy()
-        within[:-1] |= linked[1:]
-        text, known, first = _numbered(hashes[within], linked[within])
-        places = np.flatnonzero(within)[first]
+        _, places, levels = _frequent_phrases(shard, masks, longest)
         words = shard.words(places)
-        for level in phrases(text, longest):
+        for level in levels:
             if len(level.count):
                 columns = [words.take(pa.array(c - 1)) for c in level.words.T]
                 sizes.append(np.full(len(level.count), len(columns)))
@@ -206,8 +217,8 @@ def collocations(docs: DataFrame, min_count: int = MIN_COUNT, share: int = 80, l
     counts = phrase_counts(docs, min_count)
     candidates = counts.where(F.col("size") > 1).withColumnRenamed("f", "a")
     parts = counts.where((F.col("size") > 0) & (F.col("size") < LONGEST))
-    first = counted_side(parts.select(F.col("lang").alias("_ll"), F.col("phrase").alias("_left"), F.col("f").alias("l")))
-    last = counted_side(parts.select(F.col("lang").alias("_rl"), F.col("phrase").alias("_right"), F.col("f").alias("r")))
+    first = parts.select(F.col("lang").alias("_ll"), F.col("phrase").alias("_left"), F.col("f").alias("l"))
+    last = parts.select(F.col("lang").alias("_rl"), F.col("phrase").alias("_right"), F.col("f").alias("r"))
     cuts = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
     cuts = cuts.withColumn("_head", F.expr("substring_index(phrase, ' ', k)")).withColumn("_tail", F.expr("substring_index(phrase, ' ', k - size)"))
     cuts = cuts.join(first, (F.col("lang") == F.col("_ll")) & (F.col("_head") == F.col("_left")))

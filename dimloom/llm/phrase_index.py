@@ -8,6 +8,7 @@ sequence, whose intervals are kept in step, does the same to the right.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -68,10 +69,12 @@ def _extended(phrases: Phrases, side: Side, left: bool) -> Phrases:
     return Phrases(words, count, (near, far) if left else (far, near))
 
 
-def phrases(text: np.ndarray, longest: int) -> list[Phrases]:
+def phrases(text: np.ndarray, longest: int, keep: Callable[[np.ndarray], np.ndarray] | None = None) -> list[Phrases]:
     """All phrases of 2 to ``longest`` words of a sequence that begins and ends with a gap.
 
-    Phrases grow to the left and to the right in turn, so each is reached once.
+    Phrases grow to the left and to the right in turn, so each is reached once.  Those that
+    ``keep`` refuses, given the word numbers of phrases of one length, are left out and not
+    grown further.
     """
     counts = np.bincount(text)
     low = np.cumsum(counts) - counts
@@ -83,5 +86,8 @@ def phrases(text: np.ndarray, longest: int) -> list[Phrases]:
     out = []
     for size in range(2, longest + 1):
         level = _extended(level, sides[size % 2], left=size % 2 == 0)
+        if keep:
+            good = keep(level.words)
+            level = Phrases(level.words[good], level.count[good], (level.low[0][good], level.low[1][good]))
         out.append(level)
     return out
