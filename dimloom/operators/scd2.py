@@ -4,7 +4,7 @@ One timeline engine serves both the incremental merge of a batch into a stored
 dimension and the full rebuild of history from a retained change log:
 
 1. Batch rows with a NULL key or time are rejected.
-2. Keys without batch rows pass through untouched.  For the other keys, stored
+2. Rows of keys without batch rows keep all their values.  For the other keys, stored
    versions (at their start) and batch rows (at their change time) form one
    timeline ordered by time, stored first, then sequence.  A stored version that
    ends before the next stored one starts leaves a gap marker at its end.
@@ -17,7 +17,9 @@ dimension and the full rebuild of history from a retained change log:
 Rows carry an ``action`` label telling where they came from: ``history``,
 ``expired``, ``untouched``, ``unchanged``, ``new_version`` or ``new_key``.
 
-The timeline is one exchange on the key followed by windows that share it.
+Stored and batch rows are exchanged once, on the key.  Windows that share this exchange
+find out which keys the batch touches and which the dimension knows, place the gap markers
+and build the timeline.
 """
 
 from __future__ import annotations
@@ -57,106 +59,80 @@ def _valid_changes(changes: DataFrame, spec: Scd2Spec) -> DataFrame:
     return changes.where(F.col(spec.key).isNotNull() & F.col(spec.time).isNotNull())
 
 
-def _entry_columns(spec: Scd2Spec) -> list[str]:
-    return [spec.key, *[c for c in spec.tracked if c != spec.key], "_t", "_kind", "_s", "_fp", "_stored", "_known"]
+STORED_VALUES = (
+    "struct<created_time:timestamp_ntz,update_time:timestamp_ntz,hash_key:string,src_seq:bigint,is_active:int,effective_end_date:timestamp_ntz>"
+)
 
 
-def _batch_entries(changes: DataFrame, spec: Scd2Spec, known: Column) -> DataFrame:
-    fp = fingerprint(changes, spec.tracked)
-    return changes.select(
-        *[F.col(c) for c in [spec.key, *[c for c in spec.tracked if c != spec.key]]],
-        F.col(spec.time).alias("_t"),
-        F.lit(BATCH).alias("_kind"),
-        F.col(spec.seq).alias("_s"),
-        fp.alias("_fp"),
-        F.lit(None)
-        .cast(
-            "struct<created_time:timestamp_ntz,update_time:timestamp_ntz,hash_key:string,"
-            "src_seq:bigint,is_active:int>"
-        )
-        .alias("_stored"),
-        known.alias("_known"),
-    )
-
-
-def _stored_entries(stored: DataFrame, spec: Scd2Spec) -> DataFrame:
-    fp = fingerprint(stored, spec.tracked)
-    return stored.select(
-        *[F.col(c) for c in [spec.key, *[c for c in spec.tracked if c != spec.key]]],
-        F.col("effective_start_date").alias("_t"),
-        F.lit(STORED).alias("_kind"),
-        F.col("src_seq").alias("_s"),
-        fp.alias("_fp"),
-        F.struct(
-            F.col("created_time"),
-            F.col("update_time"),
-            F.col("hash_key"),
-            F.col("src_seq"),
-            F.col("is_active"),
-        ).alias("_stored"),
-        F.lit(True).alias("_known"),
-    )
-
-
-def _gap_entries(stored: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) -> DataFrame:
-    """Markers at the end of stored versions that end before the next stored version starts."""
-    order = stored.select(spec.key, "effective_start_date", "effective_end_date", "src_seq")
-    split = None
-    if hot:
-        split = "_split"
-        order = order.withColumn(split, hot_split([spec.key], hot, month_bucket(F.col("effective_start_date"))))
-        order = order.repartition(F.col(spec.key), F.col(split))
-    linked = neighbours(
-        order, [spec.key], ["effective_start_date", "src_seq"], nxt=["effective_start_date"], split=split
-    )
-    end = F.col("effective_end_date")
-    nxt = F.col("_next.effective_start_date")
-    gaps = linked.where(end.isNotNull() & (F.col("_next").isNull() | (end < nxt)))
-    null_tracked = [F.lit(None).cast(t).alias(c) for c, t in _tracked_types(stored, spec) if c != spec.key]
-    return gaps.select(
-        F.col(spec.key),
-        *null_tracked,
-        end.alias("_t"),
-        F.lit(GAP).alias("_kind"),
-        F.lit(None).cast("bigint").alias("_s"),
-        F.lit(None).cast("string").alias("_fp"),
-        F.lit(None)
-        .cast(
-            "struct<created_time:timestamp_ntz,update_time:timestamp_ntz,hash_key:string,"
-            "src_seq:bigint,is_active:int>"
-        )
-        .alias("_stored"),
-        F.lit(True).alias("_known"),
+def _entries(rows: DataFrame, spec: Scd2Spec, kind: int, time: str, seq: str, stored: Column) -> DataFrame:
+    return rows.select(
+        spec.key,
+        *[c for c in spec.tracked if c != spec.key],
+        F.col(time).alias("_t"),
+        F.lit(kind).alias("_kind"),
+        F.col(seq).alias("_s"),
+        fingerprint(rows, spec.tracked).alias("_fp"),
+        stored.cast(STORED_VALUES).alias("_stored"),
+        F.lit(True).alias("_touched"),
     )
 
 
-def _tracked_types(df: DataFrame, spec: Scd2Spec) -> list[tuple[str, str]]:
-    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    return [(c, types[c]) for c in spec.tracked]
+def _batch_entries(changes: DataFrame, spec: Scd2Spec) -> DataFrame:
+    return _entries(changes, spec, BATCH, spec.time, spec.seq, F.lit(None))
 
 
-def _timeline(entries: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) -> DataFrame:
+def _stored_entries(stored: DataFrame, spec: Scd2Spec) -> DataFrame:
+    values = F.struct("created_time", "update_time", "hash_key", "src_seq", "is_active", "effective_end_date")
+    return _entries(stored, spec, STORED, "effective_start_date", "src_seq", values)
+
+
+def _placed(entries: DataFrame, key: str, hot: Sequence[tuple]) -> tuple[DataFrame, str | None]:
+    """The entries exchanged on the key, hot keys also by month, and the column that splits them."""
+    if not hot:
+        return entries.repartition(F.col(key)), None
+    entries = entries.withColumn("_split", hot_split([key], hot, month_bucket(F.col("_t"))))
+    return entries.repartition(F.col(key), F.col("_split")), "_split"
+
+
+def _with_flags(entries: DataFrame, key: str, split: str | None) -> DataFrame:
+    """Sets ``_touched`` (the batch has rows of the key) and ``_known`` (the dimension has)."""
+    whole = Window.partitionBy(key, *([split] if split else []))
+    flags = {"_touched": BATCH, "_known": STORED}
+    found = {name: F.max(F.col("_kind") == kind).over(whole) for name, kind in flags.items()}
+    if split:
+        # No task sees a hot key whole; there are at most a few of them.
+        hot = entries.where(F.col(split).isNotNull()).groupBy(key).agg(F.collect_set("_kind").alias("kinds")).collect()
+        for name, kind in flags.items():
+            found[name] = F.when(F.col(split).isNull(), found[name]).otherwise(F.col(key).isin([r[key] for r in hot if kind in r["kinds"]]))
+    return entries.withColumns(found)
+
+
+def _with_gaps(entries: DataFrame, key: str, split: str | None) -> DataFrame:
+    """Adds a marker at the end of each stored version that ends before the next stored one starts."""
+    linked = neighbours(entries, [key, "_kind"], ["_t", "_s"], nxt=["_t"], split=split)
+    end = F.col("_stored.effective_end_date")
+    gap = F.col("_touched") & end.isNotNull() & (F.col("_next").isNull() | (end < F.col("_next._t")))
+    both = F.when(gap, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    rows = linked.withColumn("_marker", F.explode(both))
+    marker = F.col("_marker")
+    return rows.withColumns(
+        {
+            "_t": F.when(marker, end).otherwise(F.col("_t")),
+            "_kind": F.when(marker, GAP).otherwise(F.col("_kind")),
+            "_s": F.when(~marker, F.col("_s")),
+            "_fp": F.when(~marker, F.col("_fp")),
+        }
+    ).drop("_marker", "_next")
+
+
+def _timeline(entries: DataFrame, key: str, split: str | None) -> DataFrame:
     """Resolves ties, collapses repeats and sets each entry's end; gap markers are dropped.
 
-    ``hot`` lists keys holding a large share of the rows; their timelines are
-    split by month over several tasks.
+    Entries of untouched keys stay as they are.
     """
-    k = spec.key
-    # One exchange serves every window below: hash partitioning on the key (and,
-    # when some keys are hot, their month split) also clusters (key, time).
-    if hot:
-        split = "_split"
-        entries = entries.withColumn(split, hot_split([k], hot, month_bucket(F.col("_t"))))
-        entries = entries.repartition(F.col(k), F.col(split))
-        at_time = Window.partitionBy(k, split, "_t")
-    else:
-        split = None
-        entries = entries.repartition(F.col(k))
-        at_time = Window.partitionBy(k, "_t")
-    real = entries.where(F.col("_kind") != GAP)
-    gaps = entries.where(F.col("_kind") == GAP)
-    newest_fp = F.max_by("_fp", "_s").over(at_time)
-    ranked = real.withColumn("_newest_fp", newest_fp).withColumn(
+    touched, gap = F.col("_touched"), F.col("_kind") == GAP
+    at_time = Window.partitionBy(key, *([split] if split else []), "_t", gap)
+    ranked = entries.withColumn("_newest_fp", F.max_by("_fp", "_s").over(at_time)).withColumn(
         "_rank",
         F.row_number().over(
             at_time.orderBy(
@@ -166,26 +142,20 @@ def _timeline(entries: DataFrame, spec: Scd2Spec, hot: Sequence[tuple] = ()) ->
             )
         ),
     )
-    winners = ranked.where(F.col("_rank") == 1).drop("_newest_fp", "_rank")
-    items = winners.unionByName(gaps)
+    items = ranked.where(gap | ~touched | (F.col("_rank") == 1)).drop("_newest_fp", "_rank")
     order = ["_t", "_kind", "_s"]
-    with_prev = neighbours(items, [k], order, prev=["_fp", "_kind"], split=split)
-    repeat = (
-        (F.col("_kind") != GAP)
-        & F.col("_prev").isNotNull()
-        & (F.col("_prev._kind") != GAP)
-        & (F.col("_prev._fp") == F.col("_fp"))
-    )
+    with_prev = neighbours(items, [key], order, prev=["_fp", "_kind"], split=split)
+    repeat = touched & ~gap & F.col("_prev").isNotNull() & (F.col("_prev._kind") != GAP) & (F.col("_prev._fp") == F.col("_fp"))
     kept = with_prev.where(~repeat).drop("_prev")
-    with_next = neighbours(kept, [k], order, nxt=["_t"], split=split)
-    out = with_next.where(F.col("_kind") != GAP).withColumn("_end", F.col("_next._t")).drop("_next")
-    return out.drop(split) if split else out
+    with_next = neighbours(kept, [key], order, nxt=["_t"], split=split)
+    end = F.when(touched, F.col("_next._t")).otherwise(F.col("_stored.effective_end_date"))
+    return with_next.where(~gap).withColumn("_end", end)
 
 
 def _versions(timeline: DataFrame, spec: Scd2Spec, load_time: dt.datetime, with_action: bool) -> DataFrame:
     end = F.col("_end")
     stored = F.col("_kind") == STORED
-    is_active = F.when(end.isNull(), 1).otherwise(0)
+    is_active = F.when(~F.col("_touched"), F.col("_stored.is_active")).when(end.isNull(), 1).otherwise(0)
     cols = {
         "created_time": F.when(stored, F.col("_stored.created_time")).otherwise(F.col("_t")),
         "update_time": F.when(stored, F.col("_stored.update_time")).otherwise(ntz(load_time)),
@@ -198,7 +168,8 @@ def _versions(timeline: DataFrame, spec: Scd2Spec, load_time: dt.datetime, with_
     out = [F.col(c) if c in spec.tracked else cols[c].alias(c) for c in spec.columns]
     if with_action:
         action = (
-            F.when(stored & (F.col("_stored.is_active") == 0), "history")
+            F.when(~F.col("_touched") & (F.col("_stored.is_active") == 1), "untouched")
+            .when(~F.col("_touched") | (stored & (F.col("_stored.is_active") == 0)), "history")
             .when(stored & end.isNotNull(), "expired")
             .when(stored, "unchanged")
             .when(F.col("_known"), "new_version")
@@ -223,8 +194,8 @@ def rebuild_history(
     from dimloom.config import LOAD_TIME
 
     lt = load_time or LOAD_TIME
-    entries = _batch_entries(_valid_changes(changes, spec), spec, F.lit(False))
-    return _versions(_timeline(entries, spec, hot), spec, lt, with_action=False)
+    entries = _placed(_batch_entries(_valid_changes(changes, spec), spec), spec.key, hot)
+    return _versions(_timeline(entries[0], spec.key, entries[1]), spec, lt, with_action=False)
 
 
 def merge_batch(
@@ -233,44 +204,23 @@ def merge_batch(
     spec: Scd2Spec = CUSTOMER_SCD2,
     load_time: dt.datetime | None = None,
     with_action: bool = True,
-    gap_free: bool = False,
     hot: Sequence[tuple] = (),
 ) -> DataFrame:
     """The next state of a stored dimension after one batch, with an ``action`` per row.
 
-    Keys absent from the batch are not reordered or rewritten: their rows pass
-    through with ``history`` or ``untouched``.  Only touched keys go through the
-    timeline.  ``gap_free`` declares that every stored version ends where the
-    next one starts (true of any dimension this merge built from empty), which
-    skips the search for gaps.
+    Rows of keys absent from the batch pass through with ``history`` or ``untouched``.
+    ``hot`` lists keys holding a large share of the rows; their timelines are split by
+    month over several tasks.
     """
     from dimloom.config import LOAD_TIME
 
     lt = load_time or LOAD_TIME
-    k = spec.key
-    changes = _valid_changes(batch, spec)
-    touched = changes.select(k).distinct().withColumn("_touched", F.lit(True))
-    # One join tags the stored rows of touched keys; the untouched rows, the
-    # stored rows to merge and the known keys all come from it, so the stored
-    # dimension is read and shuffled once.
-    tagged = target.join(touched, on=k, how="left")
-    untouched = tagged.where(F.col("_touched").isNull()).drop("_touched")
-    untouched_cols = [F.col(c) for c in spec.columns]
-    if with_action:
-        untouched_cols.append(F.when(F.col("is_active") == 1, "untouched").otherwise("history").alias("action"))
-    untouched_out = untouched.select(*untouched_cols)
-    stored = tagged.where(F.col("_touched").isNotNull()).drop("_touched")
-    if with_action:
-        known_keys = stored.select(k).distinct().withColumn("_is_known", F.lit(True))
-        flagged = changes.join(known_keys, on=k, how="left")
-        batch_entries = _batch_entries(flagged, spec, F.coalesce(F.col("_is_known"), F.lit(False)))
-    else:
-        batch_entries = _batch_entries(changes, spec, F.lit(False))
-    entries = _stored_entries(stored, spec).unionByName(batch_entries.select(*_entry_columns(spec)))
-    if not gap_free:
-        entries = entries.unionByName(_gap_entries(stored, spec, hot).select(*_entry_columns(spec)))
-    merged = _versions(_timeline(entries, spec, hot), spec, lt, with_action=with_action)
-    return merged.unionByName(untouched_out)
+    entries = _stored_entries(target, spec).unionByName(_batch_entries(_valid_changes(batch, spec), spec))
+    entries, split = _placed(entries, spec.key, hot)
+    entries = _with_gaps(_with_flags(entries, spec.key, split), spec.key, split)
+    if split:  # a marker may belong to a later month than its version
+        entries, split = _placed(entries, spec.key, hot)
+    return _versions(_timeline(entries, spec.key, split), spec, lt, with_action=with_action)
 
 
 def merge_into_clean(
@@ -278,16 +228,13 @@ def merge_into_clean(
 ) -> DataFrame:
     """``merge_batch`` for a target this merge built: gap-free, collapsed, one current row per key.
 
-    Such a target passes through the timeline unchanged, so every row goes
-    through it without first separating untouched keys: one exchange, no joins.
+    Such a target passes through the timeline unchanged, so no key needs to be told apart.
     """
     from dimloom.config import LOAD_TIME
 
     lt = load_time or LOAD_TIME
-    entries = _stored_entries(target, spec).unionByName(
-        _batch_entries(_valid_changes(batch, spec), spec, F.lit(True)).select(*_entry_columns(spec))
-    )
-    return _versions(_timeline(entries, spec), spec, lt, with_action=False)
+    entries = _stored_entries(target, spec).unionByName(_batch_entries(_valid_changes(batch, spec), spec))
+    return _versions(_timeline(entries.repartition(F.col(spec.key)), spec.key, None), spec, lt, with_action=False)
 
 
 def changed_current(target: DataFrame, batch: DataFrame, spec: Scd2Spec = CUSTOMER_SCD2) -> DataFrame:

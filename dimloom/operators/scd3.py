@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimloom.config import ntz
@@ -13,14 +13,6 @@ from dimloom.functions.columns import fingerprint
 from dimloom.operators.sequence import hot_split, month_bucket, neighbours
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[f"_r_{k}"])
-        cond = term if cond is None else cond & term
-    return left.join(right, cond, how)
-
-
 def current_with_last_price(
     rows: DataFrame,
     keys: Sequence[str],
@@ -33,33 +25,17 @@ def current_with_last_price(
     latest earlier row whose price differs from the current one, or the row's own
     ``last_price`` when no earlier price differs.
 
-    Two min/max-by aggregations and one join on the key: a key with very many
-    rows is pre-aggregated on each map task.
+    The latest row of each price is picked first, merged on each map task, so a key with
+    very many rows is a row for each of its prices when the prices are put in order.
     """
     keys = list(keys)
     order = F.struct(F.col(time), F.col(seq))
     others = [c for c in rows.columns if c not in keys]
-    current = rows.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_cur"))
-    current = current.select(*keys, "_cur.*")
-    probe = current.select(
-        *[F.col(k).alias(f"_r_{k}") for k in keys],
-        F.col(price).alias("_cur_price"),
-        F.col(time).alias("_cur_time"),
-        F.col(seq).alias("_cur_seq"),
-    )
-    earlier = _null_safe_join(rows.select(*keys, time, seq, price), probe, keys, "inner").where(
-        ~F.col(price).eqNullSafe(F.col("_cur_price"))
-        & (F.struct(F.col(time), F.col(seq)) < F.struct(F.col("_cur_time"), F.col("_cur_seq")))
-    )
-    prior = earlier.groupBy(*keys).agg(F.max_by(F.col(price), order).alias("_prior_price"))
-    prior = prior.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_prior_price")
-    out = _null_safe_join(current, prior, keys, "left")
-    return out.select(
-        *[
-            F.coalesce(F.col("_prior_price"), F.col(last_price)).alias(c) if c == last_price else F.col(c)
-            for c in current.columns
-        ]
-    )
+    latest = rows.groupBy(*keys, F.col(price).alias("_price")).agg(F.max_by(F.struct(*others), order).alias("_row"), F.max(order).alias("_order"))
+    newest = Window.partitionBy(*keys).orderBy(F.col("_order").desc())
+    ranked = latest.withColumn("_place", F.row_number().over(newest)).withColumn("_prior", F.lead("_price").over(newest))
+    values = [F.coalesce("_prior", f"_row.{c}").alias(c) if c == last_price else F.col(f"_row.{c}") for c in others]
+    return ranked.where(F.col("_place") == 1).select(*keys, *values)
 
 
 def product_dimension(rows: DataFrame, load_time: dt.datetime) -> DataFrame:

@@ -73,7 +73,9 @@ def scd2_expired_rows(spark: SparkSession, folder: str, batch_id: int = 1) -> Da
 
 def scd2_untouched_rows(spark: SparkSession, folder: str, batch_id: int = 1) -> DataFrame:
     """Stored current versions of keys the batch does not mention."""
-    return _merge_step(spark, folder, "untouched", batch_id)
+    batch = customer_batch(spark, folder, batch_id).where(F.col("created_time").isNotNull()).select("customer_id")
+    current = tables.dim_customer(spark, folder).where(F.col("is_active") == 1)
+    return current.join(batch, "customer_id", "left_anti").select(*DIM_CUSTOMER_COLUMNS)
 
 
 def scd2_unchanged_rows(spark: SparkSession, folder: str, batch_id: int = 1) -> DataFrame:
