@@ -198,8 +198,9 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
     order = Window.partitionBy("batch_id").orderBy("received_time", "file_name")
     ranks = files.select("file_name", F.row_number().over(order).alias("_file_rank"))
     rejected_parts = []
+    records = csv_feed.split_records(files).checkpoint()
     for feed, spec in FEEDS_BY_NAME.items():
-        landed, rejected = csv_feed.land(files, feed)
+        landed, rejected = csv_feed.land_records(records, feed)
         rejected_parts.append(rejected)
         if spec.seq:
             landed = landed.join(ranks, "file_name").withColumn(

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimloom.config import checkpoint_root
 from dimloom.functions.columns import sales_hash_key
 from dimloom.specs import FEEDS_BY_NAME, FeedSpec
 
@@ -72,7 +73,10 @@ def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of every file, with its 1-based number after the header."""
+    """One row per record of every file, with its 1-based number after the header.
+
+    Landing reads the records several times, so store them first.
+    """
     raw = files.select("file_name", "feed", "batch_id", "received_time", "content")
     return raw.mapInPandas(_records, RECORD_SCHEMA)
 
@@ -150,14 +154,14 @@ def rejected_files(typed: DataFrame) -> DataFrame:
     )
 
 
-def land(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """(landed rows, rejected files) of one feed's files.
+def land_records(records: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """(landed rows, rejected files) of the split records of one feed's files.
 
     Landed rows carry the typed source columns (and, for sales, the product hash
     key), then file_name, record_no and batch_id.
     """
     spec = FEEDS_BY_NAME[feed]
-    typed = typed_records(split_records(files.where(F.col("feed") == feed)), spec)
+    typed = typed_records(records.where(F.col("feed") == feed), spec)
     rejected = rejected_files(typed)
     good = typed.join(rejected.select("file_name"), on="file_name", how="left_anti")
     extra = [sales_hash_key().alias("hash_key")] if feed == "sales" else []
@@ -165,6 +169,12 @@ def land(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     return landed, rejected
 
 
+def land(files: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """``land_records`` of one feed's files, each split once."""
+    checkpoint_root(files.sparkSession)
+    return land_records(split_records(files.where(F.col("feed") == feed)).checkpoint(), feed)
+
+
 def all_rejected(files: DataFrame) -> DataFrame:
     """Rejected files of every feed."""
     parts = []

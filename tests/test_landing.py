@@ -3,6 +3,7 @@
 import datetime as dt
 
 from dimloom.sources import csv_feed
+from dimloom.streaming import feeds
 
 HEADER = "sales_date_key,customer_id,product_id,product_sku,order_id,unit_price,unit_cost,quantity,sales_timestamp,created_time"
 FILES_SCHEMA = "file_name string, feed string, batch_id int, received_time timestamp_ntz, content string"
@@ -61,3 +62,20 @@ def test_long_text_lands_and_trailing_line_break_is_no_integer(spark):
     line = HEADER + '\n"20250101\n",C,P,S,O,1,1,1,2025-01-01 10:00:00,2025-01-01 11:00:00\n'
     landed, rejected = csv_feed.land(files(spark, [("break.csv", line)]), "sales")
     assert landed.count() == 0 and rejected.first()["bad_column"] == "sales_date_key"
+
+
+def test_streamed_files_land_as_in_a_batch(spark, tmp_path):
+    # Made-up sales lines for the test; the second file holds text for a number.
+    line = "20250101,C1,P1,S1,O1,1.00,0.50,{},2025-01-01 10:00:00,2025-01-01 11:00:00\n"
+    arrivals = [files(spark, [("a.csv", HEADER + "\n" + line.format(2) * 3), ("b.csv", HEADER + "\n" + line.format("x"))])]
+    arrivals.append(files(spark, [("a.csv", HEADER + "\n" + line.format(9)), ("c.csv", HEADER + "\n" + line.format(4))]))
+    source, root = str(tmp_path / "in"), str(tmp_path / "out")
+    for arrived in arrivals:  # a.csv arrives twice and lands once
+        arrived.coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema(arrived.schema).parquet(source)
+        feeds.start_land_files(spark, stream, root, str(tmp_path / "state")).awaitTermination()
+    want = csv_feed.land(arrivals[0], "sales")[0].unionByName(csv_feed.land(arrivals[1].where("file_name = 'c.csv'"), "sales")[0])
+    got = spark.read.parquet(f"{root}/landing/sales").select(*want.columns)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    status = {r["file_name"]: (r["landed"], r["records"]) for r in feeds.file_status_table(spark, root).collect()}
+    assert status == {"a.csv": (True, 3), "b.csv": (False, 1), "c.csv": (True, 1)}
