@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dimloom.llm.words import row_blocks, text_buffer
+from dimloom.llm.word_ids import WordIds
+from dimloom.llm.words import row_blocks, word_blocks
 
 VOCABULARY = "word_bpe_49k.json"
 CACHED_WORDS = 300_000
@@ -63,6 +64,7 @@ class WordEncoder:
         self.control = {token: np.array([i], "<i4").tobytes() for token, i in special.items()}
         self.words = dict(self.control)
         self.pairs: dict[int, bool] = {}
+        self.memory = WordIds(self.encode)
 
     def _merged(self, symbols: list[str]) -> list[str]:
         """The exact encoding: always merge the neighbours of the lowest rank, leftmost first."""
@@ -186,12 +188,19 @@ def encode(text: Column, path: str | None = None) -> Column:
     path = vocabulary_path(path)
 
     def run(texts: pa.Array) -> pa.Array:
-        _, at = text_buffer(texts)
-        packed = [p for a, b in row_blocks(at) for p in encoder(path).encode(texts[a:b].fill_null("").to_pylist())]
-        offsets = np.concatenate([[0], np.cumsum([len(p) // 4 for p in packed], dtype=np.int64)])
-        ids = np.frombuffer(b"".join(packed), dtype="<i4")
+        own = encoder(path)
+        # Control strings may touch or split words, so texts that may hold one are encoded whole.
+        special = pc.match_substring(texts, "<|").fill_null(False)
+        parts = [own.memory.texts(block) for block in word_blocks(pc.if_else(special, "", texts))]
+        ids = np.concatenate([np.empty(0, np.int32), *[p[0] for p in parts]])
+        sizes = np.concatenate([np.empty(0, np.int64), *[p[1] for p in parts]])
+        if rows := np.flatnonzero(special.to_numpy(zero_copy_only=False)).tolist():
+            packed = [own.encode([texts[row].as_py()])[0] for row in rows]
+            at = (np.cumsum(sizes) - sizes)[rows]
+            sizes[rows] = [len(p) // 4 for p in packed]
+            ids = np.insert(ids, np.repeat(at, sizes[rows]), np.frombuffer(b"".join(packed), dtype="<i4"))
         pa.default_memory_pool().release_unused()  # workers live on and run other stages
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(ids))
 
     return F.arrow_udf(run, "array<int>")(text)
 
