@@ -4,7 +4,8 @@ Words score positive and tags negative; one linear scan finds the region with th
 sum.  The weights come from pages that mark their text with an ``article`` element: they
 tell how much more often a tag, or text in a kind of element, occurs inside than outside.
 Text of elements that labelled pages keep outside their article scores negative and is left
-out even within the region.
+out even within the region.  Inside the element that holds the region's text so far, such as
+an advert between two paragraphs, it scores nothing and the region goes on behind it.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd ma
 LOOSE = frozenset("area base br col dd dt embed h1 h2 h3 h4 h5 h6 hr img input li link meta option p param source td th tr track".split())
 # Elements around the whole page say nothing about what they hold.
 OUTER = frozenset("html body main article".split())
+# Elements that hold paragraphs rather than being one.
+HOLDERS = frozenset("article main section div td".split())
 # Kinds of elements that hold no main text, used until labelled pages say otherwise.
 ASIDE = re.compile(
     r"(head|nav|header|footer|aside|form|button|select|iframe|dialog|menu)(\.|$)"
@@ -117,27 +120,45 @@ def train(pages: DataFrame) -> dict[str, float]:
     return {r["feature"]: float(np.log((r["within"] + 0.5) / (r["beyond"] + 0.5))) for r in seen.where("within + beyond >= 10").collect()}
 
 
+def _holder(around: tuple[str, ...], before: tuple[str, ...] | None) -> tuple[str, ...]:
+    """The innermost element that holds this text and the region's earlier ones, as the path to it."""
+    path = around if around and around[-1].partition(".")[0] in HOLDERS else around[:-1]
+    while before is not None and path[: len(before)] != before:
+        before = before[:-1]
+    return path if before is None else before
+
+
 def main_text(page: str, weights: dict[str, float]) -> str:
     """The text of the region with the highest score; the first one among equals."""
     best, best_from, best_to = 0.0, 0, 0
     score, start = 0.0, 0
     texts: list[str] = []
     worth: dict[tuple[str, ...], float] = {}
+    holder: tuple[str, ...] | None = None
+
+    def within(piece: Piece) -> bool:
+        """Whether the piece stands in an element, smaller than the page, that holds the region."""
+        return bool(holder) and holder[-1] not in ("html", "body") and piece.around[: len(holder)] == holder
+
     for piece in pieces(page):
         if piece.tag:
             texts.append(" ")
-            score += min(weights.get(f"<{piece.tag}>", 0.0), -0.1)
+            score += -0.1 if within(piece) else min(weights.get(f"<{piece.tag}>", 0.0), -0.1)
         elif piece.text:
             value = worth.get(piece.around)
             if value is None:
                 known = [weights.get(a, -2.0 if ASIDE.match(a) else 1.0) for a in piece.around if a not in OUTER]
                 value = worth[piece.around] = float(np.clip(min(known, default=1.0), -2, 1))
+            words = len(piece.text.split())
             texts.append(piece.text if value > 0 else "")
-            score += value * len(piece.text.split())
+            if value > 0 or not within(piece):
+                score += value * words
+            if value > 0 and words:
+                holder = _holder(piece.around, holder)
         else:
             continue
         if score <= 0:
-            score, start = 0.0, len(texts)
+            score, start, holder = 0.0, len(texts), None
         elif score > best:
             best, best_from, best_to = score, start, len(texts)
     return " ".join(html.unescape("".join(texts[best_from:best_to])).split())
