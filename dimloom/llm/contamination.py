@@ -2,7 +2,7 @@
 
 A test item of n words may differ from a passage in up to k words.  Cut into k + 1
 pieces, at least one piece is then intact, so looking up the first words of every
-piece finds every candidate place.  Each place is verified with Myers' bit-parallel
+piece, as many as the shortest piece has, finds every candidate place.  Each place is verified with Myers' bit-parallel
 edit distance over words (G. Myers, "A fast bit-vector algorithm for approximate
 string matching based on dynamic programming", J. ACM 46, 1999).
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +21,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.llm.frames import settled
 from dimloom.llm.words import PUNCTUATION, runs, word_blocks
 
 MAX_EDIT_SHARE = 0.2  # of an item's words
-PROBE_WORDS = 4
-MIN_ITEM_WORDS = 8  # shorter items are everyday phrases and match nothing
-ITEMS_PER_BLOCK = 20_000
+MIN_EDITED_WORDS = 8  # shorter items must occur word for word
+PROBE_WORDS = 4  # at most
+# An index holds up to this much; documents are searched once for each index of a larger benchmark.
+INDEX_ITEMS = 100_000
+INDEX_CHARACTERS = 32_000_000
 HITS = "array<struct<item_id: bigint, distance: int>>"
 
 
@@ -53,56 +56,68 @@ def edit_distance_within(pattern: list[int], text: list[int]) -> int:
     return best
 
 
+def edit_budget(n: int) -> int:
+    """How many words of an item of ``n`` words may differ."""
+    return int(n * MAX_EDIT_SHARE) if n >= MIN_EDITED_WORDS else 0
+
+
+class Probes(NamedTuple):
+    """The first ``size`` words of pieces, sorted by hash, with their items and places in them."""
+
+    size: int
+    keys: np.ndarray
+    owners: np.ndarray
+    offsets: np.ndarray
+    maybe: np.ndarray
+
+
 class ItemIndex:
-    """The probes of one block of test items, looked up in many texts at once."""
+    """The probes of some test items, looked up in many texts at once."""
 
     def __init__(self, ids: list[int | None], texts: list[str]):
-        self.ids, self.items, self.budgets = ids, [], []
-        keys, owners, offsets = [], [], []
+        self.ids, self.items = ids, []
+        pieces: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = defaultdict(list)
         for block in word_blocks(pa.array(texts, pa.large_string()), PUNCTUATION):
             for row in range(len(block.offsets) - 1):
-                words = block.hashes[block.offsets[row] : block.offsets[row + 1]]
-                n = len(words)
-                budget = min(int(n * MAX_EDIT_SHARE), n // PROBE_WORDS - 1)
-                item = len(self.items)
-                self.items.append(words.tolist())
-                self.budgets.append(budget)
-                if n < MIN_ITEM_WORDS:
-                    continue
-                starts = np.arange(budget + 1) * n // (budget + 1)
-                keys.append(runs(words, PROBE_WORDS)[starts])
-                owners.append(np.full(len(starts), item))
-                offsets.append(starts)
-        keys = np.concatenate(keys) if keys else np.empty(0, np.uint64)
-        order = np.argsort(keys, kind="stable")
-        self.keys = keys[order]
-        self.owners = np.concatenate(owners)[order] if owners else np.empty(0, np.int64)
-        self.offsets = np.concatenate(offsets)[order] if offsets else np.empty(0, np.int64)
-        self.maybe = np.zeros(1 << 20, dtype=bool)
-        self.maybe[self.keys >> np.uint64(44)] = True
-
-    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probe hits as (word position, probe number), one for every probe with that key."""
-        found = runs(hashes, PROBE_WORDS)
-        at = np.flatnonzero(self.maybe[found >> np.uint64(44)])
-        low = np.searchsorted(self.keys, found[at], side="left")
-        many = np.searchsorted(self.keys, found[at], side="right") - low
-        at, low, many = at[many > 0], low[many > 0], many[many > 0]
-        step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-        return np.repeat(at, many), np.repeat(low, many) + step
+                words = block.hashes[block.offsets[row] : block.offsets[row + 1]].copy()
+                parts = edit_budget(len(words)) + 1
+                size = min(len(words) // parts, PROBE_WORDS)
+                if size:
+                    starts = np.arange(parts) * len(words) // parts
+                    pieces[size].append((runs(words, size)[starts], np.full(parts, len(self.items)), starts))
+                self.items.append(words)
+        self.probes = []
+        for size, own in pieces.items():
+            keys, owners, offsets = (np.concatenate(column) for column in zip(*own))
+            order = np.argsort(keys, kind="stable")
+            maybe = np.zeros(1 << 20, dtype=bool)
+            maybe[keys >> np.uint64(44)] = True
+            self.probes.append(Probes(size, keys[order], owners[order], offsets[order], maybe))
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Probe hits as word position, item, and where the item would begin."""
+        hits = [(np.empty(0, np.int64),) * 3]
+        for size, keys, owners, offsets, maybe in self.probes:
+            found = runs(hashes, size)
+            at = np.flatnonzero(maybe[found >> np.uint64(44)])
+            low = np.searchsorted(keys, found[at], side="left")
+            many = np.searchsorted(keys, found[at], side="right") - low
+            at, low, many = at[many > 0], low[many > 0], many[many > 0]
+            step = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+            at, probe = np.repeat(at, many), np.repeat(low, many) + step
+            hits.append((at, owners[probe], at - offsets[probe]))
+        return tuple(np.concatenate(column) for column in zip(*hits))
 
     def search(self, texts: pa.Array) -> list[list[tuple[int | None, int]]]:
         """For each text the (item id, distance) of all items it contains."""
         out: list[list[tuple[int | None, int]]] = [[] for _ in range(len(texts))]
         for block in word_blocks(texts, PUNCTUATION):
-            at, probe = self._places(block.hashes)
+            at, items, begins = self._places(block.hashes)
             rows = np.searchsorted(block.offsets, at, side="right") - 1
-            items = self.owners[probe]
-            begins = at - self.offsets[probe]
             order = np.lexsort((begins, items, rows))
             spans: dict[tuple[int, int], list[list[int]]] = defaultdict(list)
             for row, item, begin in zip(rows[order].tolist(), items[order].tolist(), begins[order].tolist()):
-                k = self.budgets[item]
+                k = edit_budget(len(self.items[item]))
                 low = max(begin - k, int(block.offsets[row]))
                 high = min(begin + len(self.items[item]) + k, int(block.offsets[row + 1]))
                 own = spans[row, item]
@@ -111,20 +126,30 @@ class ItemIndex:
                 else:
                     own.append([low, high])
             for (row, item), own in spans.items():
-                best = min(edit_distance_within(self.items[item], block.hashes[a:b].tolist()) for a, b in own)
-                if best <= self.budgets[item]:
+                words = self.items[item].tolist()
+                best = min(edit_distance_within(words, block.hashes[a:b].tolist()) for a, b in own)
+                if best <= edit_budget(len(words)):
                     out[block.first_row + row].append((self.ids[item], best))
         return out
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[ItemIndex]:
-    """The test items in blocks of bounded size, one at a time on the driver."""
-    rows = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL").toLocalIterator()
-    while block := list(islice(rows, ITEMS_PER_BLOCK)):
-        yield ItemIndex([r[0] for r in block], [r[1] for r in block])
+def _indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
+    """The test items in indexes of bounded size, one at a time on the driver."""
+    ids, texts, size = [], [], 0
+    for item, text in benchmark.select(F.col("item_id").cast("bigint"), "text").where("text IS NOT NULL").toLocalIterator():
+        if texts and (len(texts) == INDEX_ITEMS or size + len(text) > INDEX_CHARACTERS):
+            yield ItemIndex(ids, texts)
+            ids, texts, size = [], [], 0
+        ids.append(item)
+        texts.append(text)
+        size += len(text)
+    if texts:
+        yield ItemIndex(ids, texts)
 
 
 def _search(text: Column, index: Broadcast[ItemIndex]) -> Column:
+    """Array of (item_id, distance) for the test items of one index that a text contains."""
+
     def run(texts: pa.Array) -> pa.Array:
         rows = [[{"item_id": i, "distance": d} for i, d in own] for own in index.value.search(texts)]
         return pa.array(rows, pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())])))
@@ -132,25 +157,33 @@ def _search(text: Column, index: Broadcast[ItemIndex]) -> Column:
     return F.arrow_udf(run, HITS)(text)
 
 
-def leaked_items(text: Column, benchmark: DataFrame) -> Column:
-    """Array of (item_id, distance) for the test items that a text contains."""
-    context = benchmark.sparkSession.sparkContext
-    found = [_search(text, context.broadcast(index)) for index in _blocks(benchmark)]
-    return F.concat(*found) if found else F.array().cast(HITS)
-
-
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row (doc_id, item_id, distance) for every test item found in a document.
 
-    ``distance`` is the number of words that differ, at most a fifth of the item.
-    Null and empty texts and items match nothing, and neither do items of fewer than
-    eight words.  Repeated documents and items each give their own rows.  Only
+    ``distance`` is the number of words that differ, at most a fifth of the item; items of fewer
+    than eight words must occur word for word.  Null texts and items, and those without a letter
+    or digit, match nothing.  Repeated documents and items each give their own rows.  Only
     ``doc_id``, ``item_id`` and ``text`` are read, so further columns may have any name.
     """
-    found = docs.select("doc_id", F.explode(leaked_items(F.col("text"), benchmark)).alias("_hit"))
-    return found.select("doc_id", "_hit.item_id", "_hit.distance")
+    context = docs.sparkSession.sparkContext
+    found, index = docs.limit(0).select("doc_id", F.array().cast(HITS).alias("hits")), None
+    for items in _indexes(benchmark):
+        if index:  # executors hold one index at a time
+            found = settled(found)
+            index.unpersist()
+        index = context.broadcast(items)
+        hits = docs.select("doc_id", _search(F.col("text"), index).alias("hits"))
+        found = found.unionByName(hits.where(F.size("hits") > 0))
+    return found.select("doc_id", F.inline("hits"))
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that contain no test item, all columns kept."""
-    return docs.where(F.size(leaked_items(docs["text"], benchmark)) == 0)
+    index = None
+    for items in _indexes(benchmark):
+        if index:
+            docs = settled(docs)
+            index.unpersist()
+        index = docs.sparkSession.sparkContext.broadcast(items)
+        docs = docs.where(F.size(_search(F.col("text"), index)) == 0)
+    return docs

@@ -24,5 +24,5 @@ def counted_side(keys: DataFrame, limit: int = BROADCAST_KEYS) -> DataFrame:
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among ``ids``, all columns and null ids kept."""
-    gone = settled(ids.select(F.col("doc_id").alias("_gone")))
-    return docs.join(counted_side(gone), docs["doc_id"] == F.col("_gone"), "left_anti")
+    gone = counted_side(settled(ids.select(F.col("doc_id").alias("gone"))))
+    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")

@@ -4,10 +4,12 @@ From each line on, and back from each line, as many lines as hold fifty words fo
 and the smallest line hash of the window is elected as its fingerprint.  Two texts that share a
 run of at least fifty words in whole lines share the windows of that run, so they elect the
 same lines (S. Schleimer, D. Wilkerson and A. Aiken, "Winnowing: local algorithms for document
-fingerprinting", 2003).  Only windows whose elected line occurs elsewhere are joined, on a
-hash of all their lines.  The windows that start in a run reach its first line and those that
+fingerprinting", 2003).  A small index of the elected lines tells which of them are elected in
+more than one place.  Only the windows of these are compared, by a hash of all their lines; the
+others are never shuffled while the index is small enough to broadcast.  The windows that start in a run reach its first line and those that
 end in it reach its last, so together they cover the whole run.  The run stays where it comes
-first, by doc_id and position.
+first, by doc_id and position.  A copy that overlaps the first place of its own text, as in a line
+repeated over and over, does not count.
 """
 
 from __future__ import annotations
@@ -19,12 +21,12 @@ from dimloom.llm.frames import counted_side, settled
 from dimloom.llm.quality_rules import bound
 
 MIN_WORDS = 50
-BROADCAST_DOCUMENTS = 200_000
+BROADCAST_LINES = 2_000_000
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _windows(text: Column) -> Column:
-    """The windows of a text: first and last line, elected line and a hash of all lines."""
+    """The windows of a text: first and last line, elected line with its place, and a hash of all lines."""
 
     def counted(line: Column, at: Column) -> Column:
         words = F.regexp_count(line, F.lit(_WORD))
@@ -49,8 +51,8 @@ def _windows(text: Column) -> Column:
             return F.struct(
                 (end if back else start)["at"].alias("first"),
                 (start if back else end)["at"].alias("last"),
-                F.array_min(hashes).alias("elected"),
-                F.xxhash64(hashes).alias("content"),
+                F.array_min(F.transform(F.slice(near, F.lit(1), size["lines"]), lambda x: F.struct(x["hash"], x["at"]))).alias("elected"),
+                F.xxhash64(F.reverse(hashes) if back else hashes).alias("content"),
                 # A window back from a line that is needed to reach fifty words is also one from its first line on.
                 (size["words"] - start["words"] if back else size["words"]).alias("words"),
             )
@@ -71,33 +73,40 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     ``version`` is a hash of the text and tells apart rows that share a doc_id.
     """
     found = docs.select("doc_id", F.xxhash64("text").alias("version"), F.explode(_windows(F.col("text"))).alias("w"))
-    found = settled(found.select("doc_id", "version", "w.first", "w.last", "w.elected", "w.content"))
-    place = F.struct("doc_id", "version", "first")
-    origin = found.groupBy("elected", "content").agg(F.min(place).alias("origin"), F.count(F.lit(1)).alias("n"))
-    later = found.join(origin.where("n > 1").drop("n"), ["elected", "content"]).where(place > F.col("origin"))
-    return later.select("doc_id", "version", "first", "last")
+    spot = F.xxhash64("doc_id", "version", "w.elected.at").alias("spot")
+    found = settled(found.select("doc_id", "version", "w.first", "w.last", "w.elected.hash", spot, "w.content"))
+    index = found.groupBy("hash").agg(F.min("spot").alias("one"), F.max("spot").alias("other")).where("one != other")
+    found = found.join(counted_side(settled(index.select("hash"))), "hash", "left_semi")
+    place = F.struct("doc_id", "version", "first", "last")
+    origin = found.groupBy("content").agg(F.min(place).alias("origin"), F.max(place).alias("latest")).where("origin != latest")
+    later = found.join(origin.drop("latest"), "content").where(place > F.col("origin"))
+    same = F.col("doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("version") == F.col("origin.version"))
+    return later.where(~(same & (F.col("first") <= F.col("origin.last")))).select("doc_id", "version", "first", "last")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with later copies of repeated passages cut from ``text``; all columns kept.
 
     ``n_removed_lines`` is added.  Null texts stay null.  Passages of fewer than fifty words
-    stay, as do blank lines.  Rows that are equal in doc_id and text count as one document
+    stay, as do blank lines that no passage encloses.  Rows that are equal in doc_id and text count as one document
     and get the same result.  A column n_removed_lines of the input is replaced.
     """
     cut = repeated_windows(docs.select("doc_id", "text").where("text IS NOT NULL"))
     lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-    cut = settled(cut.groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(lines.alias("_cut")))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_version"))
-    joined = docs.drop("n_removed_lines").join(counted_side(cut, BROADCAST_DOCUMENTS), same, "left")
+    cut = settled(cut.groupBy("doc_id", "version").agg(lines.alias("cut")))
+    n_lines = cut.agg(F.sum(F.size("cut") + 4)).first()[0] or 0  # an id and a version are as large as four numbers
+    # The input stays in one column, so that its names cannot clash with others.
+    rows = docs.drop("n_removed_lines").select(F.struct("*").alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("version"))
+    joined = rows.join(F.broadcast(cut) if n_lines <= BROADCAST_LINES else cut, same, "left")
 
     def rest(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_cut"))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("cut"))
         return F.array_join(F.transform(kept, lambda i: lines[i]), "\n")
 
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(bound(F.split("text", "\n"), rest))
-    removed = F.coalesce(F.size("_cut"), F.lit(0)).cast("bigint")
-    return joined.withColumns({"text": text, "n_removed_lines": removed}).drop("_id", "_version", "_cut")
+    text = F.when(F.col("cut").isNull(), F.col("row.text")).otherwise(bound(F.split("row.text", "\n"), rest))
+    removed = F.coalesce(F.size("cut"), F.lit(0)).cast("bigint").alias("n_removed_lines")
+    return joined.select(F.col("row").withField("text", text).alias("row"), removed).select("row.*", "n_removed_lines")
 
 
 def cleaned_texts(docs: DataFrame) -> DataFrame:
