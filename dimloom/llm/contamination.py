@@ -166,15 +166,14 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id``, ``item_id`` and ``text`` are read, so further columns may have any name.
     """
     context = docs.sparkSession.sparkContext
-    found, index = docs.limit(0).select("doc_id", F.array().cast(HITS).alias("hits")), None
+    found, index = docs.limit(0).select("doc_id", F.inline(F.array().cast(HITS))), None
     for items in _indexes(benchmark):
         if index:  # executors hold one index at a time
             found = settled(found)
             index.unpersist()
         index = context.broadcast(items)
-        hits = docs.select("doc_id", _search(F.col("text"), index).alias("hits"))
-        found = found.unionByName(hits.where(F.size("hits") > 0))
-    return found.select("doc_id", F.inline("hits"))
+        found = found.unionByName(docs.select("doc_id", F.inline(_search(F.col("text"), index))))
+    return found
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
