@@ -17,13 +17,13 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimloom.llm.words import PUNCTUATION, hash_spans, inner_hash, prefix_sums, word_blocks
+from dimloom.llm.words import PUNCTUATION, hash_spans, inner_hash, prefix_sums, run_hashes, word_blocks
 
 VOCABULARY = "piece_bpe_32k.model"
 TRAINING_TEXTS = 600  # expected number for each language
 ROUNDS = 3
-MAX_PIECE_BYTES = 8
-MAX_WORD_BYTES = 40  # a longer word is scored in parts of this size
+MAX_WORD_BYTES = 40  # longer words are scored with scaling, and learned from in parts of this size
+LONG_WORDS, LONG_STEPS = 500, 1_000  # words and bytes of each that are looked up at once
 CACHED_WORDS = 300_000
 _SLOTS = 22
 
@@ -37,7 +37,9 @@ class PieceTable:
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         pieces = {model.id_to_piece(i).lstrip("▁").encode() for i in range(model.get_piece_size())}
-        pieces = sorted({p.lower() for p in pieces if 1 < len(p) <= MAX_PIECE_BYTES} | {bytes([b]).lower() for b in range(256)})
+        pieces = {p.lower() for p in pieces if len(p) > 1 and not PUNCTUATION[list(p)].any()}  # words hold no others
+        pieces = sorted(pieces | {bytes([b]).lower() for b in range(256)})
+        self.longest = max(map(len, pieces))
         ends = np.cumsum([len(p) for p in pieces])
         data = np.frombuffer(b"".join(pieces), np.uint8)
         self.keys = hash_spans(data, np.concatenate([[0], ends[:-1]]), ends)
@@ -64,7 +66,7 @@ class PieceTable:
         longest = int(lengths.max(initial=0))
         sums = prefix_sums(data, starts, longest)
         return [
-            [self.find(inner_hash(sums, end - size, end)) for size in range(1, min(end, MAX_PIECE_BYTES) + 1)]
+            [self.find(inner_hash(sums, end - size, end)) for size in range(1, min(end, self.longest) + 1)]
             for end in range(1, longest + 1)
         ]
 
@@ -101,14 +103,44 @@ class LanguageModel:
     def word_scores(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log probability of each word under each language."""
         self.pieces = self.pieces or PieceTable(self.path)
-        owner, begin, size = _parts(starts, ends)
+        size = ends - starts
         out = np.zeros((len(starts), len(self.languages)))
         order = np.argsort(size, kind="stable")
-        for own in np.array_split(order, -(-len(order) // 20_000) or 1):
-            if len(own):
-                alpha = _forward(self.pieces.lattice(data, begin[own], size[own]), self.table, len(own))
-                final = np.stack(alpha)[size[own], np.arange(len(own))]
-                np.add.at(out, owner[own], np.log(np.maximum(final, 1e-300)))
+        short = int(np.searchsorted(size[order], MAX_WORD_BYTES, side="right"))
+        for i in range(0, short, 5_000):
+            own = order[i : min(i + 5_000, short)]
+            alpha = _forward(self.pieces.lattice(data, starts[own], size[own]), self.table, len(own))
+            out[own] = np.log(np.maximum(np.stack(alpha)[size[own], np.arange(len(own))], 1e-300))
+        for i in range(short, len(order), LONG_WORDS):
+            own = order[i : i + LONG_WORDS]
+            out[own] = self._long_word_scores(data, starts[own], size[own])
+        return out
+
+    def _long_word_scores(self, data: np.ndarray, starts: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """As ``word_scores``, for words so long that their probabilities would vanish.
+
+        Only the sums of the last prefixes are held, relative to the newest, whose log is kept apart.
+        """
+        longest = self.pieces.longest
+        out = np.zeros((len(starts), len(self.languages)))
+        logs, recent = np.zeros_like(out), np.zeros((longest, *out.shape))  # recent[k]: the prefix k bytes before
+        recent[0] = 1
+        for low in range(0, int(size.max()), LONG_STEPS):
+            back = min(low, longest - 1)
+            steps = min(LONG_STEPS, int(size.max()) - low)
+            sums = prefix_sums(data, starts + low - back, back + steps)
+            ids = np.full((steps, longest, len(starts)), self.pieces.size)
+            for length in range(1, min(longest, back + steps) + 1):
+                found = self.pieces.find(run_hashes(sums, length).ravel()).reshape(-1, len(starts))[-steps:]
+                ids[steps - len(found) :, length - 1] = found
+            for step in range(steps):
+                new = (recent * self.table[ids[step]]).sum(axis=0)
+                logs += np.log(new)
+                recent[1:] = recent[:-1] / new
+                recent[0] = 1
+                ended = size == low + step + 1
+                if ended.any():
+                    out[ended] = logs[ended]
         return out
 
     def text_scores(self, texts: pa.Array) -> np.ndarray:

@@ -109,6 +109,11 @@ def inner_hash(sums: np.ndarray, low: int, high: int) -> np.ndarray:
     return mix((sums[high] - sums[low]) * _DOWN[low])
 
 
+def run_hashes(sums: np.ndarray, size: int) -> np.ndarray:
+    """The ``inner_hash`` of every run of ``size`` bytes after each start, by its first byte."""
+    return mix((sums[size:] - sums[:-size]) * _DOWN[: len(sums) - size, None])
+
+
 def word_blocks(texts: pa.Array, breaks: np.ndarray = WHITE_SPACE) -> Iterator[Block]:
     """Hashes of all words of all texts, ASCII letters lower-cased, in blocks.
 
