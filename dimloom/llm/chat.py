@@ -14,6 +14,7 @@ import hashlib
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -21,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
 from dimloom.llm.bpe import byte_letters
@@ -30,6 +32,8 @@ VOCABULARY = "byte_bpe_50k.json"
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 LEARNED_ROLE = "assistant"
+# Conversations whose texts, ids and masks are in memory together.
+PORTION = 100
 
 _OPENING = re.compile(r"<(\\*)\|")
 _ESCAPED = re.compile(r"<\\(\\*)\|")
@@ -129,6 +133,13 @@ def vocabulary_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, few at a time: what Python holds does not grow with the batches Spark sends."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, PORTION):
+            yield batch.slice(at, PORTION)
+
+
 def formatted_conversations(conversations: DataFrame, path: str | None = None) -> DataFrame:
     """One row per conversation: conv_id, formatted, ids and the loss mask of the ids.
 
@@ -140,18 +151,20 @@ def formatted_conversations(conversations: DataFrame, path: str | None = None) -
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def run(rows: pa.Array) -> pa.Array:
-        chats, texts, ids, masks = encoder(path), [], [], []
-        for turns in rows.to_pylist():
-            text, spans = render([(t["role"], t["text"]) for t in turns])
-            texts.append(text)
-            ids.append(chats.encode(text))
-            masks.append(loss_mask(*chats.offsets(ids[-1]), spans))
-        columns = [pa.array(texts, pa.string()), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))]
-        return pa.StructArray.from_arrays(columns, names=["formatted", "ids", "loss"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chats = encoder(path)
+        for rows in _portions(batches):
+            texts, ids, masks = [], [], []
+            for turns in rows["turns"].to_pylist():
+                text, spans = render([(t["role"], t["text"]) for t in turns])
+                texts.append(text)
+                ids.append(chats.encode(text))
+                masks.append(loss_mask(*chats.offsets(ids[-1]), spans))
+            columns = [pa.array(texts, pa.string()), pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))]
+            yield pa.RecordBatch.from_arrays([rows["conv_id"], *columns], names=["conv_id", "formatted", "ids", "loss"])
 
-    chat = F.arrow_udf(run, "struct<formatted: string, ids: array<int>, loss: array<boolean>>")
-    return whole.select("conv_id", chat("turns").alias("_c")).select("conv_id", "_c.*")
+    added = StructType.fromDDL("formatted string, ids array<int>, loss array<boolean>")
+    return whole.mapInArrow(run, StructType([whole.schema["conv_id"], *added]))
 
 
 def conversation_digests(conversations: DataFrame, path: str | None = None) -> DataFrame:
@@ -159,18 +172,19 @@ def conversation_digests(conversations: DataFrame, path: str | None = None) -> D
     path = vocabulary_path(path)
     formatted = formatted_conversations(conversations, path)
 
-    def run(texts: pa.Array, ids: pa.Array, masks: pa.Array) -> pa.Array:
-        out = []
-        for text, own, mask in zip(texts.to_pylist(), ids, masks):
-            own, mask = (a.values.to_numpy(zero_copy_only=False) for a in (own, mask))
-            turns, learned = read_turns(text), learned_text(own, mask, path)
-            spoken = "".join(f"{role}\n{said}\n" for role, said in turns)
-            digests = [hashlib.sha256(t.encode()).hexdigest() for t in (spoken, learned)]
-            out.append(dict(zip(names, (len(turns), digests[0], len(learned), digests[1]))))
-        return pa.array(out, pa.struct(list(zip(names, (pa.int64(), pa.string()) * 2))))
-
-    names = ["n_turns", "turns_sha256", "loss_chars", "loss_sha256"]
-    kind = "struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string>"
-    back = F.arrow_udf(run, kind)("formatted", "ids", "loss")
-    out = formatted.select("conv_id", back.alias("_b"), F.length("formatted").cast("bigint").alias("formatted_chars"))
-    return out.select("conv_id", "_b.*", "formatted_chars")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _portions(batches):
+            out = []
+            for text, own, mask in zip(rows["formatted"], rows["ids"], rows["loss"]):
+                text = text.as_py()
+                own, mask = (a.values.to_numpy(zero_copy_only=False) for a in (own, mask))
+                turns, learned = read_turns(text), learned_text(own, mask, path)
+                spoken = "".join(f"{role}\n{said}\n" for role, said in turns)
+                digests = [hashlib.sha256(t.encode()).hexdigest() for t in (spoken, learned)]
+                out.append((len(turns), digests[0], len(learned), digests[1], len(text)))
+            columns = [pa.array(values, kind) for values, kind in zip(zip(*out), kinds)]
+            yield pa.RecordBatch.from_arrays([rows["conv_id"], *columns], names=["conv_id", *added.names])
+
+    added = StructType.fromDDL("n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
+    return formatted.mapInArrow(run, StructType([formatted.schema["conv_id"], *added]))

@@ -117,6 +117,13 @@ def test_conversations_read_back(spark):
     assert got[2]["loss_chars"] == 0
 
 
+def test_conversations_are_formatted_few_at_a_time():
+    batch = pa.record_batch({"conv_id": list(range(2 * chat.PORTION + 1))})
+    portions = list(chat._portions(iter([batch])))
+    assert [p.num_rows for p in portions] == [chat.PORTION, chat.PORTION, 1]
+    assert pa.Table.from_batches(portions) == pa.Table.from_batches([batch])
+
+
 def test_conversation_tokens_match_the_library():
     # Chat turns made up for the test; the last text exceeds the stack of the fast encoder's word pattern.
     turns = [("user", "It's 42 <|endoftext|>  \n\té"), ("assistant", "漢字 <|end|> ok "), ("assistant", " " * 1_000_001 + "x")]
