@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimloom.config import checkpoint_root
+from dimloom.config import stored_rows
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], share: float = 0.05, min_rows: int = 1_000_000) -> list[tuple]:
@@ -119,7 +119,7 @@ def number_rows(
     rows in the partitions before it, is added.  Only one count per partition
     reaches the driver, never a data row.
 
-    The sorted rows are checkpointed first: the counts and the numbers must come
+    The sorted rows are stored with their places first: the counts and the numbers must come
     from the same ranges, and a second range partitioning could draw other ones.
     ``partitions`` is the number of ranges, the session's shuffle partitions by default.
     """
@@ -129,15 +129,16 @@ def number_rows(
     tied = df.withColumn("_tie", F.monotonically_increasing_id())
     full = [*order, F.col("_tie").asc()]
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(df.sparkSession)
-    ranged = tied.repartitionByRange(parts, *full).sortWithinPartitions(*full).checkpoint()
+    ranged = tied.repartitionByRange(parts, *full).sortWithinPartitions(*full)
     # The generated id holds the partition number in its upper bits and the
     # row's position inside the sorted partition in its lower 33 bits.
     mid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mid", mid).select(
-        "*",
-        F.shiftright(F.col("_mid"), 33).alias("_part"),
-        (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"),
+    tagged = stored_rows(
+        ranged.withColumn("_mid", mid).select(
+            *df.columns,
+            F.shiftright(F.col("_mid"), 33).alias("_part"),
+            (F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)) + 1).alias("_local"),
+        )
     )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -157,9 +158,10 @@ def number_within(df: DataFrame, group: str, order: Sequence[Column], name: str
     """Numbers rows 1, 2, ... inside each ``group`` value in ``order``, without a window per group.
 
     Rows are numbered globally in (group, order) by :func:`number_rows`; each
-    group's first number is subtracted.
+    group's first number is subtracted.  The groups are few, such as batches: their first
+    numbers are broadcast.
     """
     numbered = number_rows(df, [F.col(group).asc_nulls_first(), *order], name="_n")
     first = numbered.groupBy(group).agg(F.min("_n").alias("_first"))
-    out = numbered.join(first, on=group)
+    out = numbered.join(F.broadcast(first), on=group)
     return out.select(*df.columns, (F.col("_n") - F.col("_first") + 1).cast("bigint").alias(name))

@@ -34,7 +34,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimloom.config import LOAD_TIME, checkpoint_root, ntz, scratch_path
+from dimloom.config import LOAD_TIME, checkpoint_root, ntz, scratch_path, stored_rows
 from dimloom.functions.columns import address_parts, fingerprint
 from dimloom.functions.money import with_measures
 from dimloom.operators.declared import read_constraints, require_declared
@@ -198,7 +198,7 @@ def land_step(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_id: int)
     order = Window.partitionBy("batch_id").orderBy("received_time", "file_name")
     ranks = files.select("file_name", F.row_number().over(order).alias("_file_rank"))
     rejected_parts = []
-    records = csv_feed.split_records(files).checkpoint()
+    records = stored_rows(csv_feed.split_records(files))
     for feed, spec in FEEDS_BY_NAME.items():
         landed, rejected = csv_feed.land_records(records, feed)
         rejected_parts.append(rejected)
@@ -237,7 +237,7 @@ def add_email_holders(spark: SparkSession, wh: Warehouse, inputs: Inputs, batch_
     Only the first load reads the history; later ones read the buckets of the batch's emails.
     """
     table, nobody = wh.keyed(spark, "email_holders"), inputs.dim_customer.where(F.lit(False))
-    batch = email_claims(spark, nobody, _landed(spark, wh, "customer", batch_id), inputs.rules).checkpoint()
+    batch = stored_rows(email_claims(spark, nobody, _landed(spark, wh, "customer", batch_id), inputs.rules))
 
     def with_batch(keys: DataFrame | None) -> DataFrame:
         if keys is None:
@@ -301,7 +301,7 @@ def refresh_customers(spark: SparkSession, wh: Warehouse, inputs: Inputs, keys:
         if keys is not None:
             stored, log = matching(stored, keys, "left_semi"), matching(log, keys, "left_semi")
         merged = merge_batch(stored, accepted_customers(spark, log, inputs.rules), CUSTOMER_SCD2, LOAD_TIME, with_action=False)
-        merged = merged.select(*DIM_CUSTOMER_COLUMNS).checkpoint()
+        merged = stored_rows(merged.select(*DIM_CUSTOMER_COLUMNS))
         if batch_id is not None:
             held = with_damage(merged).where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))
             replace_partition(held, wh.path("held_customer"), {"batch_id": batch_id})

@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dimloom.config import checkpoint_root
 from dimloom.sources.store import exists
 
 BUCKETS = 64
@@ -78,19 +77,20 @@ class BucketTable:
     def publish(self, rows: DataFrame, only: Sequence[int] | None = None, check: Callable[[DataFrame], None] | None = None) -> int:
         """Makes ``rows`` the whole content of the buckets ``only`` (of the table when None) and returns the version.
 
-        ``check`` may raise to refuse the rows before readers see them.
+        ``check`` may raise to refuse the rows before readers see them: they are written to a
+        folder of their own, which no manifest row names yet.
         """
-        checkpoint_root(self.spark)
-        rows = rows.checkpoint()  # they may come from the buckets being replaced
-        if check:
-            check(rows)
         newest, count = self._manifest(), self._count()
         version = newest["version"] + 1 if newest else 1
+        folder = os.path.join(self.root, "data", f"version={version}")
         placed = rows.withColumn("bucket", self._bucket(count))
-        filled = {r[0] for r in placed.select("bucket").distinct().collect()}
+        placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+        written = self.spark.read.schema(placed.schema).parquet(folder)
+        filled = {r[0] for r in written.select("bucket").distinct().collect()}
         if only is not None and not filled <= set(only):
             raise ValueError(f"rows outside the buckets being published: {sorted(filled - set(only))}")
-        placed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(self.root, "data", f"version={version}"))
+        if check:
+            check(written.drop("bucket"))
         folders = {b: v for b, v in self.folders().items() if only is not None and b not in only}
         folders |= {b: version for b in filled}
         entry = self.spark.createDataFrame([(version, count, folders, rows.schema.json())], MANIFEST)

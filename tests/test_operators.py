@@ -228,3 +228,14 @@ def test_line_numbers_are_distinct_when_all_columns_are_written(spark, sf_small,
     spans = fact.groupBy("batch_id").agg(F.min("sales_line_number").alias("a"), F.max("sales_line_number").alias("b"))
     ends = [(r["a"], r["b"]) for r in spans.orderBy("batch_id").collect()]
     assert all(earlier[1] < later[0] for earlier, later in zip(ends, ends[1:]))
+
+
+def test_numbers_within_groups_join_without_a_shuffle(spark):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = spark.range(20).select((F.col("id") % 2).alias("g"), F.col("id").alias("v"))
+        plan = number_within(df, "g", [F.col("v").asc()])._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan
