@@ -33,6 +33,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 from dimloom.config import LOAD_TIME, checkpoint_root, ntz, scratch_path, stored_rows
 from dimloom.functions.columns import address_parts, fingerprint
@@ -485,6 +486,18 @@ def nightly_load(spark: SparkSession, folder: str) -> DataFrame:
     return _summary(spark, root, batch_id)
 
 
+def contents(df: DataFrame) -> tuple[int, ...]:
+    """Row count and hash sums that two tables share only if they hold the same rows, in any order.
+
+    Every row has two 64-bit hashes over its values and which of them are NULL, so one pass
+    without a shuffle compares whole tables.
+    """
+    values = [F.to_json(F.struct(f.name)) if isinstance(f.dataType, (ArrayType, MapType, StructType)) else F.col(f.name) for f in df.schema]
+    parts = values + [F.col(c).isNull() for c in df.columns]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(20,0)")) for seed in (1, 2)]
+    return tuple(int(v or 0) for v in df.agg(F.count(F.lit(1)), *sums).first())
+
+
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stops a nightly load after its third step, restarts it, and compares every table with an uninterrupted load.
 
@@ -502,11 +515,10 @@ def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     b_tables = warehouse_tables(spark, resumed)
     rows = []
     for name in sorted(set(a_tables) | set(b_tables)):
-        if name not in a_tables or name not in b_tables:
-            rows.append((name, a_tables[name].count() if name in a_tables else 0,
-                         b_tables[name].count() if name in b_tables else 0, False))
+        a, b = a_tables.get(name), b_tables.get(name)
+        if a is None or b is None:
+            rows.append((name, a.count() if a else 0, b.count() if b else 0, False))
             continue
-        a, b = a_tables[name], b_tables[name].select(*a_tables[name].columns)
-        same = a.exceptAll(b).limit(1).count() == 0 and b.exceptAll(a).limit(1).count() == 0
-        rows.append((name, a.count(), b.count(), same))
+        first, second = contents(a), contents(b.select(*a.columns))
+        rows.append((name, first[0], second[0], first == second))
     return spark.createDataFrame(rows, "table_name string, rows_uninterrupted bigint, rows_resumed bigint, identical boolean")
