@@ -65,20 +65,20 @@ def _split_file(text: str) -> list[list[str | None] | None]:
 
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        rows = []
         for file_name, feed, batch_id, received, content in pdf.itertuples(index=False, name=None):
-            for no, fields in enumerate(_split_file(content or ""), start=1):
-                rows.append((file_name, feed, batch_id, received, no, fields))
-        yield pd.DataFrame(rows, columns=[f.name for f in RECORD_SCHEMA.fields])
+            records = enumerate(_split_file(content or ""), start=1)
+            rows = [(file_name, feed, batch_id, received, no, fields) for no, fields in records]
+            yield pd.DataFrame(rows, columns=[f.name for f in RECORD_SCHEMA.fields])
 
 
 def split_records(files: DataFrame) -> DataFrame:
     """One row per record of every file, with its 1-based number after the header.
 
-    Landing reads the records several times, so store them first.
+    Landing reads the records several times, so store them first.  Files are dealt over the
+    tasks one by one, as one stored part may hold them all.
     """
     raw = files.select("file_name", "feed", "batch_id", "received_time", "content")
-    return raw.mapInPandas(_records, RECORD_SCHEMA)
+    return raw.repartition("file_name").mapInPandas(_records, RECORD_SCHEMA)
 
 
 # Field conversion --------------------------------------------------------------
