@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimloom.config import FIRST_BATCH_MONTH, LOAD_TIME, checkpoint_root
+from dimloom.config import FIRST_BATCH_MONTH, LOAD_TIME, checkpoint_root, ntz
 from dimloom.functions.columns import fingerprint
 from dimloom.operators import components, temporal
 from dimloom.operators.constraints import dim_customer_violations
@@ -223,36 +223,44 @@ def margin_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("margin_ratio", ratio)
 
 
+def _branded_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every price period with its product's brand, and before the first one a period without a price.
+
+    So each moment of a known product falls into one period, and one join finds brand and price.
+    """
+    keys = ["product_id", "sku"]
+    prices = products.product_price_history(spark, folder).select(*keys, "valid_from", "valid_to", "price")
+    before = prices.groupBy(*keys).agg(F.min("valid_from").alias("valid_to"))
+    before = before.withColumns({"valid_from": ntz(dt.datetime.min), "price": F.lit(None).cast("decimal(9,2)")})
+    brands = products.load_dim_product(spark, folder).select(*keys, "brand_name")
+    return prices.unionByName(before).join(brands, keys)
+
+
 def discount_by_brand(spark: SparkSession, folder: str) -> DataFrame:
     """What each brand sold for against its list price at the moment of sale, per month.
 
-    Lines are summed per month and product before the brand is looked up, so a
-    best-selling product is one row a month in that join.
+    Lines take brand and price from one join and are summed by month and brand at once, so
+    that a task keeps few sums.
     """
-    fact = sales.fact_measures(spark, folder)
-    fact = fact.withColumn("_product", _product_key("product_id", "product_sku"))
-    prices = products.product_price_history(spark, folder).withColumn("_product", _product_key("product_id", "sku"))
+    fact = sales.fact_measures(spark, folder).withColumns({
+        "_product": _product_key("product_id", "product_sku"),
+        # A sale at an unknown time has a brand but no price.
+        "_moment": F.greatest("sales_timestamp", ntz(dt.datetime.min)),
+    })
+    prices = _branded_prices(spark, folder).withColumn("_product", _product_key("product_id", "sku"))
     priced = temporal.point_in_time_join(
-        fact, prices, "_product", "sales_timestamp", "_product", ["price"], start="valid_from", end="valid_to"
+        fact, prices, "_product", "_moment", "_product", ["price", "brand_name"], start="valid_from", end="valid_to"
     )
-    has_price = F.col("_v_price").isNotNull() & F.col("quantity").isNotNull()
-    per_product = priced.groupBy(
-        F.date_format("sales_timestamp", "yyyy-MM").alias("month"), "product_id", "product_sku"
+    has_price = F.col("_v_price").isNotNull() & F.col("quantity").isNotNull() & F.col("sales_timestamp").isNotNull()
+    out = priced.groupBy(
+        F.date_format("sales_timestamp", "yyyy-MM").alias("month"), F.col("_v_brand_name").alias("brand_name")
     ).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(has_price).alias("priced_lines"),
-        F.sum(F.when(has_price, F.col("sales_value"))).alias("sales_value"),
-        F.sum(F.when(has_price, F.col("quantity").cast("decimal(10,0)") * F.col("_v_price"))).alias("list_value"),
-    )
-    dim = products.load_dim_product(spark, folder).select(
-        F.col("product_id").alias("_pid"), F.col("sku").alias("_sku"), "brand_name"
-    )
-    same = (per_product["product_id"] == dim["_pid"]) & (per_product["product_sku"] == dim["_sku"])
-    out = per_product.join(dim, same, "left").groupBy("month", "brand_name").agg(
-        F.sum("lines").alias("lines"),
-        F.sum("priced_lines").alias("priced_lines"),
-        F.sum("sales_value").cast("decimal(19,2)").alias("sales_value"),
-        F.sum("list_value").cast("decimal(19,2)").alias("list_value"),
+        F.sum(F.when(has_price, F.col("sales_value"))).cast("decimal(19,2)").alias("sales_value"),
+        F.sum(F.when(has_price, F.col("quantity").cast("decimal(10,0)") * F.col("_v_price")))
+        .cast("decimal(19,2)")
+        .alias("list_value"),
     )
     return out.withColumn("discount", (F.col("list_value") - F.col("sales_value")).cast("decimal(20,2)"))
 

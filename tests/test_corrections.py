@@ -99,6 +99,36 @@ def test_discounts_match_sql(spark, sf_small):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_discounts_sum_by_month_and_brand_at_once(spark, sf_tiny, tmp_path):
+    # Made up for the test: one product with a price from February 2023, and one that is unknown.
+    product = tables.product_load(spark, sf_tiny).limit(1).withColumns({
+        "product_id": F.lit("p"), "sku": F.lit("s"), "brand_name": F.lit("b"), "price": F.lit(10).cast("decimal(9,2)"),
+        "created_time": F.lit("2023-02-01").cast("timestamp_ntz"),
+    })
+    moments = [("p", "2023-01-31"), ("p", "2023-02-01"), ("p", "2023-02-02"), ("p", None), ("q", "2023-02-02")]
+    lines = spark.createDataFrame(moments, "product_id string, moment string").join(
+        F.broadcast(tables.sales_load(spark, sf_tiny).drop("product_id").limit(1)), how="cross"
+    )
+    lines = lines.withColumns({
+        "product_sku": F.lit("s"), "sales_timestamp": F.col("moment").cast("timestamp_ntz"),
+        "quantity": F.lit(2), "unit_price": F.lit(9).cast("decimal(9,2)"),
+    }).drop("moment")
+    for name, rows in (("product_load", product), ("sales_load", lines), ("audit_rules", tables.audit_rules(spark, sf_tiny).limit(0))):
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    out = reports.discount_by_brand(spark, str(tmp_path))
+    got = {(r["month"], r["brand_name"]): tuple(None if x is None else int(x) for x in r[2:]) for r in out.collect()}
+    assert got == {
+        ("2023-01", "b"): (1, 0, None, None, None),
+        ("2023-02", "b"): (2, 2, 36, 40, 4),
+        (None, "b"): (1, 0, None, None, None),
+        ("2023-02", None): (1, 0, None, None, None),
+    }
+    # Sums by product would be nearly as many as the lines, in the memory of each task.
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    sums = [line for line in plan.splitlines() if "Aggregate [" in line and "sum(" in line]
+    assert len(sums) == 1 and "product" not in sums[0].split("]")[0]
+
+
 def test_acceptance_counts_take_rules_on_the_sequence(spark, sf_tiny):
     rules, feed = tables.audit_rules(spark, sf_tiny), tables.customer_load(spark, sf_tiny)
     rule = rules.where("audit_rule_id = 'check_cust_01'").withColumn("sql_constraint", F.lit("src_seq % 2 = 0")).withColumn("enabled", F.lit(True))
