@@ -7,7 +7,8 @@ in Spark, sharded by n-gram, and joined with the totals of their contexts and wi
 continuation counts of shorter n-grams (S. F. Chen and J. Goodman, "An empirical study of
 smoothing techniques for language modeling", 1998).  With 64 classes the spelling model can
 hold at most 64^4 n-grams, whatever the corpus, so it is small enough to broadcast.  The word
-model grows with the trusted texts; it stays sharded and is joined with the words of documents.
+model grows with the trusted texts; it stays sharded.  Its most frequent part is broadcast, with
+a bit map of the rest, so that only words that may count are joined with it.
 
 A document is rejected when its spelling or its word order is less likely than that of nearly
 all trusted documents of its language.
@@ -15,21 +16,30 @@ all trusted documents of its language.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimloom.config import passing_tables
 from dimloom.llm.frames import counted_side, settled, without_ids
-from dimloom.llm.words import row_blocks, runs, text_buffer, word_blocks
+from dimloom.llm.words import row_blocks, text_buffer, word_blocks
 
 ORDER = 4
 BITS = 6
 TRUSTED_QUANTILE = 0.995
 # Short texts are drawn towards the model's mean by this many characters.
 PRIOR_CHARACTERS = 60
+# Word pairs are counted and weighed in this many parts, one after another, to hold less on disk at once.
+PARTS = 4
+# So many of the most frequent word pairs and first words of a part are broadcast; a bit map stands for the rest.
+FREQUENT = 500_000
+MAP_BITS = 26
 
 
 def _character_classes() -> np.ndarray:
@@ -85,18 +95,22 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(totals)], names=["ngram", "n"])
 
 
-def _discounted(counts: DataFrame, context: Column, *kept: str) -> tuple[DataFrame, DataFrame]:
+def _discount(counts: DataFrame) -> Column:
+    """What Kneser-Ney smoothing takes from the count ``n`` of an n-gram."""
+    seen = {r["n"]: r["k"] for r in counts.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("k")).collect()}
+    once, twice = seen.get(1, 0), seen.get(2, 0)
+    scale = once / (once + 2 * twice) if once else 0.5
+    cuts = [min(max(k - (k + 1) * scale * seen.get(k + 1, 0) / seen[k], 0.1), k - 0.05) if seen.get(k) else 0.5 for k in (1, 2, 3)]
+    return F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
+
+
+def _discounted(counts: DataFrame, context: Column, cut: Column, *kept: str) -> tuple[DataFrame, DataFrame]:
     """Kneser-Ney parts of one order: (context, ngram, p) of seen n-grams and (context, rest, total) of contexts.
 
     ``p`` is the discounted share of the n-gram in its context; ``rest`` is the
     weight that the context leaves to the next shorter order.  The first part has the
     columns ``kept`` of the counts as well.
     """
-    seen = {r["n"]: r["k"] for r in counts.where("n <= 4").groupBy("n").agg(F.count(F.lit(1)).alias("k")).collect()}
-    once, twice = seen.get(1, 0), seen.get(2, 0)
-    scale = once / (once + 2 * twice) if once else 0.5
-    cuts = [min(max(k - (k + 1) * scale * seen.get(k + 1, 0) / seen[k], 0.1), k - 0.05) if seen.get(k) else 0.5 for k in (1, 2, 3)]
-    cut = F.when(F.col("n") == 1, cuts[0]).when(F.col("n") == 2, cuts[1]).otherwise(cuts[2])
     parts = counts.select("ngram", "n", *kept, context.alias("context"), cut.alias("cut"))
     totals = parts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("cuts"))
     share = parts.join(totals, "context").select("context", "ngram", *kept, ((F.col("n") - F.col("cut")) / F.col("total")).alias("p"))
@@ -146,7 +160,7 @@ def train(trusted: DataFrame) -> KneserNey:
     counts = settled(counts.groupBy("ngram").agg(F.sum("n").alias("n")))
     levels = []
     for order in range(ORDER, 0, -1):
-        share, rest = (df.toPandas() for df in _discounted(counts, F.shiftright("ngram", BITS)))
+        share, rest = (df.toPandas() for df in _discounted(counts, F.shiftright("ngram", BITS), _discount(counts)))
         levels.append((share["ngram"].to_numpy(), share["p"].to_numpy(), rest["context"].to_numpy(), rest["rest"].to_numpy()))
         shorter = F.col("ngram").bitwiseAND((1 << BITS * (order - 1)) - 1)
         counts = settled(counts.groupBy(shorter.alias("ngram")).agg(F.count(F.lit(1)).alias("n"))) if order > 1 else counts
@@ -164,52 +178,144 @@ def surprise(text: Column, model: KneserNey, docs: DataFrame) -> Column:
     return F.arrow_udf(run, "struct<loss: double, size: bigint>")(text)
 
 
-def _word_pairs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """First row of a block, then row in the block, both words and the pair, of all neighbouring words."""
+def _word_pairs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """First row of a block, then row in the block and both words of all neighbouring words."""
     for block in word_blocks(texts):
         rows = np.repeat(np.arange(len(block.offsets) - 1), np.diff(block.offsets))
         inside = rows[1:] == rows[:-1]
         words = block.hashes.view(np.int64)
-        yield block.first_row, rows[:-1][inside], words[:-1][inside], words[1:][inside], runs(block.hashes, 2).view(np.int64)[inside]
+        yield block.first_row, rows[:-1][inside], words[:-1][inside], words[1:][inside]
+
+
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for two words, the same as ``PAIR_KEY`` gives."""
+    word = word.view(np.uint64)
+    return before ^ ((word << np.uint64(1)) | (word >> np.uint64(63))).view(np.int64)
+
 
+PAIR_KEY = "before ^ (shiftleft(word, 1) | shiftrightunsigned(word, 63))"
 
-def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _counted_pairs(part: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a batch has each word pair whose first word belongs to the part."""
     for batch in batches:
-        for _, _, before, word, pair in _word_pairs(batch.column(0)):
-            pairs, at, n = np.unique(pair, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (pairs, before[at], word[at], n)], names=["ngram", "before", "word", "n"])
+        found = [(before[own], word[own]) for _, _, before, word in _word_pairs(batch.column(0)) for own in [before % PARTS == part]]
+        if found:
+            before, word = (np.concatenate(x) for x in zip(*found))
+            _, at, n = np.unique(_pair_keys(before, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[at], word[at], n)], names=["before", "word", "n"])
+
 
+def word_weights(trusted: DataFrame, store: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """(ngram, weight, total) of the word pairs and first words of all trusted texts, part by part.
 
-def _counted_by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each text has each word pair, and each word with another after it."""
+    The weights of a text's pairs and first words add up to the log of how much likelier its
+    words are after one another than each by itself.  What was never seen weighs nothing.
+    """
+    texts = trusted.select("text").where("text IS NOT NULL")
+    parts = []
+    for part in range(PARTS):
+        counts = texts.mapInArrow(partial(_counted_pairs, part), "before bigint, word bigint, n bigint")
+        parts.append(store(counts.groupBy("before", "word").agg(F.sum("n").alias("n"))))
+    pairs = reduce(DataFrame.union, parts)
+    cut = _discount(pairs)
+    alone = store(pairs.groupBy("word").agg((F.count(F.lit(1)) / F.lit(max(pairs.count(), 1))).alias("alone")))
+    for counts in parts:
+        counts = counts.select("before", "word", "n", F.expr(PAIR_KEY).alias("ngram"), F.col("n").alias("seen"))
+        share, rest = _discounted(counts, F.col("before"), cut, "word", "seen")
+        seen = share.join(rest, "context").join(alone, "word")
+        gain = F.log1p(F.col("p") / (F.col("rest") * F.col("alone")))
+        contexts = rest.select(F.col("context").alias("ngram"), F.log("rest").alias("weight"), "total")
+        yield seen.select("ngram", gain.alias("weight"), F.col("seen").alias("total")).unionByName(contexts)
+
+
+class FrequentWeights(NamedTuple):
+    """The weights of the most frequent n-grams, by n-gram, and bit maps of all that were seen once or again."""
+
+    ngrams: np.ndarray
+    weights: np.ndarray
+    totals: np.ndarray
+    seen: np.ndarray
+    again: np.ndarray
+
+
+def _frequent(weights: DataFrame) -> tuple[FrequentWeights, int]:
+    """The broadcast part of the weights, and the total from which n-grams belong to it."""
+    sizes = weights.groupBy(F.least("total", F.lit(10_000)).alias("total")).count().orderBy(F.desc("total")).collect()
+    least, size = 10_001, 0
+    for row in sizes:
+        size += row["count"]
+        if size > FREQUENT:
+            break
+        least = row["total"]
+    top = weights.where(F.col("total") >= least).toArrow()
+    ngrams, values, totals = (top.column(x).to_numpy() for x in ("ngram", "weight", "total"))
+    order = np.argsort(ngrams)
+
+    bit = F.expr("shiftleft(1L, cast(ngram & 63 AS int))")
+    place = F.shiftright("ngram", 6).bitwiseAND((1 << MAP_BITS - 6) - 1).cast("int")
+    bits = weights.groupBy(place.alias("place")).agg(F.bit_or(bit).alias("seen"), F.bit_or(F.when(F.col("total") > 1, bit)).alias("again"))
+    bits = bits.select("place", "seen", F.coalesce("again", F.lit(0)).alias("again")).toArrow()
+    maps = np.zeros((2, 1 << MAP_BITS - 6), dtype=np.int64)
+    for own, column in zip(maps, ("seen", "again")):
+        own[bits.column("place").to_numpy()] = bits.column(column).to_numpy()
+    return FrequentWeights(ngrams[order], values[order], totals[order], *maps), least
+
+
+def _weighed_texts(part: int, shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The gain of each text from a part's frequent n-grams, and how often it has each other one that may count.
+
+    An n-gram seen once counts for no trusted text, as only the text itself can have it.
+    """
+    known = shared.value
     for batch in batches:
         versions, copies = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2))
-        for first, rows, before, _, pair in _word_pairs(batch.column(0)):
-            rows, ngrams = np.concatenate([rows, rows]), np.concatenate([before, pair])
+        for first, rows, before, word in _word_pairs(batch.column(0)):
+            own = before % PARTS == part
+            rows, before, word = rows[own], before[own], word[own]
+            rows, ngrams = np.concatenate([rows, rows]), np.concatenate([before, _pair_keys(before, word)])
+            place, bit = (ngrams >> 6) & (len(known.seen) - 1), ngrams & 63
+            bits = np.where(copies[rows + first] > 0, known.again[place], known.seen[place])
+            may = (bits >> bit) & 1 == 1
+            rows, ngrams = rows[may], ngrams[may]
             order = np.lexsort((ngrams, rows))
             rows, ngrams = rows[order], ngrams[order]
             new = np.ones(len(rows), dtype=bool)
             new[1:] = (rows[1:] != rows[:-1]) | (ngrams[1:] != ngrams[:-1])
             at = np.flatnonzero(new)
-            n, rows = np.diff(np.append(at, len(new))), rows[at] + first
-            columns = (versions[rows], ngrams[at], n.astype(np.int32), (n * copies[rows]).astype(np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["version", "ngram", "n", "own"])
-
-
-def word_weights(trusted: DataFrame) -> DataFrame:
-    """(ngram, weight, total) of the word pairs and first words of all trusted texts.
-
-    The weights of a text's pairs and first words add up to the log of how much likelier its
-    words are after one another than each by itself.  What was never seen weighs nothing.
-    """
-    pairs = trusted.select("text").where("text IS NOT NULL").mapInArrow(_counted_pairs, "ngram bigint, before bigint, word bigint, n bigint")
-    pairs = settled(pairs.groupBy("ngram").agg(F.first("before").alias("before"), F.first("word").alias("word"), F.sum("n").alias("n")))
-    share, rest = _discounted(pairs.withColumn("seen", F.col("n")), F.col("before"), "word", "seen")
-    alone = pairs.groupBy("word").agg((F.count(F.lit(1)) / F.lit(max(pairs.count(), 1))).alias("alone"))
-    seen = share.join(rest, "context").join(alone, "word")
-    gain = F.log1p(F.col("p") / (F.col("rest") * F.col("alone")))
-    contexts = rest.select(F.col("context").alias("ngram"), F.log("rest").alias("weight"), "total")
-    return seen.select("ngram", gain.alias("weight"), F.col("seen").alias("total")).unionByName(contexts)
+            n, rows, ngrams = np.diff(np.append(at, len(new))), rows[at] + first, ngrams[at]
+            own = n * copies[rows]
+
+            found = np.searchsorted(known.ngrams, ngrams)
+            hit = np.zeros(len(ngrams), dtype=bool)
+            inside = found < len(known.ngrams)
+            hit[inside] = known.ngrams[found[inside]] == ngrams[inside]
+            counts = np.flatnonzero(hit)
+            counts = counts[known.totals[found[counts]] > own[counts]]
+            texts, text = np.unique(rows[counts], return_inverse=True)
+            gains = np.bincount(text, known.weights[found[counts]] * n[counts], len(texts))
+
+            # A sum needs no weight; the text's own hash spreads these rows over the tasks of the join.
+            columns = [np.concatenate(x) for x in (
+                (versions[rows[~hit]], versions[texts]),
+                (ngrams[~hit], versions[texts]),
+                (n[~hit].astype(np.int32), np.zeros(len(texts), np.int32)),
+                (own[~hit].astype(np.int64), np.zeros(len(texts), np.int64)),
+            )]
+            gain = pa.array(np.concatenate([np.zeros(np.sum(~hit)), gains]))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), gain], names=["version", "ngram", "n", "own", "known"])
+
+
+def _part_gains(texts: DataFrame, part: int, weights: DataFrame) -> DataFrame:
+    """(version, gain) of the texts from the weights of one part."""
+    known, least = _frequent(weights)
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+    counts = texts.mapInArrow(partial(_weighed_texts, part, shared), "version bigint, ngram bigint, n int, own bigint, known double")
+    found = counts.join(weights.where(F.col("total") < least), "ngram", "left")
+    gain = F.col("known") + F.when(F.col("total") > F.col("own"), F.col("weight") * F.col("n")).otherwise(0.0)
+    gains = settled(found.groupBy("version").agg(F.sum(gain).alias("gain")))
+    shared.destroy()
+    return gains
 
 
 def word_order_gains(rows: DataFrame) -> DataFrame:
@@ -224,9 +330,12 @@ def word_order_gains(rows: DataFrame) -> DataFrame:
     copies = settled(copies)
     own = counted_side(copies.where("_copies > 0").select("version", "_copies"))
     texts = texts.join(own, "version", "left").select("text", "version", F.coalesce("_copies", F.lit(0)).alias("copies"))
-    counts = texts.mapInArrow(_counted_by_text, "version bigint, ngram bigint, n int, own bigint")
-    found = counts.join(word_weights(rows.where("_trusted")), "ngram").where("total > own")
-    sums = found.groupBy("version").agg(F.sum(F.col("weight") * F.col("n")).alias("gain"))
+    sums = []
+    with passing_tables(rows.sparkSession) as store:
+        for part, weights in enumerate(word_weights(rows.where("_trusted"), store)):
+            with passing_tables(rows.sparkSession) as store_part:
+                sums.append(_part_gains(texts, part, store_part(weights)))
+    sums = reduce(DataFrame.union, sums).groupBy("version").agg(F.sum("gain").alias("gain"))
     # Equal texts have added up to one sum.
     return sums.join(copies, "version").select("version", (F.col("gain") / F.col("_rows")).alias("gain"))
 

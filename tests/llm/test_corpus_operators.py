@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from dimloom.config import checkpoint_root
 from dimloom.llm import bpe, chat, contamination, language, near_duplicates, pages, personal_data, quality_model, quality_rules, repeated_lines
 
 DOCS = "doc_id bigint, text string, lang string, band string, id string"
@@ -215,6 +216,32 @@ def test_senseless_word_order_is_rejected(spark):
     assert sum(200 <= i < 260 for i in kept) >= 55 and max(kept) < 260
 
 
+def test_rare_words_count_like_frequent_ones(spark, docs, monkeypatch):
+    rows = docs.select("text", F.xxhash64("text").alias("version"), F.when(F.col("doc_id") % 2 == 0, True).alias("_trusted"))
+
+    def gains():
+        return {r["version"]: r["gain"] for r in quality_model.word_order_gains(rows).collect() if r["gain"]}
+
+    want = gains()
+    monkeypatch.setattr(quality_model, "FREQUENT", 3)
+    monkeypatch.setattr(quality_model, "MAP_BITS", 8)
+    assert want and gains() == pytest.approx(want)
+
+
+def test_word_pairs_do_not_stay_on_disk(spark):
+    def stored():
+        root = checkpoint_root(spark).removeprefix("file:")
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(root) for name in names)
+
+    texts = [(i, text, "en") for i, text in enumerate(made_up(200, 9, 300))]
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    labels = rows.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    before = stored()
+    assert quality_model.document_quality(rows, labels).count() == 200
+    # The 60,000 pairs take at least 16 bytes each.
+    assert stored() - before < 500_000
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for job in (near_duplicates.near_duplicates, repeated_lines.cleaned_texts, quality_rules.document_verdicts, personal_data.span_digests, bpe.token_digests, language.document_languages):
